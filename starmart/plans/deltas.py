@@ -124,8 +124,8 @@ def _num_ok(i: int, t: str) -> str:
 
 _NUMERIC = [(3, "BIGINT"), (4, "INTEGER"), (5, "INTEGER"), (6, "INTEGER"), (7, "INTEGER"), (8, "INTEGER"), (9, "INTEGER")]
 
-PARSED_LINES_CTE = f"""
-WITH l AS (
+PARSED_LINES_BODY = f"""
+l AS (
   SELECT file_name, line_no, delivered_at,
          CASE WHEN suffix(line, chr(13)) THEN substring(line, 1, length(line) - 1) ELSE line END AS t
   FROM crm_sales_delta_lines WHERE line_no <> 1),
@@ -148,6 +148,8 @@ parsed AS (
   FROM v)
 """
 
+PARSED_LINES_CTE = "WITH " + PARSED_LINES_BODY.lstrip()
+
 PARSE_SALES_DELTA_LINES_SQL = PARSED_LINES_CTE + """
 SELECT file_name, line_no, accepted, reason, sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt,
        sls_due_dt, sls_sales, sls_quantity, sls_price

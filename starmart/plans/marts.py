@@ -241,6 +241,25 @@ stage_categories AS ({staging.STAGE_CATEGORIES_SQL}),
 """
 
 
+def star_select_sql(sales: str) -> str:
+    """SELECT keying staged order lines of ``sales`` to the dimension rows, with attributes."""
+    return f"""
+  SELECT s.sls_ord_num AS order_number,
+         coalesce(p.product_key, '274B68192B056E268F128FF63BFCD4A4') AS product_key,
+         coalesce(c.customer_key, '274B68192B056E268F128FF63BFCD4A4') AS customer_key,
+         s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
+         s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price, s.dwh_create_date,
+         p.product_key IS NOT NULL AS p_hit, p.category AS p_category, p.cost AS p_cost,
+         p.product_number AS p_product_number,
+         c.customer_key IS NOT NULL AS c_hit, c.country AS c_country, c.gender AS c_gender,
+         c.birthdate AS c_birthdate
+  FROM {sales} s
+  LEFT JOIN product_rows p
+    ON upper(rtrim(s.sls_prd_key, ' ')) = upper(rtrim(p.product_number, ' '))
+   AND s.sls_order_dt BETWEEN p.valid_from AND coalesce(p.valid_to, DATE '9999-12-31')
+  LEFT JOIN customer_rows c ON s.sls_cust_id = c.customer_id"""
+
+
 def _utf16_md5_sql(text: str) -> str:
     return f"upper(md5(regexp_replace({text}, '(.)', '\\1' || chr(0), 'g')))"
 
@@ -263,21 +282,7 @@ product_rows AS (
          p.prd_start_dt AS valid_from, p.prd_end_dt AS valid_to, CAST(p.prd_end_dt IS NULL AS INTEGER) AS is_current
   FROM stage_products p
   LEFT JOIN stage_categories g ON upper(rtrim(p.cat_id, ' ')) = upper(rtrim(g.id, ' '))),
-star AS (
-  SELECT s.sls_ord_num AS order_number,
-         coalesce(p.product_key, '274B68192B056E268F128FF63BFCD4A4') AS product_key,
-         coalesce(c.customer_key, '274B68192B056E268F128FF63BFCD4A4') AS customer_key,
-         s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
-         s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price, s.dwh_create_date,
-         p.product_key IS NOT NULL AS p_hit, p.category AS p_category, p.cost AS p_cost,
-         p.product_number AS p_product_number,
-         c.customer_key IS NOT NULL AS c_hit, c.country AS c_country, c.gender AS c_gender,
-         c.birthdate AS c_birthdate
-  FROM stage_sales s
-  LEFT JOIN product_rows p
-    ON upper(rtrim(s.sls_prd_key, ' ')) = upper(rtrim(p.product_number, ' '))
-   AND s.sls_order_dt BETWEEN p.valid_from AND coalesce(p.valid_to, DATE '9999-12-31')
-  LEFT JOIN customer_rows c ON s.sls_cust_id = c.customer_id)
+star AS ({star_select_sql("stage_sales")})
 """
 
 DIM_CUSTOMERS_SQL = _DIM_CTES + """

@@ -162,7 +162,9 @@ def _int_date_sql(c: str) -> str:
     )
 
 
-STAGE_SALES_SQL = f"""
+def stage_sales_sql(source: str, stamp: str) -> str:
+    """SELECT that stages order lines of ``source`` with load stamp expression ``stamp``."""
+    return f"""
 SELECT sls_ord_num, sls_prd_key, sls_cust_id,
        {_int_date_sql('sls_order_dt')}, {_int_date_sql('sls_ship_dt')}, {_int_date_sql('sls_due_dt')},
        CASE WHEN sls_sales IS NULL OR sls_sales <= 0
@@ -171,10 +173,13 @@ SELECT sls_ord_num, sls_prd_key, sls_cust_id,
        sls_quantity,
        CASE WHEN sls_price IS NULL OR sls_price <= 0
             THEN CAST(trunc(sls_sales / nullif(sls_quantity, 0)) AS INTEGER) ELSE sls_price END AS sls_price,
-       TIMESTAMP '2025-01-01 00:00:00' AS dwh_create_date
-FROM crm_sales_details
+       {stamp} AS dwh_create_date
+FROM {source}
 """
 
+
+STAGE_SALES_SQL = stage_sales_sql("crm_sales_details", "TIMESTAMP '2025-01-01 00:00:00'")
+
 STAGE_DEMOGRAPHICS_SQL = """
 SELECT CASE WHEN upper(substring(cid, 1, 3)) = 'NAS' THEN substring(cid, 4) ELSE cid END AS cid,
        CASE WHEN bdate > DATE '2025-01-01' THEN NULL ELSE bdate END AS bdate,
