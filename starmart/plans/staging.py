@@ -155,7 +155,7 @@ FROM t
 """
 
 
-def _int_date_sql(c: str) -> str:
+def int_date_sql(c: str) -> str:
     return (
         f"CASE WHEN length(CAST({c} AS VARCHAR)) = 8 "
         f"THEN CAST(try_strptime(CAST({c} AS VARCHAR), '%Y%m%d') AS DATE) END AS {c}"
@@ -166,7 +166,7 @@ def stage_sales_sql(source: str, stamp: str) -> str:
     """SELECT that stages order lines of ``source`` with load stamp expression ``stamp``."""
     return f"""
 SELECT sls_ord_num, sls_prd_key, sls_cust_id,
-       {_int_date_sql('sls_order_dt')}, {_int_date_sql('sls_ship_dt')}, {_int_date_sql('sls_due_dt')},
+       {int_date_sql('sls_order_dt')}, {int_date_sql('sls_ship_dt')}, {int_date_sql('sls_due_dt')},
        CASE WHEN sls_sales IS NULL OR sls_sales <= 0
                  OR coalesce(sls_sales <> sls_quantity * abs(sls_price), false)
             THEN sls_quantity * abs(sls_price) ELSE sls_sales END AS sls_sales,

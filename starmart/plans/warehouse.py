@@ -394,48 +394,48 @@ def materialize_view(df: DataFrame, name: str) -> DataFrame:
 # ------------------------------------------------------------------ runners
 
 
-def _warehouse(spark: SparkSession, job: str, root: str) -> Warehouse:
+def job_warehouse(spark: SparkSession, job: str, root: str) -> Warehouse:
     return Warehouse(work_folder(spark, job, root))
 
 
-def _full(spark: SparkSession, wh: Warehouse, root: str) -> None:
+def build_full_from_extracts(spark: SparkSession, wh: Warehouse, root: str) -> None:
     silver = silver_models(parquet_extract_reader(spark, root), EXTRACT_CLOCK)
     build_warehouse_full(spark, wh, silver)
 
 
 def run_load_bronze(spark: SparkSession, root: str) -> DataFrame:
-    wh = _warehouse(spark, "load_bronze", root)
+    wh = job_warehouse(spark, "load_bronze", root)
     return load_bronze(spark, wh, parquet_extract_reader(spark, root))
 
 
 def run_load_silver(spark: SparkSession, root: str) -> DataFrame:
-    wh = _warehouse(spark, "load_silver", root)
+    wh = job_warehouse(spark, "load_silver", root)
     load_bronze(spark, wh, parquet_extract_reader(spark, root))
     return load_silver(spark, wh)
 
 
 def run_build_warehouse_full(spark: SparkSession, root: str) -> DataFrame:
-    wh = _warehouse(spark, "build_warehouse_full", root)
+    wh = job_warehouse(spark, "build_warehouse_full", root)
     silver = silver_models(parquet_extract_reader(spark, root), EXTRACT_CLOCK)
     return build_warehouse_full(spark, wh, silver)
 
 
 def run_write_fact_month_partitioned(spark: SparkSession, root: str) -> DataFrame:
-    wh = _warehouse(spark, "write_fact_month_partitioned", root)
+    wh = job_warehouse(spark, "write_fact_month_partitioned", root)
     fact = marts.Star(spark, root).fact()
     return write_fact_month_partitioned(spark, fact, wh.path("gold", "fact_sales"), wh.scratch)
 
 
 def run_build_warehouse_incremental(spark: SparkSession, root: str) -> DataFrame:
-    wh = _warehouse(spark, "build_warehouse_incremental", root)
-    _full(spark, wh, root)
+    wh = job_warehouse(spark, "build_warehouse_incremental", root)
+    build_full_from_extracts(spark, wh, root)
     apply_delta_files(spark, wh, delta_files.read_delta_lines(spark, root))
     return wh.fact(spark)
 
 
 def run_high_water_mark(spark: SparkSession, root: str) -> DataFrame:
-    wh = _warehouse(spark, "high_water_mark", root)
-    _full(spark, wh, root)
+    wh = job_warehouse(spark, "high_water_mark", root)
+    build_full_from_extracts(spark, wh, root)
     apply_delta_files(spark, wh, delta_files.read_delta_lines(spark, root))
     return stored_mark(spark, wh)
 
@@ -445,8 +445,8 @@ SAMPLE_BATCH_DAY = "2025-01-02"
 
 
 def run_merge_sales_batch(spark: SparkSession, root: str) -> DataFrame:
-    wh = _warehouse(spark, "merge_sales_batch", root)
-    _full(spark, wh, root)
+    wh = job_warehouse(spark, "merge_sales_batch", root)
+    build_full_from_extracts(spark, wh, root)
     lines = delta_files.read_delta_lines(spark, root)
     day = lines.where(F.to_date("delivered_at") == F.lit(SAMPLE_BATCH_DAY).cast("date"))
     products, customers = dimension_rows(spark, wh)
@@ -456,13 +456,13 @@ def run_merge_sales_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_replay_deltas_daily(spark: SparkSession, root: str) -> DataFrame:
-    wh = _warehouse(spark, "replay_deltas_daily", root)
-    _full(spark, wh, root)
+    wh = job_warehouse(spark, "replay_deltas_daily", root)
+    build_full_from_extracts(spark, wh, root)
     return replay_deltas_daily(spark, wh, delta_files.read_delta_lines(spark, root))
 
 
 def run_run_quality_suite(spark: SparkSession, root: str) -> DataFrame:
-    wh = _warehouse(spark, "run_quality_suite", root)
+    wh = job_warehouse(spark, "run_quality_suite", root)
     load_bronze(spark, wh, parquet_extract_reader(spark, root))
     load_silver(spark, wh)
     build_warehouse_full(spark, wh, {t: silver_reader(spark, wh)(t) for t in EXTRACTS})
