@@ -122,8 +122,27 @@ def parquet_extract_reader(spark: SparkSession, root: str) -> Callable[[str], Da
     return lambda table: read_extract(spark, root, table)
 
 
-def csv_extract_reader(spark: SparkSession, paths: dict[str, str], max_errors: int = 0) -> Callable[[str], DataFrame]:
-    return lambda table: csv_source.csv_bulk_load(spark, paths[table], BRONZE_DDL[table], max_errors)
+class CsvExtractReader:
+    """Reads CSV extracts by table name; parsed rows are staged under ``scratch``."""
+
+    def __init__(self, spark: SparkSession, paths: dict[str, str], scratch: str, max_errors: int = 0):
+        self.spark, self.paths, self.scratch, self.max_errors = spark, paths, scratch, max_errors
+        self.staged: list[str] = []
+
+    def __call__(self, table: str) -> DataFrame:
+        staging = storage.new_staging_path(self.scratch, f"csv-{table}")
+        self.staged.append(staging)
+        return csv_source.csv_bulk_load(self.spark, self.paths[table], BRONZE_DDL[table], staging, self.max_errors)
+
+    def cleanup(self) -> None:
+        for path in self.staged:
+            if storage.path_exists(self.spark, path):
+                storage.remove_staging(self.spark, path)
+        self.staged = []
+
+
+def csv_extract_reader(spark: SparkSession, paths: dict[str, str], scratch: str, max_errors: int = 0) -> CsvExtractReader:
+    return CsvExtractReader(spark, paths, scratch, max_errors)
 
 
 def load_bronze(spark: SparkSession, wh: Warehouse, reader: Callable[[str], DataFrame]) -> DataFrame:
@@ -136,7 +155,12 @@ def load_bronze(spark: SparkSession, wh: Warehouse, reader: Callable[[str], Data
         (t, (lambda t=t: storage.staged_replace(spark, reader(t).select(*[c.split()[0] for c in BRONZE_DDL[t].split(", ")]), wh.path("bronze", t), wh.scratch)))
         for t in EXTRACTS
     ]
-    entries = _run_logged(spark, wh, "load_bronze", steps)
+    try:
+        entries = _run_logged(spark, wh, "load_bronze", steps)
+    finally:
+        cleanup = getattr(reader, "cleanup", None)
+        if cleanup is not None:
+            cleanup()
     return spark.createDataFrame(
         [(e.table_name, e.rows, e.status) for e in entries], "table_name STRING, rows_loaded BIGINT, status STRING"
     )

@@ -24,17 +24,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "starmart", **conf: str) -> SparkSession:
+def local_session(
+    cores: int | str = 8, shuffle_partitions: int | None = None, app: str = "starmart", conf: dict[str, str] | None = None
+) -> SparkSession:
     """A local session for tests and timing runs (the UI stays off)."""
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores))
+        .config("spark.sql.shuffle.partitions", str(shuffle_partitions or (cores if isinstance(cores, int) else 8)))
         .config("spark.driver.memory", "8g")
     )
-    for k, v in {**RECOMMENDED_CONF, **conf}.items():
-        builder = builder.config(k.replace("__", "."), v)
+    for k, v in {**RECOMMENDED_CONF, **(conf or {})}.items():
+        builder = builder.config(k, v)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

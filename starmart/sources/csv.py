@@ -46,17 +46,20 @@ def good_rows(df: DataFrame) -> DataFrame:
     return df.where(F.col(CORRUPT_COLUMN).isNull()).drop(CORRUPT_COLUMN)
 
 
-def csv_bulk_load(spark: SparkSession, path: str, ddl: str, max_errors: int = 0) -> DataFrame:
+def csv_bulk_load(spark: SparkSession, path: str, ddl: str, staging_path: str, max_errors: int = 0) -> DataFrame:
     """Load a CSV extract, failing when more than ``max_errors`` lines are bad.
 
-    The bad-line count is one aggregate over the parsed file; the returned
-    DataFrame holds the good lines only.
+    The file is parsed once into ``staging_path`` (a folder the caller owns
+    and removes), with the corrupt-record column, so every line is parsed in
+    full and the bad-line count is a scan of stored rows. Returns the good
+    rows read from the staging folder.
     """
-    df = read_csv_extract(spark, path, ddl)
-    bad = df.select(F.col(CORRUPT_COLUMN), *[F.col(c) for c in df.columns[:1]]).agg(bad_row_count()).first()[0]
+    read_csv_extract(spark, path, ddl).write.mode("overwrite").parquet(staging_path)
+    parsed = spark.read.parquet(staging_path)
+    bad = parsed.agg(bad_row_count()).first()["bad_rows"]
     if bad > max_errors:
         raise ValueError(f"{path}: {bad} bad lines (at most {max_errors} allowed)")
-    return good_rows(df)
+    return good_rows(parsed)
 
 
 def write_csv_extract(df: DataFrame, path: str) -> None:
