@@ -438,3 +438,46 @@ ORDER_SIZE_DISTRIBUTION_SQL = STAGED_CTES.rstrip().rstrip(",") + """
         WHERE sls_ord_num IS NOT NULL GROUP BY 1)
 SELECT n AS lines_per_order, count(*) AS orders, CAST(coalesce(sum(r), 0) AS BIGINT) AS revenue FROM o GROUP BY 1
 """
+
+
+# ------------------------------------------------------ late-arriving master data
+
+
+def late_arriving_customers(sales: DataFrame, raw_customers: DataFrame) -> DataFrame:
+    """Per order month: lines, and lines whose customer's first record is dated after the order.
+
+    Such lines meet no customer at load time in a daily feed, so they show
+    how much the unknown member absorbs before the master data catches up.
+    """
+    first_seen = (
+        raw_customers.where(F.col("cst_id").isNotNull())
+        .groupBy(F.col("cst_id").alias("_cid"))
+        .agg(F.min("cst_create_date").alias("_first_created"))
+    )
+    late = F.col("_first_created") > F.col("sls_order_dt")
+    return (
+        sales.where(F.col("sls_order_dt").isNotNull())
+        .join(first_seen, F.col("sls_cust_id") == F.col("_cid"), "left")
+        .groupBy(month_start("sls_order_dt").alias("order_month"))
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count_if(late).alias("late_customer_lines"),
+            F.count_distinct(F.when(late, F.col("sls_cust_id"))).alias("late_customers"),
+        )
+    )
+
+
+def run_late_arriving_customers(spark: SparkSession, root: str) -> DataFrame:
+    return late_arriving_customers(staging.run_stage_sales(spark, root), read_extract(spark, root, "crm_cust_info"))
+
+
+LATE_ARRIVING_CUSTOMERS_SQL = STAGED_CTES.rstrip().rstrip(",") + """
+, first_seen AS (SELECT cst_id, min(cst_create_date) AS first_created FROM crm_cust_info
+                 WHERE cst_id IS NOT NULL GROUP BY 1)
+SELECT CAST(date_trunc('month', s.sls_order_dt) AS DATE) AS order_month, count(*) AS lines,
+       count(*) FILTER (WHERE f.first_created > s.sls_order_dt) AS late_customer_lines,
+       count(DISTINCT CASE WHEN f.first_created > s.sls_order_dt THEN s.sls_cust_id END) AS late_customers
+FROM stage_sales s LEFT JOIN first_seen f ON s.sls_cust_id = f.cst_id
+WHERE s.sls_order_dt IS NOT NULL
+GROUP BY 1
+"""

@@ -224,12 +224,9 @@ def build_warehouse_full(spark: SparkSession, wh: Warehouse, silver: dict[str, D
 
     counts = {}
     for name in ("dim_customers", "dim_products"):
-        rows = spark.read.parquet(staged[name])
-        rows.write.mode("overwrite").parquet(wh.path("gold", name))
-        counts[name] = spark.read.parquet(wh.path("gold", name)).count()
-    storage.write_table(
-        spark.read.parquet(staged["fact_sales"]), wh.path("gold", "fact_sales"), [MONTH_COLUMN], FACT_CLUSTER
-    )
+        storage.copy_table(spark, staged[name], wh.path("gold", name), dims[name].columns)
+        counts[name] = wh.read(spark, "gold", name).count()
+    storage.copy_table(spark, staged["fact_sales"], wh.path("gold", "fact_sales"), FACT_COLUMNS, [MONTH_COLUMN], FACT_CLUSTER)
     counts["fact_sales"] = wh.read(spark, "gold", "fact_sales").count()
     for path in staged.values():
         storage.remove_staging(spark, path)
@@ -493,6 +490,22 @@ def run_run_quality_suite(spark: SparkSession, root: str) -> DataFrame:
     return run_quality_suite(spark, stored_layers(spark, wh), wh.path("quality", "violations"))
 
 
+def fact_month_slice(spark: SparkSession, wh: Warehouse, month: str) -> DataFrame:
+    """The stored fact lines of one order month; only that month's folder is read."""
+    return wh.read(spark, "gold", "fact_sales").where(F.col(MONTH_COLUMN) == F.lit(month).cast("date")).select(*FACT_COLUMNS)
+
+
+# The month the registered slice reads: the last full month of the extracts.
+SAMPLE_MONTH = "2024-12-01"
+
+
+def run_fact_month_slice(spark: SparkSession, root: str) -> DataFrame:
+    wh = job_warehouse(spark, "fact_month_slice", root)
+    if not storage.is_table(spark, wh.path("gold", "fact_sales")):
+        build_full_from_extracts(spark, wh, root)
+    return fact_month_slice(spark, wh, SAMPLE_MONTH)
+
+
 # ------------------------------------------------------- reference SQL (DuckDB)
 
 LOAD_BRONZE_SQL = "\nUNION ALL\n".join(
@@ -555,3 +568,9 @@ MERGE_SALES_BATCH_SQL = _incremental_sql(f"CAST(delivered_at AS DATE) = DATE '{S
 HIGH_WATER_MARK_SQL = _incremental_sql("true") + """
 SELECT max(dwh_create_date) AS mark, count(*) AS rows FROM result
 """
+
+FACT_MONTH_SLICE_SQL = marts.STAR_CTES + f"""
+SELECT order_number, product_key, customer_key, order_date, shipping_date, due_date, sales_amount, quantity, price,
+       dwh_create_date
+FROM star WHERE CAST(date_trunc('month', order_date) AS DATE) = DATE '{SAMPLE_MONTH}'
+"""

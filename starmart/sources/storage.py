@@ -88,6 +88,33 @@ def write_table(
     writer.parquet(path)
 
 
+def copy_table(
+    spark: SparkSession,
+    source_path: str,
+    path: str,
+    columns: Sequence[str],
+    partition_by: Sequence[str] = (),
+    cluster_by: Sequence[str] = (),
+    dynamic: bool = False,
+) -> None:
+    """Copy a staged table over ``path``, keeping its clustering.
+
+    The staged files are already range-clustered; a local sort per task
+    (no shuffle) keeps rows ordered by partition and cluster keys, which the
+    writer also needs to write one partition folder at a time.
+    """
+    rows = spark.read.parquet(source_path).select(*columns, *partition_by)
+    order = [*partition_by, *cluster_by]
+    if order:
+        rows = rows.sortWithinPartitions(*order)
+    writer = rows.write.mode("overwrite")
+    if dynamic:
+        writer = writer.option("partitionOverwriteMode", "dynamic")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
 def staged_replace(
     spark: SparkSession,
     df: DataFrame,
@@ -96,16 +123,16 @@ def staged_replace(
     partition_by: Sequence[str] = (),
     cluster_by: Sequence[str] = (),
 ) -> int:
-    """Replace the table at ``path`` with ``df``; returns the rows written."""
+    """Replace the table at ``path`` with ``df``; returns the rows written.
+
+    The staging folder is removed only after the table write succeeded.
+    """
     staging = new_staging_path(scratch, path.rstrip("/").rsplit("/", 1)[-1])
     obs = Observation("rows")
     write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), staging, partition_by, cluster_by)
     rows = int(obs.get["rows"])
-    copy = spark.read.schema(df.schema).parquet(staging) if not partition_by else spark.read.parquet(staging)
-    writer = copy.select(*df.columns).write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    columns = [c for c in df.columns if c not in partition_by]
+    copy_table(spark, staging, path, columns, partition_by, cluster_by)
     remove_staging(spark, staging)
     return rows
 
@@ -124,6 +151,7 @@ def overwrite_months(
     touched: Sequence[object],
     columns: Sequence[str],
     month_col: str = MONTH_COLUMN,
+    cluster_by: Sequence[str] = (),
 ) -> None:
     """Rewrite the ``touched`` months of a month-partitioned table from staged rows.
 
@@ -133,9 +161,7 @@ def overwrite_months(
     """
     staged = spark.read.parquet(staged_path)
     present = {r[0] for r in staged.select(month_col).distinct().collect()}
-    staged.select(*columns, month_col).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy(month_col).parquet(table_path)
+    copy_table(spark, staged_path, table_path, columns, [month_col], cluster_by, dynamic=True)
     emptied = [m for m in touched if m not in present]
     if not emptied:
         return
