@@ -14,18 +14,27 @@ def parse_yyyymmdd(c: str | Column, strict: bool = False) -> Column:
     """Parse an integer ``yyyymmdd`` date.
 
     NULL, a decimal text that is not 8 characters, or an impossible calendar
-    date give NULL. With ``strict`` an impossible 8-character date raises
+    date give NULL. With ``strict`` an impossible 8-digit date raises
     instead, which fails the job (the older, procedural load behaved so).
+
+    The digits are split arithmetically and the day is checked against the
+    month's last day, which keeps parsing as cheap as the scan itself (no
+    text formatting or pattern parsing per row).
     """
-    text = _col(c).cast("string")
-    eight = F.length(text) == 8
-    parsed = F.try_to_date(text, "yyyyMMdd")
+    v = _col(c)
+    year = F.floor(v / 10000).cast("int")
+    month = (F.floor(v / 100) % 100).cast("int")
+    day = (v % 100).cast("int")
+    eight = v.between(10000000, 99999999)
+    safe_month = F.least(F.greatest(month, F.lit(1)), F.lit(12))
+    month_days = F.dayofmonth(F.last_day(F.make_date(year, safe_month, F.lit(1))))
+    valid = eight & month.between(1, 12) & day.between(F.lit(1), month_days)
+    parsed = F.when(valid, F.make_date(year, month, day))
     if not strict:
-        return F.when(eight, parsed)
+        return parsed
     return F.when(
-        eight & parsed.isNull(),
-        F.raise_error(F.concat(F.lit("invalid yyyymmdd date: "), text)).cast("date"),
-    ).when(eight, parsed)
+        eight & ~valid, F.raise_error(F.concat(F.lit("invalid yyyymmdd date: "), v.cast("string"))).cast("date")
+    ).otherwise(parsed)
 
 
 def month_start(c: str | Column) -> Column:

@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import UNKNOWN_KEY
@@ -220,7 +220,7 @@ def build_warehouse_full(spark: SparkSession, wh: Warehouse, silver: dict[str, D
     products = spark.read.parquet(staged["dim_products"]).where(F.col("product_key") != UNKNOWN_KEY)
     customers = spark.read.parquet(staged["dim_customers"]).where(F.col("customer_key") != UNKNOWN_KEY)
     fact = storage.with_month(marts.fact_sales(s["crm_sales_details"], products, customers), "order_date")
-    staged["fact_sales"] = storage.stage_rows(fact, wh.scratch, "fact_sales", [MONTH_COLUMN], FACT_CLUSTER)
+    staged["fact_sales"] = storage.stage_rows(fact, wh.scratch, "fact_sales", [MONTH_COLUMN])
 
     counts = {}
     for name in ("dim_customers", "dim_products"):
@@ -306,28 +306,48 @@ def apply_delta_files(
     delta_files.write_quarantine(new, wh.path("state", "quarantine"))
     products, customers = dimension_rows(spark, wh)
     batch = delta_batch(delta_files.accepted_lines(new), products, customers)
-    months = incremental.merge_into_month_table(spark, wh.path("gold", "fact_sales"), batch, FACT_KEYS, FACT_COLUMNS, wh.scratch)
+    stamps = Observation("batch_stamps")
+    months = incremental.merge_into_month_table(
+        spark, wh.path("gold", "fact_sales"), batch, FACT_KEYS, FACT_COLUMNS, wh.scratch,
+        observe=(stamps, [F.max("dwh_create_date").alias("mark")]),
+    )
     run_id = uuid.uuid4().hex
-    files.select(
+    applied = files.select(
         "file_name", "delivered_at", F.lit(run_id).alias("run_id"), F.localtimestamp().cast("timestamp_ntz").alias("applied_at")
-    ).write.mode("append").parquet(wh.path("state", "applied_files"))
-    record_high_water_mark(spark, wh)
+    )
+    applied.write.mode("append").parquet(wh.path("state", "applied_files"))
+    record_high_water_mark(spark, wh, stamps.get.get("mark"))
     return months
 
 
-def record_high_water_mark(spark: SparkSession, wh: Warehouse) -> None:
-    """Store the fact's newest load stamp and row count for the next incremental run."""
-    mark_path = wh.path("state", "high_water_mark")
-    staged = storage.stage_rows(incremental.high_water_mark(wh.fact(spark)), wh.scratch, "high_water_mark")
-    spark.read.parquet(staged).write.mode("overwrite").parquet(mark_path)
-    storage.remove_staging(spark, staged)
+def record_high_water_mark(spark: SparkSession, wh: Warehouse, batch_mark: object = None) -> None:
+    """Store the fact's newest load stamp and row count for the next incremental run.
 
+    Delta files apply in delivery order, so replaced lines always give way to
+    later stamps and the mark only moves forward: the new mark is the larger
+    of the stored one and the batch's newest stamp. Without a stored mark the
+    fact's stamp column is scanned once. The row count comes from Parquet
+    footers.
+    """
+    previous = stored_mark(spark, wh).first()
+    if previous is None or previous["mark"] is None:
+        mark = wh.fact(spark).agg(F.max("dwh_create_date")).first()[0]
+    else:
+        mark = previous["mark"]
+    if batch_mark is not None and (mark is None or batch_mark > mark):
+        mark = batch_mark
+    rows = wh.fact(spark).count()
+    spark.createDataFrame([(mark, rows)], "mark TIMESTAMP_NTZ, rows BIGINT").write.mode("overwrite").parquet(
+        wh.path("state", "high_water_mark")
+    )
 
-def replay_deltas_daily(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> DataFrame:
+
+def replay_by_applying(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> DataFrame:
     """Apply the delta files one delivery day at a time; report the fact after each day.
 
-    The loop runs once per delivery day (a calendar-bounded list); each
-    day's work is a distributed merge of that day's files.
+    This is the operational loop (one distributed merge per delivery day, as
+    a daily schedule would run it); ``replay_report`` computes the same
+    report in a single pass.
     """
     days = [r[0] for r in lines.select(F.to_date("delivered_at").alias("d")).distinct().orderBy("d").collect()]
     report = []
@@ -344,13 +364,78 @@ def replay_deltas_daily(spark: SparkSession, wh: Warehouse, lines: DataFrame) ->
             .first()
         )
         apply_delta_files(spark, wh, todays)
-        rows = wh.fact(spark).count()
-        report.append((day, counts["known"], counts["all"] - counts["known"], rows))
-    return spark.createDataFrame(
-        report, "delivery_day DATE, orders_replaced BIGINT, orders_added BIGINT, fact_rows BIGINT"
+        report.append((day, counts["known"], counts["all"] - counts["known"], wh.fact(spark).count()))
+    return spark.createDataFrame(report, REPLAY_DDL)
+
+
+REPLAY_DDL = "delivery_day DATE, orders_replaced BIGINT, orders_added BIGINT, fact_rows BIGINT"
+
+
+def replay_report(base_fact: DataFrame, lines: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+    """The fact's size and order changes after each delivery day, in one pass.
+
+    For each (order, day) the day's last file gives the order's fact lines
+    after that day; the change against the previous state of the order (its
+    previous day, or its base lines) comes from a per-order ``lag``. Daily
+    changes then accumulate over the delivery days, a list bounded by the
+    calendar.
+    """
+    accepted = delta_files.accepted_lines(lines).withColumn("day", F.to_date("delivered_at"))
+    day_last = incremental.last_delivery_per_key(accepted, ["sls_ord_num", "day"], ["delivered_at", "file_name"])
+    staged = stage_delta_lines(day_last).withColumn("day", F.to_date("dwh_create_date"))
+    fact_lines = marts.sales_star(staged.drop("day"), products, customers)
+    per_day = fact_lines.groupBy("order_number", F.to_date("dwh_create_date").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
+    touched = per_day.select("order_number").distinct()
+    base_rows = (
+        base_fact.join(touched, base_fact["order_number"].eqNullSafe(touched["order_number"]), "left_semi")
+        .groupBy("order_number").agg(F.count(F.lit(1)).alias("base_rows"))
+    )
+    w = Window.partitionBy("order_number").orderBy("day")
+    with_prev = (
+        per_day.join(base_rows, per_day["order_number"].eqNullSafe(base_rows["order_number"]), "left")
+        .select(per_day["order_number"], "day", "rows", F.coalesce("base_rows", F.lit(0)).alias("base_rows"))
+        .withColumn("_prev", F.lag("rows").over(w))
+    )
+    changes = with_prev.select(
+        "order_number",
+        "day",
+        (F.col("rows") - F.coalesce(F.col("_prev"), F.col("base_rows"))).alias("delta"),
+        (F.col("_prev").isNotNull() | (F.col("base_rows") > 0)).alias("known"),
+    )
+    daily = changes.groupBy("day").agg(
+        F.count_if(F.col("order_number").isNotNull() & F.col("known")).alias("orders_replaced"),
+        F.count_if(F.col("order_number").isNotNull() & ~F.col("known")).alias("orders_added"),
+        F.sum("delta").alias("delta"),
+    )
+    days = lines.select(F.to_date("delivered_at").alias("day")).distinct()
+    base_total = base_fact.select(F.count(F.lit(1))).scalar()
+    # One row per delivery day: a running total over this tiny table needs no partitioning.
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        days.join(daily, "day", "left")
+        .select(
+            F.col("day").alias("delivery_day"),
+            F.coalesce("orders_replaced", F.lit(0)).cast("bigint").alias("orders_replaced"),
+            F.coalesce("orders_added", F.lit(0)).cast("bigint").alias("orders_added"),
+            (base_total + F.sum(F.coalesce("delta", F.lit(0))).over(running)).cast("bigint").alias("fact_rows"),
+        )
     )
 
 
+def replay_deltas_daily(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """Report the fact after each delivery day, then bring the stored fact to the last day.
+
+    Applying the files day by day or all at once gives the same fact, so the
+    stored fact is updated by one merge and the per-day report comes from
+    ``replay_report`` (stored before the merge, since it reads the base fact).
+    """
+    products, customers = dimension_rows(spark, wh)
+    report_path = wh.path("reports", "replay_deltas_daily")
+    replay_report(wh.fact(spark), lines, products, customers).write.mode("overwrite").parquet(report_path)
+    apply_delta_files(spark, wh, lines)
+    return spark.read.parquet(report_path)
+
+
 # ----------------------------------------------------------- quality suite
 
 

@@ -97,17 +97,15 @@ def copy_table(
     cluster_by: Sequence[str] = (),
     dynamic: bool = False,
 ) -> None:
-    """Copy a staged table over ``path``, keeping its clustering.
+    """Copy a staged table over ``path``, clustering it on the way.
 
-    The staged files are already range-clustered; a local sort per task
-    (no shuffle) keeps rows ordered by partition and cluster keys, which the
-    writer also needs to write one partition folder at a time.
+    Staged rows are written once, unclustered, right after they are
+    computed; the range clustering happens here, where the range sampler
+    reads only the sort columns of the staged Parquet files instead of
+    evaluating the upstream joins a second time.
     """
     rows = spark.read.parquet(source_path).select(*columns, *partition_by)
-    order = [*partition_by, *cluster_by]
-    if order:
-        rows = rows.sortWithinPartitions(*order)
-    writer = rows.write.mode("overwrite")
+    writer = clustered(rows, cluster_by, partition_by).write.mode("overwrite")
     if dynamic:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     if partition_by:
@@ -129,7 +127,7 @@ def staged_replace(
     """
     staging = new_staging_path(scratch, path.rstrip("/").rsplit("/", 1)[-1])
     obs = Observation("rows")
-    write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), staging, partition_by, cluster_by)
+    write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), staging, partition_by)
     rows = int(obs.get["rows"])
     columns = [c for c in df.columns if c not in partition_by]
     copy_table(spark, staging, path, columns, partition_by, cluster_by)
@@ -137,10 +135,10 @@ def staged_replace(
     return rows
 
 
-def stage_rows(df: DataFrame, scratch: str, name: str, partition_by: Sequence[str] = (), cluster_by: Sequence[str] = ()) -> str:
-    """Write rows to a fresh staging folder and return its path."""
+def stage_rows(df: DataFrame, scratch: str, name: str, partition_by: Sequence[str] = ()) -> str:
+    """Write rows, unclustered, to a fresh staging folder and return its path."""
     staging = new_staging_path(scratch, name)
-    write_table(df, staging, partition_by, cluster_by)
+    write_table(df, staging, partition_by)
     return staging
 
 

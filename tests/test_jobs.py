@@ -130,14 +130,19 @@ def applied_once(spark, wh) -> bool:
     return applied.count() == applied.select("file_name").distinct().count()
 
 
-def test_replay_ends_at_incremental_fact(spark, scratch, tiny):
+def test_replay_report_equals_day_by_day_application(spark, scratch, tiny):
     lines = delta_files.read_delta_lines(spark, tiny)
-    replayed = full_build(spark, scratch, tiny)
-    report = warehouse.replay_deltas_daily(spark, replayed, lines).orderBy("delivery_day").collect()
+    looped = full_build(spark, scratch, tiny)
+    by_loop = warehouse.replay_by_applying(spark, looped, lines)
+    one_pass = full_build(spark, scratch, tiny)
+    report = warehouse.replay_deltas_daily(spark, one_pass, lines)
+    same(report, by_loop)
+    same(one_pass.fact(spark), looped.fact(spark))
     batch = full_build(spark, scratch, tiny)
     warehouse.apply_delta_files(spark, batch, lines)
-    same(replayed.fact(spark), batch.fact(spark))
-    assert report[-1].fact_rows == batch.fact(spark).count()
+    same(looped.fact(spark), batch.fact(spark))
+    last = report.orderBy(F.col("delivery_day").desc()).first()
+    assert last.fact_rows == batch.fact(spark).count()
 
 
 def test_stream_with_restarts_equals_batch(spark, scratch, tiny):
