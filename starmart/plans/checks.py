@@ -30,7 +30,7 @@ class Layers:
 
     @staticmethod
     def from_extracts(spark: SparkSession, root: str, clock: Clock = EXTRACT_CLOCK) -> "Layers":
-        star = Star(spark, root, clock)
+        star = Star.for_extracts(spark, root, clock)
         bronze = {t: read_extract(spark, root, t) for t in ("crm_cust_info", "crm_prd_info", "crm_sales_details")}
         gold = {"dim_customers": star.dim_customers(), "dim_products": star.dim_products(), "fact_sales": star.fact()}
         return Layers(bronze, star.silver, gold, clock)

@@ -90,7 +90,7 @@ def run_customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_customer_segments(spark: SparkSession, root: str) -> DataFrame:
-    star = Star(spark, root).star(customer_attrs=["country", "birthdate"])
+    star = Star.for_extracts(spark, root).star(customer_attrs=["country", "birthdate"])
     return customer_segments(customer_features(star, EXTRACT_CLOCK.as_of))
 
 

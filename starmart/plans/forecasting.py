@@ -118,7 +118,7 @@ def sales_line_anomaly_scores(sales: DataFrame) -> DataFrame:
 
 
 def run_forecast_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
-    history = monthly_category_revenue(Star(spark, root).star(product_attrs=["category"]))
+    history = monthly_category_revenue(Star.for_extracts(spark, root).star(product_attrs=["category"]))
     return forecast_monthly_revenue(history)
 
 

@@ -20,6 +20,7 @@ from starmart.operators import dimensions, joins
 from starmart.plans import staging
 from starmart.plans.clock import EXTRACT_CLOCK, Clock
 from starmart.schemas import FACT_COLUMNS
+from starmart.session import work_folder
 from starmart.sources.tables import read_extract
 
 # Unknown member rows, by column (columns not listed are NULL).
@@ -178,19 +179,44 @@ def point_in_time_product_lookup(sales: DataFrame, products: DataFrame) -> DataF
 
 
 class Star:
-    """The silver models and dimension rows of one extract folder, built lazily."""
+    """The silver models and dimension rows of one extract folder.
+
+    With a ``store`` folder the dimension rows are written there once and
+    read back, so the fact joins see their real size: Spark broadcasts them
+    when they are under its broadcast threshold and sort-merge joins them
+    otherwise. Computed on the fly, a dimension's size estimate is unusable
+    (joins without statistics multiply it) and the large sales side would be
+    shuffled for each dimension.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, clock: Clock = EXTRACT_CLOCK):
+    def __init__(self, spark: SparkSession, root: str, clock: Clock = EXTRACT_CLOCK, store: str | None = None):
+        self.spark = spark
         self.silver = staging.staged(spark, root, clock)
+        self.store = store
+        self._stored: dict[str, DataFrame] = {}
+
+    @classmethod
+    def for_extracts(cls, spark: SparkSession, root: str, clock: Clock = EXTRACT_CLOCK) -> "Star":
+        """A star whose dimension rows are stored in the shared work folder of ``root``."""
+        return cls(spark, root, clock, store=f"{work_folder(spark, 'dimension_rows', root)}")
+
+    def _materialized(self, name: str, rows: DataFrame) -> DataFrame:
+        if self.store is None:
+            return rows
+        if name not in self._stored:
+            path = f"{self.store}/{name}"
+            rows.write.mode("overwrite").parquet(path)
+            self._stored[name] = self.spark.read.parquet(path)
+        return self._stored[name]
 
     @property
     def customer_rows(self) -> DataFrame:
         s = self.silver
-        return dim_customer_rows(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"])
+        return self._materialized("customer_rows", dim_customer_rows(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]))
 
     @property
     def product_rows(self) -> DataFrame:
-        return dim_product_rows(self.silver["crm_prd_info"], self.silver["erp_px_cat_g1v2"])
+        return self._materialized("product_rows", dim_product_rows(self.silver["crm_prd_info"], self.silver["erp_px_cat_g1v2"]))
 
     @property
     def sales(self) -> DataFrame:
@@ -218,7 +244,7 @@ def run_dim_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_fact_sales(spark: SparkSession, root: str) -> DataFrame:
-    return Star(spark, root).fact()
+    return Star.for_extracts(spark, root).fact()
 
 
 def run_point_in_time_product_lookup(spark: SparkSession, root: str) -> DataFrame:

@@ -257,27 +257,27 @@ def order_size_distribution(sales: DataFrame) -> DataFrame:
 
 
 def run_revenue_margin_by_year_category(spark: SparkSession, root: str) -> DataFrame:
-    return revenue_margin_by_year_category(Star(spark, root).star(product_attrs=["category", "cost"]))
+    return revenue_margin_by_year_category(Star.for_extracts(spark, root).star(product_attrs=["category", "cost"]))
 
 
 def run_revenue_by_month_country(spark: SparkSession, root: str) -> DataFrame:
-    return revenue_by_month_country(Star(spark, root).star(customer_attrs=["country"]))
+    return revenue_by_month_country(Star.for_extracts(spark, root).star(customer_attrs=["country"]))
 
 
 def run_top_products_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return top_products_by_category(Star(spark, root).star(product_attrs=["category", "product_number"]))
+    return top_products_by_category(Star.for_extracts(spark, root).star(product_attrs=["category", "product_number"]))
 
 
 def run_unknown_member_share_by_month(spark: SparkSession, root: str) -> DataFrame:
-    return unknown_member_share_by_month(Star(spark, root).fact())
+    return unknown_member_share_by_month(Star.for_extracts(spark, root).fact())
 
 
 def run_category_mix_by_gender(spark: SparkSession, root: str) -> DataFrame:
-    return category_mix_by_gender(Star(spark, root).star(product_attrs=["category"], customer_attrs=["gender"]))
+    return category_mix_by_gender(Star.for_extracts(spark, root).star(product_attrs=["category"], customer_attrs=["gender"]))
 
 
 def run_sales_by_age_band(spark: SparkSession, root: str) -> DataFrame:
-    return sales_by_age_band(Star(spark, root).star(customer_attrs=["birthdate"]))
+    return sales_by_age_band(Star.for_extracts(spark, root).star(customer_attrs=["birthdate"]))
 
 
 def run_customer_lifetime_value(spark: SparkSession, root: str) -> DataFrame:

@@ -36,13 +36,25 @@ def stage_customers(raw: DataFrame, long_forms: bool = True) -> DataFrame:
     )
 
 
-def stage_products(raw: DataFrame) -> DataFrame:
+def stage_products(raw: DataFrame, history: str = "product") -> DataFrame:
     """Every product version: key split, cost and line cleaned, validity rebuilt.
 
-    A product's history is all versions whose product number is equal in
-    normalized form; the source end date is discarded and rebuilt as the
-    day before the next version starts.
+    With ``history="product"`` a product's history is all versions whose
+    product number is equal in normalized form, ordered by start date. With
+    ``history="packed"`` (the older procedural rule) it is all versions with
+    the same packed key, category code included, ordered by the start
+    timestamp, so a product that changes category keeps two open versions.
+    Either way the source end date is discarded and rebuilt as the day
+    before the next version starts.
     """
+    if history == "packed":
+        rebuilt = windows.scd2_intervals(raw, join_key("prd_key"), "prd_start_dt", "prd_end_dt", tiebreak=["prd_id"])
+        return (
+            rebuilt.transform(cleanse.split_product_key, "prd_key")
+            .transform(cleanse.default_nulls, {"prd_cost": 0})
+            .transform(cleanse.decode_product_line, "prd_line")
+            .transform(cleanse.truncate_to_date, ["prd_start_dt", "prd_end_dt"])
+        )
     prepared = (
         raw.transform(cleanse.split_product_key, "prd_key")
         .transform(cleanse.default_nulls, {"prd_cost": 0})
@@ -80,6 +92,34 @@ def stage_categories(raw: DataFrame) -> DataFrame:
     return cleanse.project_rename(raw, {"id": "id", "cat": "cat", "subcat": "subcat", "maintenance": "maintenance"})
 
 
+# Options of the two rule sets: the current (declarative) one and the older procedural one.
+VARIANTS = {
+    "declarative": {"long_forms": True, "strict": False, "history": "product", "stamp_all": False},
+    "procedural": {"long_forms": False, "strict": True, "history": "packed", "stamp_all": True},
+}
+
+
+def silver_models(read, clock: Clock = EXTRACT_CLOCK, variant: str = "declarative") -> dict[str, DataFrame]:
+    """The six silver models over tables returned by ``read(name)``, under one rule set.
+
+    The procedural variant decodes only short CRM gender codes, fails on an
+    impossible 8-digit date, keeps product history on the packed key and
+    stamps every silver table with the load time.
+    """
+    o = VARIANTS[variant]
+    models = {
+        "crm_cust_info": stage_customers(read("crm_cust_info"), long_forms=o["long_forms"]),
+        "crm_prd_info": stage_products(read("crm_prd_info"), history=o["history"]),
+        "crm_sales_details": stage_sales(read("crm_sales_details"), clock.run_ts, strict=o["strict"]),
+        "erp_cust_az12": stage_demographics(read("erp_cust_az12"), clock.as_of),
+        "erp_loc_a101": stage_locations(read("erp_loc_a101")),
+        "erp_px_cat_g1v2": stage_categories(read("erp_px_cat_g1v2")),
+    }
+    if o["stamp_all"]:
+        models = {t: m if "dwh_create_date" in m.columns else cleanse.audit_stamp(m, clock.run_ts) for t, m in models.items()}
+    return models
+
+
 def staged(spark: SparkSession, root: str, clock: Clock = EXTRACT_CLOCK) -> dict[str, DataFrame]:
     """All six silver models over the extracts in ``root``, keyed by table name."""
     return {

@@ -12,6 +12,7 @@ import datetime as _dt
 import time
 import uuid
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -31,7 +32,9 @@ from starmart.sources.storage import MONTH_COLUMN
 from starmart.sources.tables import read_extract
 
 FACT_KEYS = ["order_number"]
-FACT_CLUSTER = ["customer_key", "product_key"]
+# Files are ordered by customer then product; the order number only spreads rows
+# that share both keys (such as lines on two unknown members) over several tasks.
+FACT_CLUSTER = ["customer_key", "product_key", "order_number"]
 
 APPLIED_FILES_DDL = "file_name STRING, delivered_at TIMESTAMP_NTZ, run_id STRING, applied_at TIMESTAMP_NTZ"
 LOAD_LOG_DDL = (
@@ -170,20 +173,13 @@ def bronze_reader(spark: SparkSession, wh: Warehouse) -> Callable[[str], DataFra
     return lambda table: spark.read.schema(BRONZE_DDL[table]).parquet(wh.path("bronze", table))
 
 
-def silver_models(read: Callable[[str], DataFrame], clock: Clock) -> dict[str, DataFrame]:
-    return {
-        "crm_cust_info": staging.stage_customers(read("crm_cust_info")),
-        "crm_prd_info": staging.stage_products(read("crm_prd_info")),
-        "crm_sales_details": staging.stage_sales(read("crm_sales_details"), clock.run_ts),
-        "erp_cust_az12": staging.stage_demographics(read("erp_cust_az12"), clock.as_of),
-        "erp_loc_a101": staging.stage_locations(read("erp_loc_a101")),
-        "erp_px_cat_g1v2": staging.stage_categories(read("erp_px_cat_g1v2")),
-    }
+def silver_models(read: Callable[[str], DataFrame], clock: Clock, variant: str = "declarative") -> dict[str, DataFrame]:
+    return staging.silver_models(read, clock, variant)
 
 
-def load_silver(spark: SparkSession, wh: Warehouse, clock: Clock = EXTRACT_CLOCK) -> DataFrame:
+def load_silver(spark: SparkSession, wh: Warehouse, clock: Clock = EXTRACT_CLOCK, variant: str = "declarative") -> DataFrame:
     """Rebuild the six silver tables from bronze; return the load log."""
-    models = silver_models(bronze_reader(spark, wh), clock)
+    models = silver_models(bronze_reader(spark, wh), clock, variant)
     steps = [(t, (lambda t=t: storage.staged_replace(spark, models[t], wh.path("silver", t), wh.scratch))) for t in EXTRACTS]
     entries = _run_logged(spark, wh, "load_silver", steps)
     return spark.createDataFrame([(e.table_name, e.rows) for e in entries], "table_name STRING, rows_written BIGINT")
@@ -234,6 +230,26 @@ def build_warehouse_full(spark: SparkSession, wh: Warehouse, silver: dict[str, D
     return spark.createDataFrame(list(counts.items()), "table_name STRING, row_count BIGINT")
 
 
+def build_warehouse(
+    spark: SparkSession,
+    wh: Warehouse,
+    silver: dict[str, DataFrame],
+    delta_lines: DataFrame | None = None,
+    full_refresh: bool = False,
+) -> DataFrame:
+    """Build the gold layer: in full on the first run or on request, then apply delta files.
+
+    Returns the stored fact. Later runs without ``full_refresh`` keep the
+    stored dimensions and fact and only merge the delta files not yet
+    applied.
+    """
+    if full_refresh or not storage.is_table(spark, wh.path("gold", "fact_sales")):
+        build_warehouse_full(spark, wh, silver)
+    if delta_lines is not None:
+        apply_delta_files(spark, wh, delta_lines)
+    return wh.fact(spark)
+
+
 def write_fact_month_partitioned(spark: SparkSession, fact: DataFrame, path: str, scratch: str) -> DataFrame:
     """Store the fact partitioned by order month and clustered by its keys; report each month.
 
@@ -309,7 +325,7 @@ def apply_delta_files(
     stamps = Observation("batch_stamps")
     months = incremental.merge_into_month_table(
         spark, wh.path("gold", "fact_sales"), batch, FACT_KEYS, FACT_COLUMNS, wh.scratch,
-        observe=(stamps, [F.max("dwh_create_date").alias("mark")]),
+        cluster_by=FACT_CLUSTER, observe=(stamps, [F.max("dwh_create_date").alias("mark")]),
     )
     run_id = uuid.uuid4().hex
     applied = files.select(
@@ -450,14 +466,16 @@ def stored_layers(spark: SparkSession, wh: Warehouse, clock: Clock = EXTRACT_CLO
     return Layers(bronze, silver, gold, clock)
 
 
-def run_quality_suite(spark: SparkSession, layers: Layers, out_path: str) -> DataFrame:
+def run_quality_suite(spark: SparkSession, layers: Layers, out_path: str, parallel_checks: int = 4) -> DataFrame:
     """Run every check, store its violating rows, report one failure count per check.
 
-    A check that errors is reported as failed with a NULL count; the suite
-    always runs to the end.
+    Checks are independent, so up to ``parallel_checks`` of them run as
+    concurrent Spark jobs. A check that errors is reported as failed with a
+    NULL count; the suite always runs to the end.
     """
-    rows = []
-    for name, (check, measure) in CHECKS.items():
+
+    def run_one(name: str) -> tuple[str, int | None, bool]:
+        check, measure = CHECKS[name]
         try:
             path = f"{out_path.rstrip('/')}/{name}"
             check(layers).write.mode("overwrite").parquet(path)
@@ -466,9 +484,12 @@ def run_quality_suite(spark: SparkSession, layers: Layers, out_path: str) -> Dat
                 failures = stored.count()
             else:
                 failures = stored.agg(F.coalesce(F.sum(measure), F.lit(0))).first()[0]
-            rows.append((name, int(failures), int(failures) == 0))
+            return name, int(failures), int(failures) == 0
         except Exception:
-            rows.append((name, None, False))
+            return name, None, False
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel_checks)) as pool:
+        rows = list(pool.map(run_one, CHECKS))
     return spark.createDataFrame(rows, "check_name STRING, failures BIGINT, passed BOOLEAN")
 
 
@@ -528,7 +549,7 @@ def run_build_warehouse_full(spark: SparkSession, root: str) -> DataFrame:
 
 def run_write_fact_month_partitioned(spark: SparkSession, root: str) -> DataFrame:
     wh = job_warehouse(spark, "write_fact_month_partitioned", root)
-    fact = marts.Star(spark, root).fact()
+    fact = marts.Star.for_extracts(spark, root).fact()
     return write_fact_month_partitioned(spark, fact, wh.path("gold", "fact_sales"), wh.scratch)
 
 
@@ -557,7 +578,9 @@ def run_merge_sales_batch(spark: SparkSession, root: str) -> DataFrame:
     day = lines.where(F.to_date("delivered_at") == F.lit(SAMPLE_BATCH_DAY).cast("date"))
     products, customers = dimension_rows(spark, wh)
     batch = delta_batch(delta_files.accepted_lines(day), products, customers)
-    incremental.merge_into_month_table(spark, wh.path("gold", "fact_sales"), batch, FACT_KEYS, FACT_COLUMNS, wh.scratch)
+    incremental.merge_into_month_table(
+        spark, wh.path("gold", "fact_sales"), batch, FACT_KEYS, FACT_COLUMNS, wh.scratch, cluster_by=FACT_CLUSTER
+    )
     return wh.fact(spark)
 
 

@@ -183,3 +183,29 @@ def append_rows(df: DataFrame, path: str) -> None:
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
+
+
+def full_refresh(spark: SparkSession, df: DataFrame, path: str, scratch: str, columns: Sequence[str] | None = None) -> int:
+    """Truncate and reload a table with ``df``, in the table's declared column order."""
+    return staged_replace(spark, df.select(*(columns or df.columns)), path, scratch)
+
+
+def materialize_table(spark: SparkSession, df: DataFrame, path: str, scratch: str) -> DataFrame:
+    """Store a query's rows as a table (schema included) and return the stored table."""
+    staged_replace(spark, df, path, scratch)
+    return spark.read.parquet(path)
+
+
+def write_month_partitioned(
+    spark: SparkSession, df: DataFrame, path: str, scratch: str, date_col: str = "order_date",
+    cluster_by: Sequence[str] = ("customer_key", "product_key"),
+) -> int:
+    """Store rows partitioned by the month of ``date_col`` and clustered by ``cluster_by``."""
+    return staged_replace(spark, with_month(df, date_col), path, scratch, [MONTH_COLUMN], cluster_by)
+
+
+def write_clustered(
+    spark: SparkSession, df: DataFrame, path: str, scratch: str, cols: Sequence[str], partition_cols: Sequence[str] = ()
+) -> int:
+    """Store rows range-clustered by ``cols`` within optional partition columns."""
+    return staged_replace(spark, df, path, scratch, partition_cols, cols)

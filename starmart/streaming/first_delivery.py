@@ -31,20 +31,24 @@ STATE_DDL = "first_file STRING, first_delivered TIMESTAMP_NTZ, lines_in_first BI
 def update_first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Fold one micro-batch of an order's lines into its first-delivery state.
 
-    A file arrives whole, so each file is seen in exactly one batch; the
-    number of files carrying the order is the state's count plus the files
-    of this batch.
+    Arrow batches of the group are folded one at a time into line counts
+    per file, so memory stays bounded by the files of the batch, not its
+    lines. A file arrives whole, so each file is seen in exactly one
+    micro-batch; the number of files carrying the order is the state's
+    count plus the files of this batch.
     """
-    lines = pd.concat(list(batches), ignore_index=True)
-    per_file = lines.groupby(["delivered_at", "file_name"], sort=True).size().reset_index(name="n")
-    files = [(r.delivered_at, r.file_name, int(r.n)) for r in per_file.itertuples(index=False)]
-    total_files = len(files)
+    counts: dict[tuple, int] = {}
+    for batch in batches:
+        for (delivered_at, file_name), n in batch.groupby(["delivered_at", "file_name"]).size().items():
+            k = (pd.Timestamp(delivered_at), file_name)
+            counts[k] = counts.get(k, 0) + int(n)
+    total_files = len(counts)
     if state.exists:
         first_file, first_delivered, lines_in_first, later = state.get
-        files.append((pd.Timestamp(first_delivered), first_file, int(lines_in_first)))
+        counts[(pd.Timestamp(first_delivered), first_file)] = int(lines_in_first)
         total_files += 1 + int(later)
-    first = min(files, key=lambda f: (pd.Timestamp(f[0]), f[1]))
-    row = (first[1], pd.Timestamp(first[0]).to_pydatetime(), first[2], total_files - 1)
+    (first_at, first_name), first_lines = min(counts.items(), key=lambda kv: kv[0])
+    row = (first_name, first_at.to_pydatetime(), first_lines, total_files - 1)
     state.update(row)
     yield pd.DataFrame([(key[0], *row)], columns=["sls_ord_num", "first_file", "first_delivered", "lines_in_first", "later_files"])
 

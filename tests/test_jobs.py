@@ -174,3 +174,18 @@ def test_quality_suite_reports_every_check(spark, scratch, tiny):
     assert report["check_customer_id_primary_key"].failures > 0
     assert report["check_declared_relationships"].passed
     assert os.path.isdir(f"{out}/check_star_connectivity")
+
+
+def test_fact_files_are_ordered_by_customer_then_product(spark, scratch, tiny):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    wh = full_build(spark, scratch, tiny)
+    fact_path = wh.path("gold", "fact_sales")
+    files = glob.glob(f"{fact_path}/order_month=*/*.parquet")
+    assert files
+    for path in files:
+        table = pq.ParquetFile(path).read(columns=["customer_key", "product_key"]).to_pylist()
+        keys = [(r["customer_key"], r["product_key"]) for r in table]
+        assert keys == sorted(keys), path
