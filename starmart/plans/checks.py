@@ -218,7 +218,7 @@ run_check_declared_relationships = _runner(check_declared_relationships)
 run_value_profiles = _runner(value_profiles)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- equivalent SQL (DuckDB)
 
 _STAGED = STAGED_CTES.rstrip().rstrip(",")
 

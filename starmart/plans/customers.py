@@ -94,7 +94,7 @@ def run_customer_segments(spark: SparkSession, root: str) -> DataFrame:
     return customer_segments(customer_features(star, EXTRACT_CLOCK.as_of))
 
 
-# Reference SQL (DuckDB): reachability over id pairs that share a key.
+# Equivalent SQL (DuckDB): reachability over id pairs that share a key.
 CUSTOMER_IDENTITY_GROUPS_SQL = """
 WITH RECURSIVE nodes AS (SELECT DISTINCT cst_id FROM crm_cust_info WHERE cst_id IS NOT NULL),
 links AS (SELECT DISTINCT cst_id, upper(trim(cst_key, ' ')) AS k FROM crm_cust_info

@@ -115,7 +115,7 @@ def run_incremental_filter(spark: SparkSession, root: str) -> DataFrame:
     return incremental_filter(delta_files.read_delta_lines(spark, root), SAMPLE_MARK)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- equivalent SQL (DuckDB)
 
 
 def _num_ok(i: int, t: str) -> str:

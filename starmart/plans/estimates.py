@@ -69,7 +69,7 @@ def run_sample_orders_for_audit(spark: SparkSession, root: str) -> DataFrame:
     return sample_orders_for_audit(read_extract(spark, root, "crm_sales_details"))
 
 
-# Reference SQL (DuckDB). The heavy-hitter counts are exact, so they have SQL;
+# Equivalent SQL (DuckDB). The heavy-hitter counts are exact, so they have SQL;
 # the other estimates are checked against exact answers within tolerance.
 APPROX_TOP_PRODUCTS_SQL = """
 SELECT sls_prd_key, count(*) AS lines FROM crm_sales_details WHERE sls_prd_key IS NOT NULL GROUP BY 1

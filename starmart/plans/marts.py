@@ -21,7 +21,8 @@ from starmart.plans import staging
 from starmart.plans.clock import EXTRACT_CLOCK, Clock
 from starmart.schemas import FACT_COLUMNS
 from starmart.session import work_folder
-from starmart.sources.tables import read_extract
+from starmart.sources import storage
+from starmart.sources.tables import read_extract, table_path
 
 # Unknown member rows, by column (columns not listed are NULL).
 UNKNOWN_CUSTOMER = {
@@ -83,7 +84,7 @@ def dim_customers(customers: DataFrame, demographics: DataFrame, locations: Data
 def dim_product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     """The product dimension without its unknown member.
 
-    The category table is a fixed reference list of a few dozen rows, so it
+    The category table is a fixed lookup list of a few dozen rows, so it
     is broadcast; product versions keep one row per category match.
     """
     looked_up = joins.lookup_attributes(
@@ -178,6 +179,10 @@ def point_in_time_product_lookup(sales: DataFrame, products: DataFrame) -> DataF
     return joined.select("sls_ord_num", "sls_prd_key", "sls_order_dt", "prd_id", "prd_start_dt", "prd_cost")
 
 
+# Extracts the dimension rows are built from.
+DIMENSION_INPUTS = ("crm_cust_info", "erp_cust_az12", "erp_loc_a101", "crm_prd_info", "erp_px_cat_g1v2")
+
+
 class Star:
     """The silver models and dimension rows of one extract folder.
 
@@ -197,15 +202,22 @@ class Star:
 
     @classmethod
     def for_extracts(cls, spark: SparkSession, root: str, clock: Clock = EXTRACT_CLOCK) -> "Star":
-        """A star whose dimension rows are stored in the shared work folder of ``root``."""
-        return cls(spark, root, clock, store=f"{work_folder(spark, 'dimension_rows', root)}")
+        """A star whose dimension rows are stored in the shared work folder of ``root``.
+
+        The folder is named by a digest of the dimension inputs and the clock,
+        so queries over unchanged extracts reuse the stored rows.
+        """
+        inputs = [table_path(root, t) for t in DIMENSION_INPUTS]
+        tag = storage.input_fingerprint(spark, inputs) + "-" + clock.as_of
+        return cls(spark, root, clock, store=f"{work_folder(spark, 'dimension_rows', root)}/{tag}")
 
     def _materialized(self, name: str, rows: DataFrame) -> DataFrame:
         if self.store is None:
             return rows
         if name not in self._stored:
             path = f"{self.store}/{name}"
-            rows.write.mode("overwrite").parquet(path)
+            if not storage.is_table(self.spark, path):
+                storage.staged_replace(self.spark, rows, path, self.store)
             self._stored[name] = self.spark.read.parquet(path)
         return self._stored[name]
 
@@ -253,7 +265,7 @@ def run_point_in_time_product_lookup(spark: SparkSession, root: str) -> DataFram
     )
 
 
-# Reference SQL (DuckDB) for the gold models, built on the staging SQL as CTEs.
+# Equivalent SQL (DuckDB) for the gold models, built on the staging SQL as CTEs.
 # For ASCII text, MD5 over UTF-16LE bytes equals MD5 over the text with a NUL
 # byte after each character.
 

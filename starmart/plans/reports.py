@@ -312,7 +312,7 @@ def run_order_size_distribution(spark: SparkSession, root: str) -> DataFrame:
     return order_size_distribution(staging.run_stage_sales(spark, root))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- equivalent SQL (DuckDB)
 
 REVENUE_MARGIN_BY_YEAR_CATEGORY_SQL = STAR_CTES + """
 SELECT CAST(year(order_date) AS INTEGER) AS order_year,

@@ -156,7 +156,7 @@ def run_stage_categories(spark: SparkSession, root: str) -> DataFrame:
     return stage_categories(read_extract(spark, root, "erp_px_cat_g1v2"))
 
 
-# Reference SQL (DuckDB) for each silver model, written independently of the
+# Equivalent SQL (DuckDB) for each silver model, written independently of the
 # DataFrame code and compared with it in tests. Tables are views named as the
 # extracts. The extra sort keys after prd_id only make conflicting versions
 # with equal start and id order deterministically, as the model does.

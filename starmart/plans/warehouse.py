@@ -614,7 +614,7 @@ def run_fact_month_slice(spark: SparkSession, root: str) -> DataFrame:
     return fact_month_slice(spark, wh, SAMPLE_MONTH)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- equivalent SQL (DuckDB)
 
 LOAD_BRONZE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{t}' AS table_name, count(*) AS rows_loaded, 'ok' AS status FROM {t}" for t in EXTRACTS

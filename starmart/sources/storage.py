@@ -209,3 +209,29 @@ def write_clustered(
 ) -> int:
     """Store rows range-clustered by ``cols`` within optional partition columns."""
     return staged_replace(spark, df, path, scratch, partition_cols, cols)
+
+
+def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the files under ``paths`` (names, sizes, modification times).
+
+    Derived tables stored under it are reused while their inputs are
+    unchanged; any new, changed or removed input file gives a new digest.
+    """
+    import hashlib
+
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    digest = hashlib.sha1()
+    for path in sorted(paths):
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        entries = []
+        if fs.exists(p):
+            files = fs.listFiles(p, True)
+            while files.hasNext():
+                status = files.next()
+                entries.append(f"{status.getPath().toString()}|{status.getLen()}|{status.getModificationTime()}")
+        digest.update(path.encode())
+        for entry in sorted(entries):
+            digest.update(entry.encode())
+    return digest.hexdigest()[:16]

@@ -99,7 +99,7 @@ def run_stream_first_delivery_per_order(spark: SparkSession, root: str) -> DataF
     return first_delivery_report(spark.read.parquet(changes))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- equivalent SQL (DuckDB)
 
 STREAM_FIRST_DELIVERY_PER_ORDER_SQL = PARSED_LINES_CTE + """
 , per_file AS (

@@ -76,7 +76,7 @@ def run_stream_missing_dimension_lines(spark: SparkSession, root: str) -> DataFr
     return spark.read.parquet(sink)
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- equivalent SQL (DuckDB)
 
 STREAM_MISSING_DIMENSION_LINES_SQL = STAGED_CTES + PARSED_LINES_BODY.strip() + """
 , a AS (

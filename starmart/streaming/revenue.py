@@ -73,7 +73,7 @@ def run_stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     return daily_revenue(spark.read.parquet(result))
 
 
-# ------------------------------------------------------- reference SQL (DuckDB)
+# ------------------------------------------------------- equivalent SQL (DuckDB)
 
 STREAM_DAILY_REVENUE_SQL = PARSED_LINES_CTE + f"""
 , a AS (

@@ -45,3 +45,10 @@ def test_month_filter_prunes_partitions(spark, scratch, tiny):
 def test_top1_per_customer_aggregates_before_shuffle(spark, tiny):
     text = plan(staging.run_stage_customers(spark, tiny))
     assert text.count("Aggregate") >= 2
+
+
+def test_stored_dimensions_broadcast_and_sales_never_shuffle(spark, tiny):
+    text = plan(marts.Star.for_extracts(spark, tiny).fact())
+    assert text.count("BroadcastHashJoin") >= 2
+    shuffles = [line for line in text.splitlines() if "Exchange hashpartitioning" in line]
+    assert not any("sls_" in line or "_fk" in line for line in shuffles), shuffles
