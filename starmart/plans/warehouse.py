@@ -494,7 +494,11 @@ def run_quality_suite(spark: SparkSession, layers: Layers, out_path: str, parall
 
 
 def create_layer_tables(spark: SparkSession, wh: Warehouse, replace: bool = False) -> None:
-    """Register the stored layers as catalog namespaces and tables over their folders."""
+    """Register the stored layers as catalog namespaces and tables over their folders.
+
+    The partitioned fact's months are synchronized with its folder; call
+    ``sync_partitions`` again after later merges add or drop months.
+    """
     layers = {"bronze": BRONZE_DDL, "silver": SILVER_DDL, "gold": GOLD_DDL}
     for layer, ddls in layers.items():
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {layer}")
@@ -510,6 +514,13 @@ def create_layer_tables(spark: SparkSession, wh: Warehouse, replace: bool = Fals
                 f"CREATE TABLE IF NOT EXISTS {layer}.{table} ({cols}) USING parquet{part} "
                 f"LOCATION '{wh.path(layer, table)}'"
             )
+            if part:
+                sync_partitions(spark, f"{layer}.{table}")
+
+
+def sync_partitions(spark: SparkSession, table: str) -> None:
+    """Make the catalog's month list match the table folder (after builds and merges)."""
+    spark.sql(f"MSCK REPAIR TABLE {table} SYNC PARTITIONS")
 
 
 def materialize_view(df: DataFrame, name: str) -> DataFrame:

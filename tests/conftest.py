@@ -30,7 +30,7 @@ def scratch():
 @pytest.fixture(scope="session")
 def spark(scratch):
     session = local_session(
-        "*", shuffle_partitions=8, app="starmart-tests", conf={"spark.checkpoint.dir": f"{scratch}/checkpoints"}
+        "*", shuffle_partitions=8, app="starmart-tests", conf={"spark.checkpoint.dir": f"{scratch}/checkpoints", "spark.sql.warehouse.dir": f"{scratch}/catalog"}
     )
     yield session
     session.stop()

@@ -189,3 +189,17 @@ def test_fact_files_are_ordered_by_customer_then_product(spark, scratch, tiny):
         table = pq.ParquetFile(path).read(columns=["customer_key", "product_key"]).to_pylist()
         keys = [(r["customer_key"], r["product_key"]) for r in table]
         assert keys == sorted(keys), path
+
+
+def test_layer_tables_register_stored_folders(spark, scratch, tiny):
+    wh = new_warehouse(scratch)
+    warehouse.load_bronze(spark, wh, warehouse.parquet_extract_reader(spark, tiny))
+    warehouse.load_silver(spark, wh)
+    warehouse.build_warehouse(spark, wh, {t: warehouse.silver_reader(spark, wh)(t) for t in EXTRACTS})
+    warehouse.create_layer_tables(spark, wh, replace=True)
+    assert spark.table("gold.fact_sales").count() == wh.fact(spark).count()
+    assert spark.table("silver.crm_cust_info").count() == wh.read(spark, "silver", "crm_cust_info").count()
+    one_month = spark.sql("SELECT count(*) FROM gold.fact_sales WHERE order_month = DATE'2020-01-01'").first()[0]
+    assert one_month == wh.read(spark, "gold", "fact_sales").where("order_month = DATE'2020-01-01'").count()
+    view = warehouse.materialize_view(spark.table("gold.dim_products"), "current_products")
+    assert spark.table("current_products").count() == view.count()
