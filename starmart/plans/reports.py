@@ -119,8 +119,12 @@ def customer_lifetime_value(sales: DataFrame) -> DataFrame:
 
 
 def customers_without_sales(customers: DataFrame, raw_sales: DataFrame) -> DataFrame:
-    """Staged customers whose id appears on no order line (an anti join)."""
-    buyers = raw_sales.select(F.col("sls_cust_id").alias("_id")).where(F.col("_id").isNotNull())
+    """Staged customers whose id appears on no order line (an anti join).
+
+    Buyer ids are made distinct first, a map-side aggregate, so a customer
+    holding a large share of all lines crosses the shuffle once per task.
+    """
+    buyers = raw_sales.select(F.col("sls_cust_id").alias("_id")).where(F.col("_id").isNotNull()).distinct()
     return customers.join(buyers, customers["cst_id"] == buyers["_id"], "left_anti").select(
         "cst_id", "cst_key", "cst_create_date"
     )
