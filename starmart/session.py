@@ -57,7 +57,11 @@ def work_folder(spark: SparkSession, job: str, source_root: str) -> str:
     """A stable folder for one job over one set of extracts.
 
     Reruns of the same job over the same extracts reuse it, so a rerun
-    replaces its tables instead of piling up copies.
+    replaces its tables instead of piling up copies, and a stream resumes
+    from its checkpoint. The library version is part of the name, so tables
+    and checkpoints written by another version are never picked up.
     """
+    from starmart import __version__
+
     tag = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{shared_folder(spark)}/starmart/{job}-{tag}"
+    return f"{shared_folder(spark)}/starmart-{__version__}/{job}-{tag}"

@@ -10,6 +10,7 @@ restarts and replays of a micro-batch.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,7 +33,14 @@ def start_fact_ingest(
     """Start the ingest query; with ``available_now`` it stops when caught up."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        warehouse.apply_delta_files(batch.sparkSession, wh, batch, max_rejects)
+        # The micro-batch is read several times by the merge; keep it for the
+        # batch's duration (spilling to disk as needed; a lost block is re-read
+        # from the source files).
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            warehouse.apply_delta_files(batch.sparkSession, wh, batch, max_rejects)
+        finally:
+            batch.unpersist()
 
     writer = (
         delta_line_stream(spark, source_path, max_files_per_trigger)
