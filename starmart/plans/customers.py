@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -47,16 +47,17 @@ def customer_features(star: DataFrame, as_of: str) -> DataFrame:
     )
 
 
-def customer_segments(features: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
-    """Cluster customers with k-means on scaled recency, frequency, revenue, age and country.
+def segment_model(features: DataFrame, k: int = 5, seed: int = 7) -> tuple[PipelineModel, DataFrame]:
+    """Fit k-means on scaled recency, frequency, log revenue, age and country.
 
-    Missing recency or age are filled with the median so every customer gets
-    a segment; revenue enters on a log scale. Training and assignment are
-    distributed (Spark ML); the model is small (k centres).
+    Missing recency or age are filled with the median (scalar subqueries) so
+    every customer gets a segment. Returns the fitted pipeline and the
+    prepared rows it was fitted on. Training and assignment are distributed
+    (Spark ML); the model itself is k centres.
     """
     median_recency = features.select(F.percentile_approx("recency_days", 0.5)).scalar()
     median_age = features.select(F.percentile_approx("age", 0.5)).scalar()
-    filled = features.select(
+    prepared = features.select(
         "customer_key",
         "recency_days",
         "frequency",
@@ -79,8 +80,13 @@ def customer_segments(features: DataFrame, k: int = 5, seed: int = 7) -> DataFra
             KMeans(k=k, seed=seed, featuresCol="features", predictionCol="segment"),
         ]
     )
-    model = pipeline.fit(filled)
-    return model.transform(filled).select(
+    return pipeline.fit(prepared), prepared
+
+
+def customer_segments(features: DataFrame, k: int = 5, seed: int = 7) -> DataFrame:
+    """Each customer's k-means segment, with the features it was clustered on."""
+    model, prepared = segment_model(features, k, seed)
+    return model.transform(prepared).select(
         "customer_key", "recency_days", "frequency", "revenue", "country", "age", F.col("segment").cast("int")
     )
 

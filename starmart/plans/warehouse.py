@@ -625,6 +625,19 @@ def run_fact_month_slice(spark: SparkSession, root: str) -> DataFrame:
     return fact_month_slice(spark, wh, SAMPLE_MONTH)
 
 
+def quarantine_report(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The quarantined delta lines of the applied files: file, line, reason and raw text."""
+    return spark.read.parquet(wh.path("state", "quarantine")).select("file_name", "line_no", "reason", "line")
+
+
+def run_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
+    wh = job_warehouse(spark, "quarantine_report", root)
+    if not storage.is_table(spark, wh.path("gold", "fact_sales")):
+        build_full_from_extracts(spark, wh, root)
+    apply_delta_files(spark, wh, delta_files.read_delta_lines(spark, root))
+    return quarantine_report(spark, wh)
+
+
 # ------------------------------------------------------- equivalent SQL (DuckDB)
 
 LOAD_BRONZE_SQL = "\nUNION ALL\n".join(
@@ -693,3 +706,9 @@ SELECT order_number, product_key, customer_key, order_date, shipping_date, due_d
        dwh_create_date
 FROM star WHERE CAST(date_trunc('month', order_date) AS DATE) = DATE '{SAMPLE_MONTH}'
 """
+
+QUARANTINE_REPORT_SQL = deltas_sql.PARSED_LINES_CTE + """
+SELECT p.file_name, p.line_no, p.reason, r.line
+FROM parsed p JOIN crm_sales_delta_lines r ON r.file_name = p.file_name AND r.line_no = p.line_no
+WHERE NOT p.accepted
+"""

@@ -120,10 +120,14 @@ def test_anomaly_scores_match_pandas(spark, tiny):
 def test_segments_are_nearest_centres(spark, tiny):
     star = Star(spark, tiny).star(customer_attrs=["country", "birthdate"])
     features = customers.customer_features(star, EXTRACT_CLOCK.as_of)
+    model, prepared = customers.segment_model(features, k=3)
+    rows = model.transform(prepared).select("features", "segment").toPandas()
+    centres = np.array([np.asarray(c) for c in model.stages[-1].clusterCenters()])
+    assert len(rows) == features.count() and set(rows["segment"]) <= {0, 1, 2}
+    for vector, segment in zip(rows["features"], rows["segment"]):
+        distances = ((centres - vector.toArray()) ** 2).sum(axis=1)
+        assert distances[segment] <= distances.min() + 1e-9
     seg = customers.customer_segments(features, k=3).toPandas()
-    assert len(seg) == features.count()
-    assert set(seg["segment"]) <= {0, 1, 2}
-    # Customers with identical features land in the same segment.
     same = seg.groupby(["recency_days", "frequency", "revenue", "country", "age"], dropna=False)["segment"].nunique()
     assert (same == 1).all()
 
