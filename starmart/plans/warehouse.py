@@ -216,7 +216,7 @@ def build_warehouse_full(spark: SparkSession, wh: Warehouse, silver: dict[str, D
     products = spark.read.parquet(staged["dim_products"]).where(F.col("product_key") != UNKNOWN_KEY)
     customers = spark.read.parquet(staged["dim_customers"]).where(F.col("customer_key") != UNKNOWN_KEY)
     fact = storage.with_month(marts.fact_sales(s["crm_sales_details"], products, customers), "order_date")
-    staged["fact_sales"] = storage.stage_rows(fact, wh.scratch, "fact_sales", [MONTH_COLUMN])
+    staged["fact_sales"] = storage.stage_rows(fact, wh.scratch, "fact_sales")
 
     counts = {}
     for name in ("dim_customers", "dim_products"):

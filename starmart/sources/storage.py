@@ -125,9 +125,8 @@ def staged_replace(
 
     The staging folder is removed only after the table write succeeded.
     """
-    staging = new_staging_path(scratch, path.rstrip("/").rsplit("/", 1)[-1])
     obs = Observation("rows")
-    write_table(df.observe(obs, F.count(F.lit(1)).alias("rows")), staging, partition_by)
+    staging = stage_rows(df.observe(obs, F.count(F.lit(1)).alias("rows")), scratch, path.rstrip("/").rsplit("/", 1)[-1])
     rows = int(obs.get["rows"])
     columns = [c for c in df.columns if c not in partition_by]
     copy_table(spark, staging, path, columns, partition_by, cluster_by)
@@ -135,10 +134,16 @@ def staged_replace(
     return rows
 
 
-def stage_rows(df: DataFrame, scratch: str, name: str, partition_by: Sequence[str] = ()) -> str:
-    """Write rows, unclustered, to a fresh staging folder and return its path."""
+def stage_rows(df: DataFrame, scratch: str, name: str) -> str:
+    """Write rows, flat and unclustered, to a fresh staging folder and return its path.
+
+    Partition values stay ordinary columns here: partitioning straight from
+    the compute tasks would write one small file per task and partition;
+    the copy into the table builds the partition folders from range-clustered
+    rows instead.
+    """
     staging = new_staging_path(scratch, name)
-    write_table(df, staging, partition_by)
+    df.write.mode("overwrite").parquet(staging)
     return staging
 
 
