@@ -43,11 +43,21 @@ LOAD_LOG_DDL = (
 )
 
 
+# Hash buckets of the order number inside each month of the stored fact.
+ORDER_BUCKETS = 8
+
+
 @dataclass(frozen=True)
 class Warehouse:
-    """Folder layout of a warehouse: ``<root>/<layer>/<table>``."""
+    """Folder layout of a warehouse: ``<root>/<layer>/<table>``.
+
+    The fact is partitioned by order month and, inside each month, by
+    ``order_buckets`` hash buckets of the order number, so a merge of
+    re-sent orders rewrites only the (month, bucket) folders holding them.
+    """
 
     root: str
+    order_buckets: int = ORDER_BUCKETS
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
@@ -215,14 +225,19 @@ def build_warehouse_full(spark: SparkSession, wh: Warehouse, silver: dict[str, D
     staged = {name: storage.stage_rows(df, wh.scratch, name) for name, df in dims.items()}
     products = spark.read.parquet(staged["dim_products"]).where(F.col("product_key") != UNKNOWN_KEY)
     customers = spark.read.parquet(staged["dim_customers"]).where(F.col("customer_key") != UNKNOWN_KEY)
-    fact = storage.with_month(marts.fact_sales(s["crm_sales_details"], products, customers), "order_date")
+    fact = storage.with_partitions(
+        marts.fact_sales(s["crm_sales_details"], products, customers), "order_date", "order_number", wh.order_buckets
+    )
     staged["fact_sales"] = storage.stage_rows(fact, wh.scratch, "fact_sales")
 
     counts = {}
     for name in ("dim_customers", "dim_products"):
         storage.copy_table(spark, staged[name], wh.path("gold", name), dims[name].columns)
         counts[name] = wh.read(spark, "gold", name).count()
-    storage.copy_table(spark, staged["fact_sales"], wh.path("gold", "fact_sales"), FACT_COLUMNS, [MONTH_COLUMN], FACT_CLUSTER)
+    storage.copy_table(
+        spark, staged["fact_sales"], wh.path("gold", "fact_sales"), FACT_COLUMNS,
+        storage.partition_columns(wh.order_buckets), FACT_CLUSTER,
+    )
     counts["fact_sales"] = wh.read(spark, "gold", "fact_sales").count()
     for path in staged.values():
         storage.remove_staging(spark, path)
@@ -325,7 +340,7 @@ def apply_delta_files(
     stamps = Observation("batch_stamps")
     months = incremental.merge_into_month_table(
         spark, wh.path("gold", "fact_sales"), batch, FACT_KEYS, FACT_COLUMNS, wh.scratch,
-        cluster_by=FACT_CLUSTER, observe=(stamps, [F.max("dwh_create_date").alias("mark")]),
+        cluster_by=FACT_CLUSTER, observe=(stamps, [F.max("dwh_create_date").alias("mark")]), buckets=wh.order_buckets,
     )
     run_id = uuid.uuid4().hex
     applied = files.select(
@@ -508,8 +523,9 @@ def create_layer_tables(spark: SparkSession, wh: Warehouse, replace: bool = Fals
             part = ""
             cols = ddl
             if layer == "gold" and table == "fact_sales":
-                cols = f"{ddl}, {MONTH_COLUMN} DATE"
-                part = f" PARTITIONED BY ({MONTH_COLUMN})"
+                parts = storage.partition_columns(wh.order_buckets)
+                cols = ddl + "".join(f", {c} {'DATE' if c == MONTH_COLUMN else 'INT'}" for c in parts)
+                part = f" PARTITIONED BY ({', '.join(parts)})"
             spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {layer}.{table} ({cols}) USING parquet{part} "
                 f"LOCATION '{wh.path(layer, table)}'"
@@ -590,7 +606,8 @@ def run_merge_sales_batch(spark: SparkSession, root: str) -> DataFrame:
     products, customers = dimension_rows(spark, wh)
     batch = delta_batch(delta_files.accepted_lines(day), products, customers)
     incremental.merge_into_month_table(
-        spark, wh.path("gold", "fact_sales"), batch, FACT_KEYS, FACT_COLUMNS, wh.scratch, cluster_by=FACT_CLUSTER
+        spark, wh.path("gold", "fact_sales"), batch, FACT_KEYS, FACT_COLUMNS, wh.scratch, cluster_by=FACT_CLUSTER,
+        buckets=wh.order_buckets,
     )
     return wh.fact(spark)
 

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_start
 
 MONTH_COLUMN = "order_month"
+BUCKET_COLUMN = "order_bucket"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -58,6 +59,25 @@ def with_month(df: DataFrame, date_col: str, month_col: str = MONTH_COLUMN) -> D
     return df.withColumn(month_col, month_start(date_col))
 
 
+def bucket_of(key: str, buckets: int) -> "F.Column":
+    """A stable hash bucket of a key in [0, buckets); a NULL key has a bucket too."""
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def with_partitions(df: DataFrame, date_col: str, key_col: str, buckets: int) -> DataFrame:
+    """Add the order month and, with ``buckets`` > 0, a hash bucket of ``key_col``.
+
+    Buckets split each month so that rewriting the rows of a few keys only
+    replaces the (month, bucket) folders that hold them.
+    """
+    out = with_month(df, date_col)
+    return out.withColumn(BUCKET_COLUMN, bucket_of(key_col, buckets)) if buckets > 0 else out
+
+
+def partition_columns(buckets: int) -> list[str]:
+    return [MONTH_COLUMN, BUCKET_COLUMN] if buckets > 0 else [MONTH_COLUMN]
+
+
 def clustered(df: DataFrame, cols: Sequence[str], partition_cols: Sequence[str] = ()) -> DataFrame:
     """Range-partition and sort rows so files hold narrow ranges of ``cols``.
 
@@ -147,25 +167,35 @@ def stage_rows(df: DataFrame, scratch: str, name: str) -> str:
     return staging
 
 
-def overwrite_months(
+def _literal(value: object) -> str:
+    if value is None:
+        return "NULL"
+    if hasattr(value, "isoformat"):
+        return f"DATE'{value.isoformat()}'"
+    return str(int(value))
+
+
+def overwrite_partitions(
     spark: SparkSession,
     staged_path: str,
     table_path: str,
-    touched: Sequence[object],
+    touched: Sequence[tuple],
     columns: Sequence[str],
-    month_col: str = MONTH_COLUMN,
+    partition_cols: Sequence[str],
     cluster_by: Sequence[str] = (),
 ) -> None:
-    """Rewrite the ``touched`` months of a month-partitioned table from staged rows.
+    """Rewrite the ``touched`` partitions of a partitioned table from staged rows.
 
-    Months present in the staged rows replace their old contents (dynamic
-    partition overwrite leaves every other month alone). Touched months with
-    no staged rows are emptied by a static partition overwrite with no rows.
+    Partitions present in the staged rows replace their old contents
+    (dynamic partition overwrite leaves every other partition alone).
+    Touched partitions with no staged rows are emptied by a static partition
+    overwrite with no rows. ``touched`` holds one tuple of partition values
+    per partition.
     """
     staged = spark.read.parquet(staged_path)
-    present = {r[0] for r in staged.select(month_col).distinct().collect()}
-    copy_table(spark, staged_path, table_path, columns, [month_col], cluster_by, dynamic=True)
-    emptied = [m for m in touched if m not in present]
+    present = {tuple(r) for r in staged.select(*partition_cols).distinct().collect()}
+    copy_table(spark, staged_path, table_path, columns, partition_cols, cluster_by, dynamic=True)
+    emptied = [t for t in touched if tuple(t) not in present]
     if not emptied:
         return
     view = f"starmart_target_{uuid.uuid4().hex}"
@@ -173,15 +203,26 @@ def overwrite_months(
     schema = spark.table(view).schema
     empty_cols = ", ".join(f"CAST(NULL AS {schema[c].dataType.simpleString()}) AS `{c}`" for c in columns)
     try:
-        for m in emptied:
-            spec = "NULL" if m is None else f"DATE'{m.isoformat()}'"
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {view} PARTITION ({month_col} = {spec}) SELECT {empty_cols} WHERE false"
-            )
+        for values in emptied:
+            spec = ", ".join(f"{c} = {_literal(v)}" for c, v in zip(partition_cols, values))
+            spark.sql(f"INSERT OVERWRITE TABLE {view} PARTITION ({spec}) SELECT {empty_cols} WHERE false")
     finally:
         spark.catalog.dropTempView(view)
 
 
+def overwrite_months(
+    spark: SparkSession,
+    staged_path: str,
+    table_path: str,
+    touched: Sequence[object],
+    columns: Sequence[str],
+    month_col: str = MONTH_COLUMN,
+    cluster_by: Sequence[str] = (),
+) -> None:
+    """Rewrite the ``touched`` months of a month-partitioned table from staged rows."""
+    overwrite_partitions(spark, staged_path, table_path, [(m,) for m in touched], columns, [month_col], cluster_by)
+
+
 def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
@@ -203,10 +244,12 @@ def materialize_table(spark: SparkSession, df: DataFrame, path: str, scratch: st
 
 def write_month_partitioned(
     spark: SparkSession, df: DataFrame, path: str, scratch: str, date_col: str = "order_date",
-    cluster_by: Sequence[str] = ("customer_key", "product_key"),
+    cluster_by: Sequence[str] = ("customer_key", "product_key"), key_col: str = "order_number", buckets: int = 0,
 ) -> int:
-    """Store rows partitioned by the month of ``date_col`` and clustered by ``cluster_by``."""
-    return staged_replace(spark, with_month(df, date_col), path, scratch, [MONTH_COLUMN], cluster_by)
+    """Store rows partitioned by the month of ``date_col`` (and key buckets) and clustered by ``cluster_by``."""
+    return staged_replace(
+        spark, with_partitions(df, date_col, key_col, buckets), path, scratch, partition_columns(buckets), cluster_by
+    )
 
 
 def write_clustered(

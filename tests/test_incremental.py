@@ -114,3 +114,34 @@ def test_rekey_rewrites_only_changed_orders(spark, scratch):
     assert [(r.order_number, r.flagged_before, r.flagged_after, r.rows_after) for r in report] == [("A", 1, 0, 1)]
     assert multiset(spark.read.parquet(path2)) == multiset(fresh)
     assert {r.customer_key for r in spark.read.parquet(path2).collect()} == {"CK"}
+
+
+def snapshot(path):
+    out = {}
+    for folder, _, names in os.walk(path):
+        for name in names:
+            if name.endswith(".parquet"):
+                full = os.path.join(folder, name)
+                out[full] = os.path.getmtime(full)
+    return out
+
+
+def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch):
+    rows = [(f"O{i}", D(2020, 1 + i % 3, 5), i) for i in range(40)] + [("M", D(2020, 1, 9), 99)]
+    path = tempfile.mkdtemp(prefix="fact-", dir=scratch) + "/fact"
+    storage.write_table(
+        storage.with_partitions(fact_rows(spark, rows), "order_date", "order_number", 4), path,
+        ["order_month", "order_bucket"], ["customer_key", "product_key"],
+    )
+    before = snapshot(path)
+    # O1 is re-sent unchanged in month; M moves from January to April.
+    batch = fact_rows(spark, [("O1", D(2020, 2, 5), 100), ("M", D(2020, 4, 1), 7)])
+    months = incremental.merge_into_month_table(spark, path, batch, ["order_number"], FACT_COLUMNS, scratch, buckets=4)
+    assert set(months) == {D(2020, 1, 1), D(2020, 2, 1), D(2020, 4, 1)}
+    want = [r for r in rows if r[0] not in ("O1", "M")] + [("O1", D(2020, 2, 5), 100), ("M", D(2020, 4, 1), 7)]
+    assert multiset(spark.read.parquet(path)) == bag(want)
+    after = snapshot(path)
+    untouched = [p for p in before if p in after and after[p] == before[p]]
+    assert len(untouched) >= len(before) - 3
+    folders = {os.path.relpath(f, path).split(os.sep)[0] for f in after}
+    assert "order_month=2020-04-01" in folders

@@ -183,7 +183,7 @@ def test_fact_files_are_ordered_by_customer_then_product(spark, scratch, tiny):
 
     wh = full_build(spark, scratch, tiny)
     fact_path = wh.path("gold", "fact_sales")
-    files = glob.glob(f"{fact_path}/order_month=*/*.parquet")
+    files = glob.glob(f"{fact_path}/order_month=*/order_bucket=*/*.parquet")
     assert files
     for path in files:
         table = pq.ParquetFile(path).read(columns=["customer_key", "product_key"]).to_pylist()
