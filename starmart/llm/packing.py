@@ -21,6 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.arrays import batch_of, text_chunks
 from starmart.llm.tables import read_table, stored, whole_text
 
 SEQUENCE_LENGTH = 2048
@@ -32,7 +33,7 @@ GENERATIONS = 6
 SHARD_PIECES = 16_000  # pieces that one shard's packing holds in memory
 
 # Texts that go through the tokenizer together, and words remembered per Python worker.
-_CHUNK_CHARS = 4_000_000
+_CHUNK_BYTES = 4_000_000
 _REMEMBERED_WORDS = 1_500_000
 _word_ids: dict[str, bytes] = {}
 
@@ -77,17 +78,6 @@ def token_ids(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
     return flat, ends[offsets - offsets[0]]
 
 
-def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with about ``_CHUNK_CHARS`` bytes of text, at least one row each."""
-    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False))
-    at = 0
-    while at < batch.num_rows:
-        before = sizes[at - 1] if at else 0
-        to = max(at + 1, int(np.searchsorted(sizes, before + _CHUNK_CHARS, "right")))
-        yield batch.slice(at, to - at)
-        at = to
-
-
 def cut_into_pieces(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", text: str = "text", length: int = SEQUENCE_LENGTH) -> DataFrame:
     """The pieces of every document: key, number, start among its ids, length and checksum of the ids.
 
@@ -100,18 +90,18 @@ def cut_into_pieces(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", t
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(shared.value)
-        for batch in batches:
-            for part in _chunks(batch):
-                flat, offsets = token_ids(part.column(1), tokenizer)
-                rows = []
-                for doc, a, b in zip(part.column(0).to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist()):
-                    ids = np.append(flat[a:b], np.uint32(END_ID)).astype("<u4")
-                    for n, at in enumerate(range(0, len(ids), length)):
-                        piece = ids[at : at + length]
-                        rows.append((doc, n, at, len(piece), zlib.crc32(piece.tobytes())))
-                columns = list(zip(*rows))
-                kinds = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["doc_id", "piece", "start", "length", "ids_crc32"])
+        for part in text_chunks(batches, limit=_CHUNK_BYTES):
+            flat, offsets = token_ids(part["text"], tokenizer)
+            rows = []
+            for doc, a, b in zip(part["doc_id"].to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist()):
+                ids = np.append(flat[a:b], np.uint32(END_ID)).astype("<u4")
+                for n, at in enumerate(range(0, len(ids), length)):
+                    piece = ids[at : at + length]
+                    rows.append((doc, n, at, len(piece), zlib.crc32(piece.tobytes())))
+            doc, n, at, size, crc = zip(*rows)
+            yield batch_of({
+                "doc_id": (doc, pa.int64()), "piece": (n, pa.int32()), "start": (at, pa.int64()), "length": (size, pa.int64()), "ids_crc32": (crc, pa.int64()),
+            })
 
     return docs.select(F.col(key).cast("long").alias("doc_id"), whole_text(text).alias("text")).mapInArrow(cut, PIECE_SCHEMA)
 

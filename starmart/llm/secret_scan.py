@@ -99,6 +99,26 @@ def scan_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", keep:
     return scanned.join(linked, "row", "left").select("doc_id", *(["kept_columns.*"] if keep else []), findings.alias("findings"))
 
 
+def redact_secrets(docs: DataFrame, placeholder: str = "[secret]") -> DataFrame:
+    """The same documents with every secret in ``text`` replaced, and ``n_chars`` counted anew where it exists.
+
+    Overlapping findings become one placeholder. A missing text stays missing.
+    """
+    found = scan_secrets(docs.withColumn("doc", F.struct(*[F.col(f"`{c}`") for c in docs.columns])), "text", "text", keep=["doc"])
+
+    def cut(state, finding):
+        gap = F.substring(state["text"], state["at"] + 1, F.greatest(finding["start"] - state["at"], F.lit(0)))
+        new = F.when(finding["start"] >= state["at"], F.concat(gap, F.lit(placeholder))).otherwise(F.lit(""))
+        return F.struct(state["text"].alias("text"), F.greatest(state["at"], finding["end"]).alias("at"), F.concat(state["out"], new).alias("out"))
+
+    start = F.struct(F.col("doc.text").alias("text"), F.lit(0).alias("at"), F.lit("").alias("out"))
+    clean = F.aggregate("findings", start, cut, lambda s: F.concat(s["out"], F.substring(s["text"], s["at"] + 1, F.length(s["text"]))))
+    text = F.when(F.size("findings") > 0, clean).otherwise(F.col("doc.text"))
+    result = found.select("doc.*", text.alias("__redacted"))
+    new = {"text": F.col("__redacted")} | ({"n_chars": F.length("__redacted").cast(docs.schema["n_chars"].dataType)} if "n_chars" in docs.columns else {})
+    return result.withColumns(new).select(*[F.col(f"`{c}`") for c in docs.columns])
+
+
 def run_secret_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Counts and positions of secrets in every document."""
     found = scan_secrets(read_table(spark, folder, "documents"))
