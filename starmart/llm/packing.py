@@ -34,7 +34,7 @@ SHARD_PIECES = 16_000  # pieces that one shard's packing holds in memory
 
 # Texts that go through the tokenizer together, and words remembered per Python worker.
 _CHUNK_BYTES = 4_000_000
-_REMEMBERED_WORDS = 1_500_000
+_REMEMBERED_WORDS = 1_000_000
 _word_ids: dict[str, bytes] = {}
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -51,7 +51,7 @@ def _encoded(words: list[str], tokenizer) -> list[bytes]:
         new = words
     for i in range(0, len(new), 20_000):
         part = new[i : i + 20_000]
-        for word, coded in zip(part, tokenizer.encode_batch(part, add_special_tokens=False)):
+        for word, coded in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
             _word_ids[word] = np.array(coded.ids, "<u4").tobytes()
     return [_word_ids[w] for w in words]
 
