@@ -97,12 +97,13 @@ def repaired_sales(sales: str, qty: str, price: str) -> Column:
     """Sales amount repaired from the original row.
 
     ``qty * |price|`` replaces a sales value that is NULL, not positive, or
-    differs from it; a comparison with NULL counts as no difference.
+    differs from it; a comparison with NULL counts as no difference. A
+    product that does not fit an INT gives NULL.
     """
-    s, q, p = F.col(sales), F.col(qty), F.col(price)
-    expected = q * F.abs(p)
+    s = F.col(sales)
+    expected = F.col(qty).cast("bigint") * F.abs(F.col(price).cast("bigint"))
     bad = s.isNull() | (s <= 0) | F.coalesce(s != expected, F.lit(False))
-    return F.when(bad, expected).otherwise(s)
+    return F.when(bad, expected.try_cast("int")).otherwise(s)
 
 
 def derived_price(sales: str, qty: str, price: str) -> Column:

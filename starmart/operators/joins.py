@@ -30,16 +30,10 @@ def enrich_from_sources(base: DataFrame, base_key: Column, lookups: Sequence[tup
     return out.drop("_bk")
 
 
-def lookup_attributes(df: DataFrame, lookup: DataFrame, on: tuple[str, str], cols: Sequence[str], broadcast: bool = False) -> DataFrame:
-    """Left join to a lookup on normalized keys; misses keep NULL attributes.
-
-    ``broadcast`` is for lookups whose size is bounded by design (such as
-    the category table), never for ones that grow with the data.
-    """
+def lookup_attributes(df: DataFrame, lookup: DataFrame, on: tuple[str, str], cols: Sequence[str]) -> DataFrame:
+    """Left join to a lookup on normalized keys; misses keep NULL attributes."""
     left, right = on
     side = lookup.select(join_key(right).alias("_lk"), *[F.col(c) for c in cols])
-    if broadcast:
-        side = F.broadcast(side)
     return df.join(side, join_key(left) == side["_lk"], "left").drop("_lk")
 
 

@@ -74,7 +74,7 @@ def check_sales_consistency(df: DataFrame, sales: str, qty: str, price: str) ->
     """Distinct (sales, quantity, price) triples that do not add up, sorted."""
     s, q, p = F.col(sales), F.col(qty), F.col(price)
     bad = (
-        F.coalesce(s != q * p, F.lit(False))
+        F.coalesce(s != q.cast("bigint") * p.cast("bigint"), F.lit(False))
         | s.isNull() | q.isNull() | p.isNull()
         | (s <= 0) | (q <= 0) | (p <= 0)
     )

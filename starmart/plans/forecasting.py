@@ -22,6 +22,7 @@ HORIZON_MONTHS = 3
 
 # Consistency constant that turns a median absolute deviation into a standard deviation.
 MAD_TO_SIGMA = 1.4826
+MEAN_DEVIATION_TO_SIGMA = 1.2533  # the same for the mean absolute deviation
 
 
 def monthly_category_revenue(star: DataFrame) -> DataFrame:
@@ -73,8 +74,12 @@ def forecast_monthly_revenue(history: DataFrame, horizon: int = HORIZON_MONTHS)
     )
 
 
-def _robust_z(value: Column, median: Column, mad: Column) -> Column:
-    scale = F.nullif(mad * F.lit(MAD_TO_SIGMA), F.lit(0.0))
+def _robust_z(value: Column, median: Column, mad: Column, mean_deviation: Column) -> Column:
+    """Distance from the median in robust standard deviations.
+
+    Where over half of a group has one value, the median deviation is 0 and the mean deviation gives the scale.
+    """
+    scale = F.coalesce(F.nullif(mad * F.lit(MAD_TO_SIGMA), F.lit(0.0)), F.nullif(mean_deviation * F.lit(MEAN_DEVIATION_TO_SIGMA), F.lit(0.0)))
     return F.when(value.isNull() | median.isNull(), None).when(scale.isNull(), F.when(value == median, 0.0).otherwise(F.lit(None))).otherwise(
         F.abs(value - median) / scale
     )
@@ -84,7 +89,8 @@ def group_medians(df: DataFrame, key: str, cols: list[str], prefix: str) -> Data
     """Median and median absolute deviation of ``cols`` per ``key`` (two sketch passes)."""
     med = df.groupBy(key).agg(*[sketches.approx_quantiles(c, [0.5])[0].alias(f"{prefix}{c}_med") for c in cols])
     dev = df.join(med, key).groupBy(key).agg(
-        *[sketches.approx_quantiles(F.abs(F.col(c) - F.col(f"{prefix}{c}_med")), [0.5])[0].alias(f"{prefix}{c}_mad") for c in cols]
+        *[sketches.approx_quantiles(F.abs(F.col(c) - F.col(f"{prefix}{c}_med")), [0.5])[0].alias(f"{prefix}{c}_mad") for c in cols],
+        *[F.avg(F.abs(F.col(c) - F.col(f"{prefix}{c}_med"))).alias(f"{prefix}{c}_dev") for c in cols],
     )
     return med.join(dev, key)
 
@@ -104,9 +110,9 @@ def sales_line_anomaly_scores(sales: DataFrame) -> DataFrame:
     by_product = group_medians(lines.where(F.col("_product").isNotNull()), "_product", ["price", "quantity"], "p_")
     by_customer = group_medians(lines.where(F.col("sls_cust_id").isNotNull()), "sls_cust_id", ["amount"], "c_")
     scored = lines.join(by_product, "_product", "left").join(by_customer, "sls_cust_id", "left")
-    z_price = _robust_z(F.col("price"), F.col("p_price_med"), F.col("p_price_mad"))
-    z_qty = _robust_z(F.col("quantity"), F.col("p_quantity_med"), F.col("p_quantity_mad"))
-    z_amount = _robust_z(F.col("amount"), F.col("c_amount_med"), F.col("c_amount_mad"))
+    z_price = _robust_z(F.col("price"), F.col("p_price_med"), F.col("p_price_mad"), F.col("p_price_dev"))
+    z_qty = _robust_z(F.col("quantity"), F.col("p_quantity_med"), F.col("p_quantity_mad"), F.col("p_quantity_dev"))
+    z_amount = _robust_z(F.col("amount"), F.col("c_amount_med"), F.col("c_amount_mad"), F.col("c_amount_dev"))
     return scored.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt",
         F.col("amount").cast("int").alias("sls_sales"),

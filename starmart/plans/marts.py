@@ -88,7 +88,7 @@ def dim_product_rows(products: DataFrame, categories: DataFrame) -> DataFrame:
     is broadcast; product versions keep one row per category match.
     """
     looked_up = joins.lookup_attributes(
-        products, categories, ("cat_id", "id"), ["cat", "subcat", "maintenance"], broadcast=True
+        products, categories, ("cat_id", "id"), ["cat", "subcat", "maintenance"]
     )
     return looked_up.select(
         versioned_hash_key("prd_key", "prd_start_dt").alias("product_key"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+import logging
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -24,7 +25,7 @@ from starmart.plans import deltas as deltas_sql
 from starmart.plans import marts, staging
 from starmart.plans.checks import CHECKS, Layers
 from starmart.plans.clock import EXTRACT_CLOCK, Clock
-from starmart.schemas import BRONZE_DDL, EXTRACTS, FACT_COLUMNS, GOLD_DDL, SILVER_DDL
+from starmart.schemas import BRONZE_DDL, DELTA_LINES_DDL, EXTRACTS, FACT_COLUMNS, GOLD_DDL, SILVER_DDL
 from starmart.session import work_folder
 from starmart.sources import csv as csv_source
 from starmart.sources import delta_files, storage
@@ -332,6 +333,8 @@ def apply_delta_files(
     new = lines.join(done, "file_name", "left_anti")
     files = new.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
     if files.limit(1).count() == 0:
+        if stored_mark(spark, wh).limit(1).count() == 0:
+            record_high_water_mark(spark, wh)
         return []
     delta_files.enforce_reject_limit(new, max_rejects)
     delta_files.write_quarantine(new, wh.path("state", "quarantine"))
@@ -501,6 +504,7 @@ def run_quality_suite(spark: SparkSession, layers: Layers, out_path: str, parall
                 failures = stored.agg(F.coalesce(F.sum(measure), F.lit(0))).first()[0]
             return name, int(failures), int(failures) == 0
         except Exception:
+            logging.getLogger(__name__).exception("check %s failed to run", name)
             return name, None, False
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_checks)) as pool:
@@ -644,7 +648,9 @@ def run_fact_month_slice(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_report(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The quarantined delta lines of the applied files: file, line, reason and raw text."""
-    return spark.read.parquet(wh.path("state", "quarantine")).select("file_name", "line_no", "reason", "line")
+    # The schema is declared because a run without rejected lines stores no file to infer it from.
+    stored = spark.read.schema(f"{DELTA_LINES_DDL}, reason STRING").parquet(wh.path("state", "quarantine"))
+    return stored.select("file_name", "line_no", "reason", "line")
 
 
 def run_quarantine_report(spark: SparkSession, root: str) -> DataFrame:

@@ -8,8 +8,6 @@ the session's warehouse directory.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution (runtime broadcast choice,
@@ -47,6 +45,8 @@ def shared_folder(spark: SparkSession) -> str:
     """The cluster-shared folder for stored tables and checkpoints."""
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
         folder = f"{warehouse}/starmart-checkpoints"
     spark.sparkContext.setCheckpointDir(folder)
@@ -56,12 +56,14 @@ def shared_folder(spark: SparkSession) -> str:
 def work_folder(spark: SparkSession, job: str, source_root: str) -> str:
     """A stable folder for one job over one set of extracts.
 
-    Reruns of the same job over the same extracts reuse it, so a rerun
+    Reruns of the same job over the same files reuse it, so a rerun
     replaces its tables instead of piling up copies, and a stream resumes
-    from its checkpoint. The library version is part of the name, so tables
-    and checkpoints written by another version are never picked up.
+    from its checkpoint. The files' names, sizes and times are part of the
+    folder's name, and so is the library version: once an extract changes,
+    nothing that was derived from the old one is picked up again.
     """
     from starmart import __version__
+    from starmart.sources.storage import input_fingerprint
 
-    tag = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:12]
+    tag = input_fingerprint(spark, [source_root.rstrip("/")])
     return f"{shared_folder(spark)}/starmart-{__version__}/{job}-{tag}"

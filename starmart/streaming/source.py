@@ -26,7 +26,8 @@ def _stream_path(spark: SparkSession, path: str) -> str:
 
 def delta_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the raw delta lines stored at ``path`` (a folder of files or one file)."""
-    reader = spark.readStream.schema(DELTA_LINES_DDL)
+    # Files count however old they are: by default Spark skips those a week older than the newest one.
+    reader = spark.readStream.schema(DELTA_LINES_DDL).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(_stream_path(spark, path))
