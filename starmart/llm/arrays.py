@@ -9,7 +9,7 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1_000_000  # text handled at once; arrays made from it take up to a hundred times as much
+CHUNK_BYTES = 500_000  # text handled at once; arrays made from it take up to a hundred times as much
 
 
 def text_chunks(batches: Iterator[pa.RecordBatch], column: str = "text", limit: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
