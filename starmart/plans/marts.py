@@ -288,7 +288,8 @@ def star_select_sql(sales: str) -> str:
          s.sls_order_dt AS order_date, s.sls_ship_dt AS shipping_date, s.sls_due_dt AS due_date,
          s.sls_sales AS sales_amount, s.sls_quantity AS quantity, s.sls_price AS price, s.dwh_create_date,
          p.product_key IS NOT NULL AS p_hit, p.category AS p_category, p.cost AS p_cost,
-         p.product_number AS p_product_number,
+         p.product_number AS p_product_number, p.product_name AS p_product_name, p.subcategory AS p_subcategory,
+         p.product_line AS p_product_line, p.valid_to AS p_valid_to, c.customer_id AS c_customer_id,
          c.customer_key IS NOT NULL AS c_hit, c.country AS c_country, c.gender AS c_gender,
          c.birthdate AS c_birthdate
   FROM {sales} s

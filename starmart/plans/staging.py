@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starmart.functions.keys import join_key
 from starmart.operators import cleanse, windows
 from starmart.plans.clock import EXTRACT_CLOCK, Clock
-from starmart.sources.tables import read_extract
+from starmart.sources.tables import read_by_source, read_extract
 
 
 def stage_customers(raw: DataFrame, long_forms: bool = True) -> DataFrame:
@@ -122,14 +122,7 @@ def silver_models(read, clock: Clock = EXTRACT_CLOCK, variant: str = "declarativ
 
 def staged(spark: SparkSession, root: str, clock: Clock = EXTRACT_CLOCK) -> dict[str, DataFrame]:
     """All six silver models over the extracts in ``root``, keyed by table name."""
-    return {
-        "crm_cust_info": stage_customers(read_extract(spark, root, "crm_cust_info")),
-        "crm_prd_info": stage_products(read_extract(spark, root, "crm_prd_info")),
-        "crm_sales_details": stage_sales(read_extract(spark, root, "crm_sales_details"), clock.run_ts),
-        "erp_cust_az12": stage_demographics(read_extract(spark, root, "erp_cust_az12"), clock.as_of),
-        "erp_loc_a101": stage_locations(read_extract(spark, root, "erp_loc_a101")),
-        "erp_px_cat_g1v2": stage_categories(read_extract(spark, root, "erp_px_cat_g1v2")),
-    }
+    return silver_models(read_by_source(spark, root).__getitem__, clock)
 
 
 def run_stage_customers(spark: SparkSession, root: str) -> DataFrame:

@@ -29,6 +29,13 @@ BRONZE_DDL = {
 # The raw lines of the daily sales delta files.
 DELTA_LINES_DDL = "file_name STRING, line_no INT, line STRING, delivered_at TIMESTAMP_NTZ"
 
+# The source's feed of inserted, updated and deleted order lines.
+LINE_CHANGES_DDL = (
+    "change_seq BIGINT, changed_at TIMESTAMP_NTZ, op STRING, sls_ord_num STRING, sls_line_no INT, "
+    "sls_prd_key STRING, sls_cust_id BIGINT, sls_order_dt INT, sls_ship_dt INT, sls_due_dt INT, "
+    "sls_sales INT, sls_quantity INT, sls_price INT"
+)
+
 EXTRACTS = tuple(BRONZE_DDL)
 
 SILVER_DDL = {

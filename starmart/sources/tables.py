@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.schemas import BRONZE_DDL, DELTA_LINES_DDL
+from starmart.schemas import BRONZE_DDL, DELTA_LINES_DDL, LINE_CHANGES_DDL
 
 # Logical source names and the tables they hold.
 SOURCES = {
@@ -17,15 +17,20 @@ SOURCES = {
 }
 
 
+# Ending of the table name of an extract's next delivery.
+NEXT = "_next"
+
+_FEEDS = {"crm_sales_delta_lines": DELTA_LINES_DDL, "crm_sales_line_changes": LINE_CHANGES_DDL}
+
+
 def table_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
 def read_extract(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """Read one raw extract with its declared schema."""
-    if table == "crm_sales_delta_lines":
-        return spark.read.schema(DELTA_LINES_DDL).parquet(table_path(root, table))
-    return spark.read.schema(BRONZE_DDL[table]).parquet(table_path(root, table))
+    """Read one raw extract or feed with its declared schema; a next delivery has its extract's schema."""
+    ddl = _FEEDS.get(table) or BRONZE_DDL[table.removesuffix(NEXT)]
+    return spark.read.schema(ddl).parquet(table_path(root, table))
 
 
 def source_scan(spark: SparkSession, root: str, source: str, table: str) -> DataFrame:
@@ -35,5 +40,6 @@ def source_scan(spark: SparkSession, root: str, source: str, table: str) -> Data
     return read_extract(spark, root, table)
 
 
-def read_extracts(spark: SparkSession, root: str, *tables: str) -> dict[str, DataFrame]:
-    return {t: read_extract(spark, root, t) for t in tables}
+def read_by_source(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """All declared source tables, keyed by table name."""
+    return {table: source_scan(spark, root, source, table) for source, tables in SOURCES.items() for table in tables}
