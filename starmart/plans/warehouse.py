@@ -2,7 +2,7 @@
 
 A ``Warehouse`` is a folder with one subfolder per layer and table. Jobs
 replace tables through staging folders, record a load log, and keep the
-state an incremental run needs (applied delta files and the high-water
+state an incremental run needs (the delivered lines and the high-water
 mark) next to the fact, so a restarted job resumes where it stopped.
 """
 
@@ -19,13 +19,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.keys import UNKNOWN_KEY
+from starmart.functions.keys import UNKNOWN_KEY, join_key
 from starmart.operators import incremental
 from starmart.plans import deltas as deltas_sql
 from starmart.plans import marts, staging
 from starmart.plans.checks import CHECKS, Layers
 from starmart.plans.clock import EXTRACT_CLOCK, Clock
-from starmart.schemas import BRONZE_DDL, DELTA_LINES_DDL, EXTRACTS, FACT_COLUMNS, GOLD_DDL, SILVER_DDL
+from starmart.plans.deliveries import next_delivery_reader, next_delivery_sql
+from starmart.schemas import BRONZE_DDL, EXTRACTS, FACT_COLUMNS, GOLD_DDL, SILVER_DDL
 from starmart.session import work_folder
 from starmart.sources import csv as csv_source
 from starmart.sources import delta_files, storage
@@ -37,28 +38,32 @@ FACT_KEYS = ["order_number"]
 # that share both keys (such as lines on two unknown members) over several tasks.
 FACT_CLUSTER = ["customer_key", "product_key", "order_number"]
 
-APPLIED_FILES_DDL = "file_name STRING, delivered_at TIMESTAMP_NTZ, run_id STRING, applied_at TIMESTAMP_NTZ"
+# Every delta line that the fact has taken in or rejected, as parsed.
+DELIVERED_DDL = (
+    "file_name STRING, line_no INT, accepted BOOLEAN, reason STRING, "
+    + ", ".join(f"{name} {kind}" for name, kind in delta_files.DELTA_FIELDS)
+    + ", delivered_at TIMESTAMP_NTZ, line STRING"
+)
+MARK_DDL = "mark TIMESTAMP_NTZ, rows BIGINT, recorded_at TIMESTAMP_NTZ"
 LOAD_LOG_DDL = (
     "job STRING, run_id STRING, table_name STRING, rows BIGINT, status STRING, "
     "started_at TIMESTAMP_NTZ, seconds DOUBLE, error STRING"
 )
 
 
-# Hash buckets of the order number inside each month of the stored fact.
-ORDER_BUCKETS = 8
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """Folder layout of a warehouse: ``<root>/<layer>/<table>``.
 
-    The fact is partitioned by order month and, inside each month, by
-    ``order_buckets`` hash buckets of the order number, so a merge of
-    re-sent orders rewrites only the (month, bucket) folders holding them.
+    The fact is partitioned by order month. With ``order_buckets`` a full
+    build also splits each month into so many hash buckets of the order
+    number, and a merge of re-sent orders rewrites only the (month, bucket)
+    folders holding them; use it once months have grown to many files.
+    Merges follow the layout that the stored fact has.
     """
 
     root: str
-    order_buckets: int = ORDER_BUCKETS
+    order_buckets: int = 0
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
@@ -210,40 +215,39 @@ def dimension_rows(spark: SparkSession, wh: Warehouse) -> tuple[DataFrame, DataF
     return products, customers
 
 
+def dimension_models(silver: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {
+        "dim_customers": marts.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"]),
+        "dim_products": marts.dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"]),
+    }
+
+
 def build_warehouse_full(spark: SparkSession, wh: Warehouse, silver: dict[str, DataFrame]) -> DataFrame:
     """Write both dimensions and the month-partitioned, clustered fact; return row counts.
 
-    All three tables are computed into staging folders first and replace
-    the stored ones only after every one has succeeded. The fact is built
-    from the staged dimensions, so dimension logic runs once. A full build
-    also resets the incremental state.
+    All three tables are written to staging folders first and replace the
+    stored ones only after every one has succeeded. The fact is built from
+    the staged dimensions, so dimension logic runs once. The incremental
+    state is reset before the swap: should the job stop in between, the next
+    run applies the delta files to the old fact again, which changes nothing.
     """
-    s = silver
-    dims = {
-        "dim_customers": marts.dim_customers(s["crm_cust_info"], s["erp_cust_az12"], s["erp_loc_a101"]),
-        "dim_products": marts.dim_products(s["crm_prd_info"], s["erp_px_cat_g1v2"]),
-    }
-    staged = {name: storage.stage_rows(df, wh.scratch, name) for name, df in dims.items()}
+    staged = {name: storage.stage_rows(df, wh.scratch, name) for name, df in dimension_models(silver).items()}
     products = spark.read.parquet(staged["dim_products"]).where(F.col("product_key") != UNKNOWN_KEY)
     customers = spark.read.parquet(staged["dim_customers"]).where(F.col("customer_key") != UNKNOWN_KEY)
     fact = storage.with_partitions(
-        marts.fact_sales(s["crm_sales_details"], products, customers), "order_date", "order_number", wh.order_buckets
+        marts.fact_sales(silver["crm_sales_details"], products, customers), "order_date", "order_number", wh.order_buckets
     )
-    staged["fact_sales"] = storage.stage_rows(fact, wh.scratch, "fact_sales")
-
-    counts = {}
-    for name in ("dim_customers", "dim_products"):
-        storage.copy_table(spark, staged[name], wh.path("gold", name), dims[name].columns)
-        counts[name] = wh.read(spark, "gold", name).count()
-    storage.copy_table(
-        spark, staged["fact_sales"], wh.path("gold", "fact_sales"), FACT_COLUMNS,
-        storage.partition_columns(wh.order_buckets), FACT_CLUSTER,
+    flat = storage.stage_rows(fact, wh.scratch, "fact_sales")
+    staged["fact_sales"] = storage.arrange(
+        spark, flat, wh.scratch, "fact_sales", storage.partition_columns(wh.order_buckets), FACT_CLUSTER
     )
-    counts["fact_sales"] = wh.read(spark, "gold", "fact_sales").count()
-    for path in staged.values():
-        storage.remove_staging(spark, path)
+    storage.remove_staging(spark, flat)
+
     reset_incremental_state(spark, wh)
-    return spark.createDataFrame(list(counts.items()), "table_name STRING, row_count BIGINT")
+    for name, path in staged.items():
+        storage.swap_table(spark, path, wh.path("gold", name), wh.scratch)
+    counts = [(name, wh.read(spark, "gold", name).count()) for name in staged]
+    return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
 
 
 def build_warehouse(
@@ -253,19 +257,54 @@ def build_warehouse(
     delta_lines: DataFrame | None = None,
     full_refresh: bool = False,
 ) -> DataFrame:
-    """Build the gold layer: in full on the first run or on request, then apply delta files.
+    """The daily run: bring the gold layer up to the silver tables, then apply delta files.
 
-    Returns the stored fact. Later runs without ``full_refresh`` keep the
-    stored dimensions and fact and only merge the delta files not yet
-    applied.
+    The first run, or one with ``full_refresh``, builds everything. Later
+    runs replace the dimensions, re-key the stored lines that this affects
+    and merge the delta lines not yet applied. Returns the stored fact.
     """
     if full_refresh or not storage.is_table(spark, wh.path("gold", "fact_sales")):
         build_warehouse_full(spark, wh, silver)
+    else:
+        refresh_dimensions(spark, wh, silver)
     if delta_lines is not None:
         apply_delta_files(spark, wh, delta_lines)
     return wh.fact(spark)
 
 
+def refresh_dimensions(spark: SparkSession, wh: Warehouse, silver: dict[str, DataFrame]) -> list[object]:
+    """Replace both dimensions and re-key the fact lines that now match other rows; return the rewritten months.
+
+    Only orders with a line of a changed customer or product number are
+    keyed again. The dimensions are swapped last: a run that stops before
+    finds the same changes when it starts again.
+    """
+    staged = {name: storage.stage_rows(df, wh.scratch, name) for name, df in dimension_models(silver).items()}
+    products = spark.read.parquet(staged["dim_products"]).where(F.col("product_key") != UNKNOWN_KEY)
+    customers = spark.read.parquet(staged["dim_customers"]).where(F.col("customer_key") != UNKNOWN_KEY)
+    old_products, old_customers = dimension_rows(spark, wh)
+
+    def versions(rows: DataFrame) -> DataFrame:
+        return rows.select(join_key("product_number").alias("number"), "product_key", "valid_from", "valid_to")
+
+    no_flag = F.lit(False)
+    ids = incremental.changed_keys(old_customers, customers, ["customer_id"], ["customer_key"], no_flag)
+    numbers = incremental.changed_keys(
+        versions(old_products), versions(products), ["number"], ["product_key", "valid_from", "valid_to"], no_flag
+    )
+    sales = current_sales(spark, wh, silver["crm_sales_details"])
+    affected = sales.join(ids, sales["sls_cust_id"] == ids["customer_id"], "left_semi").select("sls_ord_num").union(
+        sales.join(numbers, join_key(sales["sls_prd_key"]) == numbers["number"], "left_semi").select("sls_ord_num")
+    )
+    fresh = marts.fact_sales(incremental.rows_of_keys(sales, affected, ["sls_ord_num"]), products, customers)
+    months = incremental.merge_into_month_table(
+        spark, wh.path("gold", "fact_sales"), fresh, FACT_KEYS, FACT_COLUMNS, wh.scratch, cluster_by=FACT_CLUSTER
+    )
+    for name, path in staged.items():
+        storage.swap_table(spark, path, wh.path("gold", name), wh.scratch)
+    return months
+
+
 def write_fact_month_partitioned(spark: SparkSession, fact: DataFrame, path: str, scratch: str) -> DataFrame:
     """Store the fact partitioned by order month and clustered by its keys; report each month.
 
@@ -284,18 +323,33 @@ def write_fact_month_partitioned(spark: SparkSession, fact: DataFrame, path: str
 
 
 def reset_incremental_state(spark: SparkSession, wh: Warehouse) -> None:
-    spark.createDataFrame([], APPLIED_FILES_DDL).write.mode("overwrite").parquet(wh.path("state", "applied_files"))
-    spark.createDataFrame([], "mark TIMESTAMP_NTZ, rows BIGINT").write.mode("overwrite").parquet(
-        wh.path("state", "high_water_mark")
-    )
+    for name, ddl in (("delivered_lines", DELIVERED_DDL), ("high_water_mark", MARK_DDL)):
+        storage.staged_replace(spark, spark.createDataFrame([], ddl), wh.path("state", name), wh.scratch)
+
+
+def delivered_lines(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """The delta lines that earlier runs have applied or rejected."""
+    return spark.read.schema(DELIVERED_DDL).parquet(wh.path("state", "delivered_lines"))
 
 
 def applied_files(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return spark.read.schema(APPLIED_FILES_DDL).parquet(wh.path("state", "applied_files"))
+    """The delta files of which lines have been applied or rejected."""
+    return delivered_lines(spark, wh).groupBy("file_name").agg(
+        F.max("delivered_at").alias("delivered_at"), F.count(F.lit(1)).alias("lines")
+    )
 
 
 def stored_mark(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    return wh.read(spark, "state", "high_water_mark")
+    """The mark recorded last."""
+    marks = spark.read.schema(MARK_DDL).parquet(wh.path("state", "high_water_mark"))
+    return marks.orderBy(F.desc("recorded_at")).limit(1).select("mark", "rows")
+
+
+def current_sales(spark: SparkSession, wh: Warehouse, base: DataFrame) -> DataFrame:
+    """The staged lines behind the stored fact: each order's latest delivery, or its lines in the base extract."""
+    delivered = delivered_lines(spark, wh).where("accepted")
+    latest = incremental.last_delivery_per_key(delivered, ["sls_ord_num"], ["delivered_at", "file_name"])
+    return incremental.rows_of_keys(base, delivered, ["sls_ord_num"], "left_anti").unionByName(stage_delta_lines(latest))
 
 
 def stage_delta_lines(accepted: DataFrame) -> DataFrame:
@@ -320,45 +374,47 @@ def apply_delta_files(
     lines: DataFrame,
     max_rejects: int = 0,
 ) -> list[object]:
-    """Apply delta files to the stored fact; files already applied are skipped.
-
-    Steps: skip applied files; enforce the reject limit; quarantine the
-    rejected lines; build the batch (latest delivery per order, keyed to the
-    stored dimensions); merge it into the touched months; then record the
-    files and the high-water mark. The merge is idempotent, so a job that
-    stops after the merge and before the record gives the same fact when
-    the files are applied again. Returns the touched months.
+    """Apply delta lines to the stored fact; lines applied before are skipped.
+
+    A line is known by its file and number, so a file may arrive in parts.
+    Each order that new lines name is built from all its delivered lines,
+    old and new: its latest delivery counts, whatever order the files arrive
+    in. The new lines are recorded after the merge, rejected ones with their
+    reason. The merge is idempotent, so a job that stops between the two
+    gives the same fact when the lines are applied again. Returns the
+    touched months.
     """
-    done = applied_files(spark, wh).select("file_name")
-    new = lines.join(done, "file_name", "left_anti")
-    files = new.groupBy("file_name").agg(F.max("delivered_at").alias("delivered_at"))
-    if files.limit(1).count() == 0:
-        if stored_mark(spark, wh).limit(1).count() == 0:
-            record_high_water_mark(spark, wh)
-        return []
-    delta_files.enforce_reject_limit(new, max_rejects)
-    delta_files.write_quarantine(new, wh.path("state", "quarantine"))
-    products, customers = dimension_rows(spark, wh)
-    batch = delta_batch(delta_files.accepted_lines(new), products, customers)
-    stamps = Observation("batch_stamps")
-    months = incremental.merge_into_month_table(
-        spark, wh.path("gold", "fact_sales"), batch, FACT_KEYS, FACT_COLUMNS, wh.scratch,
-        cluster_by=FACT_CLUSTER, observe=(stamps, [F.max("dwh_create_date").alias("mark")]), buckets=wh.order_buckets,
-    )
-    run_id = uuid.uuid4().hex
-    applied = files.select(
-        "file_name", "delivered_at", F.lit(run_id).alias("run_id"), F.localtimestamp().cast("timestamp_ntz").alias("applied_at")
-    )
-    applied.write.mode("append").parquet(wh.path("state", "applied_files"))
-    record_high_water_mark(spark, wh, stamps.get.get("mark"))
+    seen = delivered_lines(spark, wh)
+    position = ["file_name", "line_no"]
+    parsed = delta_files.parse_delta_lines(lines.dropDuplicates(position), keep_source=True)
+    staged = storage.stage_rows(parsed.join(seen.select(*position), position, "left_anti"), wh.scratch, "deltas")
+    new = spark.read.schema(DELIVERED_DDL).parquet(staged)
+    months, stamps = [], None
+    try:
+        if not new.isEmpty():
+            delta_files.enforce_reject_limit(new.select(*lines.columns), max_rejects)
+            accepted = new.where("accepted")
+            known = incremental.rows_of_keys(seen.where("accepted"), accepted, ["sls_ord_num"]).unionByName(accepted)
+            observed = Observation("batch_stamps")
+            months = incremental.merge_into_month_table(
+                spark, wh.path("gold", "fact_sales"), delta_batch(known, *dimension_rows(spark, wh)), FACT_KEYS, FACT_COLUMNS,
+                wh.scratch, cluster_by=FACT_CLUSTER, observe=(observed, [F.max("dwh_create_date").alias("mark")]),
+            )
+            stamps = observed.get.get("mark")
+            new.write.mode("append").parquet(wh.path("state", "delivered_lines"))
+        elif not stored_mark(spark, wh).isEmpty():
+            return []
+        record_high_water_mark(spark, wh, stamps)
+    finally:
+        storage.remove_staging(spark, staged)
     return months
 
 
 def record_high_water_mark(spark: SparkSession, wh: Warehouse, batch_mark: object = None) -> None:
     """Store the fact's newest load stamp and row count for the next incremental run.
 
-    Delta files apply in delivery order, so replaced lines always give way to
-    later stamps and the mark only moves forward: the new mark is the larger
+    An order only gives way to a later delivery, so the mark only moves
+    forward: the new mark is the larger
     of the stored one and the batch's newest stamp. Without a stored mark the
     fact's stamp column is scanned once. The row count comes from Parquet
     footers.
@@ -371,9 +427,7 @@ def record_high_water_mark(spark: SparkSession, wh: Warehouse, batch_mark: objec
     if batch_mark is not None and (mark is None or batch_mark > mark):
         mark = batch_mark
     rows = wh.fact(spark).count()
-    spark.createDataFrame([(mark, rows)], "mark TIMESTAMP_NTZ, rows BIGINT").write.mode("overwrite").parquet(
-        wh.path("state", "high_water_mark")
-    )
+    spark.createDataFrame([(mark, rows, _dt.datetime.now())], MARK_DDL).write.mode("append").parquet(wh.path("state", "high_water_mark"))
 
 
 def replay_by_applying(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> DataFrame:
@@ -527,7 +581,7 @@ def create_layer_tables(spark: SparkSession, wh: Warehouse, replace: bool = Fals
             part = ""
             cols = ddl
             if layer == "gold" and table == "fact_sales":
-                parts = storage.partition_columns(wh.order_buckets)
+                parts = storage.partition_columns(storage.bucket_count(wh.read(spark, layer, table)))
                 cols = ddl + "".join(f", {c} {'DATE' if c == MONTH_COLUMN else 'INT'}" for c in parts)
                 part = f" PARTITIONED BY ({', '.join(parts)})"
             spark.sql(
@@ -611,7 +665,6 @@ def run_merge_sales_batch(spark: SparkSession, root: str) -> DataFrame:
     batch = delta_batch(delta_files.accepted_lines(day), products, customers)
     incremental.merge_into_month_table(
         spark, wh.path("gold", "fact_sales"), batch, FACT_KEYS, FACT_COLUMNS, wh.scratch, cluster_by=FACT_CLUSTER,
-        buckets=wh.order_buckets,
     )
     return wh.fact(spark)
 
@@ -647,18 +700,22 @@ def run_fact_month_slice(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_report(spark: SparkSession, wh: Warehouse) -> DataFrame:
-    """The quarantined delta lines of the applied files: file, line, reason and raw text."""
-    # The schema is declared because a run without rejected lines stores no file to infer it from.
-    stored = spark.read.schema(f"{DELTA_LINES_DDL}, reason STRING").parquet(wh.path("state", "quarantine"))
-    return stored.select("file_name", "line_no", "reason", "line")
+    """The delta lines that were rejected: file, line, reason and raw text."""
+    return delivered_lines(spark, wh).where("NOT accepted").select("file_name", "line_no", "reason", "line")
 
 
 def run_quarantine_report(spark: SparkSession, root: str) -> DataFrame:
-    wh = job_warehouse(spark, "quarantine_report", root)
-    if not storage.is_table(spark, wh.path("gold", "fact_sales")):
-        build_full_from_extracts(spark, wh, root)
-    apply_delta_files(spark, wh, delta_files.read_delta_lines(spark, root))
-    return quarantine_report(spark, wh)
+    """The lines that an incremental run would quarantine; nothing but the delta lines is read."""
+    rejected = delta_files.rejected_lines(delta_files.read_delta_lines(spark, root))
+    return rejected.dropDuplicates(["file_name", "line_no"]).select("file_name", "line_no", "reason", "line")
+
+
+def run_daily_warehouse_run(spark: SparkSession, root: str) -> DataFrame:
+    """A warehouse built from the extracts, after the day on which their next deliveries and all delta files arrive."""
+    wh = job_warehouse(spark, "daily_warehouse_run", root)
+    build_full_from_extracts(spark, wh, root)
+    silver = silver_models(next_delivery_reader(spark, root), EXTRACT_CLOCK)
+    return build_warehouse(spark, wh, silver, delta_files.read_delta_lines(spark, root))
 
 
 # ------------------------------------------------------- equivalent SQL (DuckDB)
@@ -718,6 +775,8 @@ FROM result
 
 BUILD_WAREHOUSE_INCREMENTAL_SQL = _incremental_sql("true") + _FACT_SELECT
 
+DAILY_WAREHOUSE_RUN_SQL = next_delivery_sql(BUILD_WAREHOUSE_INCREMENTAL_SQL)
+
 MERGE_SALES_BATCH_SQL = _incremental_sql(f"CAST(delivered_at AS DATE) = DATE '{SAMPLE_BATCH_DAY}'") + _FACT_SELECT
 
 HIGH_WATER_MARK_SQL = _incremental_sql("true") + """

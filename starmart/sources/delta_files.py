@@ -43,7 +43,9 @@ def _strip_one_cr(line: Column) -> Column:
 def _with_fields(lines: DataFrame) -> DataFrame:
     """Add the split fields, field count and per-field validity to every line."""
     text = _strip_one_cr(F.col("line"))
-    df = lines.withColumn("_f", F.split(text, ",", -1)).withColumn("_n", F.size("_f"))
+    # A generated column is computed once per line; a projected one would be
+    # copied into every expression that uses it.
+    df = lines.select("*", F.explode(F.array(F.split(text, ",", -1))).alias("_f")).withColumn("_n", F.size("_f"))
     typed: list[Column] = []
     valid: list[Column] = []
     for i, (name, dtype) in enumerate(DELTA_FIELDS):
@@ -60,11 +62,8 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     for v in valid[1:]:
         all_valid = all_valid & v
     nine = F.col("_n") == len(DELTA_FIELDS)
-    return df.select(
-        "*",
-        *typed,
-        F.when(~nine, F.lit(REASON_FIELD_COUNT)).when(~all_valid, F.lit(REASON_BAD_NUMBER)).alias("reason"),
-    )
+    reason = F.when(~nine, F.lit(REASON_FIELD_COUNT)).when(~all_valid, F.lit(REASON_BAD_NUMBER)).alias("reason")
+    return df.select(*lines.columns, F.inline(F.array(F.struct(*typed, reason))))
 
 
 def parse_delta_lines(lines: DataFrame, keep_source: bool = False) -> DataFrame:

@@ -1,9 +1,10 @@
 """Writers for stored tables (Parquet folders) and their replacement rules.
 
-Tables are replaced in two steps: the new rows are first written to a
-staging folder that this run creates, then copied over the table. A failure
-while computing rows therefore never touches the table, and the staging
-copy survives until the table write has succeeded.
+A table is replaced by writing the new one, in its final layout, to a staging
+folder and then swapping the two by renaming. A failure while rows are
+computed or written therefore never touches the table. The table that was
+replaced is kept in the ``_replaced`` folder beside the staging folders until
+its owner clears that folder.
 
 The sales fact is partitioned by order month and range-clustered by
 (month, customer_key, product_key), so each file holds a narrow key range
@@ -23,7 +24,8 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_start
 
 MONTH_COLUMN = "order_month"
-BUCKET_COLUMN = "order_bucket"
+# The column of a table's hash buckets ends in their number, so that a merge always uses the table's own.
+BUCKET_PREFIX = "order_bucket_of_"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -71,11 +73,17 @@ def with_partitions(df: DataFrame, date_col: str, key_col: str, buckets: int) ->
     replaces the (month, bucket) folders that hold them.
     """
     out = with_month(df, date_col)
-    return out.withColumn(BUCKET_COLUMN, bucket_of(key_col, buckets)) if buckets > 0 else out
+    return out.withColumn(f"{BUCKET_PREFIX}{buckets}", bucket_of(key_col, buckets)) if buckets > 0 else out
 
 
 def partition_columns(buckets: int) -> list[str]:
-    return [MONTH_COLUMN, BUCKET_COLUMN] if buckets > 0 else [MONTH_COLUMN]
+    return [MONTH_COLUMN, f"{BUCKET_PREFIX}{buckets}"] if buckets > 0 else [MONTH_COLUMN]
+
+
+def bucket_count(table: DataFrame) -> int:
+    """The number of hash buckets in each month of a stored table; 0 if it has none."""
+    counts = [int(c.removeprefix(BUCKET_PREFIX)) for c in table.columns if c.startswith(BUCKET_PREFIX)]
+    return counts[0] if counts else 0
 
 
 def clustered(df: DataFrame, cols: Sequence[str], partition_cols: Sequence[str] = ()) -> DataFrame:
@@ -143,17 +151,48 @@ def staged_replace(
 ) -> int:
     """Replace the table at ``path`` with ``df``; returns the rows written.
 
-    The staging folder is removed only after the table write succeeded.
+    Rows are written once, unless they are to be clustered: the range sampler
+    then reads staged rows instead of computing them a second time.
     """
     obs = Observation("rows")
-    staging = stage_rows(df.observe(obs, F.count(F.lit(1)).alias("rows")), scratch, path.rstrip("/").rsplit("/", 1)[-1])
+    name = path.rstrip("/").rsplit("/", 1)[-1]
+    staging = stage_rows(df.observe(obs, F.count(F.lit(1)).alias("rows")), scratch, name)
     rows = int(obs.get["rows"])
-    columns = [c for c in df.columns if c not in partition_by]
-    copy_table(spark, staging, path, columns, partition_by, cluster_by)
-    remove_staging(spark, staging)
+    if partition_by or cluster_by:
+        flat, staging = staging, arrange(spark, staging, scratch, name, partition_by, cluster_by)
+        remove_staging(spark, flat)
+    swap_table(spark, staging, path, scratch)
     return rows
 
 
+def arrange(
+    spark: SparkSession, flat: str, scratch: str, name: str, partition_by: Sequence[str], cluster_by: Sequence[str]
+) -> str:
+    """Write staged rows in a table's final layout to another staging folder; return its path."""
+    arranged = new_staging_path(scratch, name)
+    columns = [c for c in spark.read.parquet(flat).columns if c not in partition_by]
+    copy_table(spark, flat, arranged, columns, partition_by, cluster_by)
+    return arranged
+
+
+def swap_table(spark: SparkSession, staging: str, path: str, scratch: str) -> None:
+    """Put a staged table in the place of the one at ``path``, which is moved aside."""
+    new, fs = _fs(spark, staging)
+    live, _ = _fs(spark, path)
+    old = None
+    if fs.exists(live):
+        old, _ = _fs(spark, f"{scratch.rstrip('/')}/_replaced/{staging.rsplit('/', 1)[-1]}")
+        fs.mkdirs(old.getParent())
+        if not fs.rename(live, old):
+            raise OSError(f"cannot move {path} aside")
+    fs.mkdirs(live.getParent())
+    if not fs.rename(new, live):
+        if old is not None:
+            fs.rename(old, live)
+        raise OSError(f"cannot move {staging} to {path}")
+    spark.catalog.refreshByPath(path)
+
+
 def stage_rows(df: DataFrame, scratch: str, name: str) -> str:
     """Write rows, flat and unclustered, to a fresh staging folder and return its path.
 

@@ -1,102 +1,72 @@
 """First delivery of each order number, from the delta-file stream.
 
-A per-order state keeps the earliest delivery seen (by delivered_at, then
-file name), its line count and how many other files carried the order;
-later deliveries only raise that count. Each micro-batch emits the orders
-it changed into its own partition of a change table (so a replayed batch
-overwrites itself), and the report takes each order's newest change.
+Each micro-batch stores how many lines of each order each file had, in a
+partition of its own, so a replayed batch overwrites itself. The report adds
+the counts up: a file may arrive in several parts, and in any order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from starmart.operators.windows import latest_per_key
 from starmart.plans import warehouse
 from starmart.plans.deltas import PARSED_LINES_CTE
 from starmart.sources import delta_files
 from starmart.sources.tables import table_path
 from starmart.streaming.source import delta_line_stream
 
-OUTPUT_DDL = "sls_ord_num STRING, first_file STRING, first_delivered TIMESTAMP_NTZ, lines_in_first BIGINT, later_files BIGINT"
-STATE_DDL = "first_file STRING, first_delivered TIMESTAMP_NTZ, lines_in_first BIGINT, later_files BIGINT"
-
-
-def update_first_delivery(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one micro-batch of an order's lines into its first-delivery state.
-
-    Arrow batches of the group are folded one at a time into line counts
-    per file, so memory stays bounded by the files of the batch, not its
-    lines. A file arrives whole, so each file is seen in exactly one
-    micro-batch; the number of files carrying the order is the state's
-    count plus the files of this batch.
-    """
-    counts: dict[tuple, int] = {}
-    for batch in batches:
-        for (delivered_at, file_name), n in batch.groupby(["delivered_at", "file_name"]).size().items():
-            k = (pd.Timestamp(delivered_at), file_name)
-            counts[k] = counts.get(k, 0) + int(n)
-    total_files = len(counts)
-    if state.exists:
-        first_file, first_delivered, lines_in_first, later = state.get
-        counts[(pd.Timestamp(first_delivered), first_file)] = int(lines_in_first)
-        total_files += 1 + int(later)
-    (first_at, first_name), first_lines = min(counts.items(), key=lambda kv: kv[0])
-    row = (first_name, first_at.to_pydatetime(), first_lines, total_files - 1)
-    state.update(row)
-    yield pd.DataFrame([(key[0], *row)], columns=["sls_ord_num", "first_file", "first_delivered", "lines_in_first", "later_files"])
-
-
-def first_delivery_changes(lines: DataFrame) -> DataFrame:
-    """Stateful per-order fold of accepted lines (works on streams)."""
+COUNTS_DDL = "sls_ord_num STRING, file_name STRING, delivered_at TIMESTAMP_NTZ, lines BIGINT, batch_id BIGINT"
+
+
+def delivery_counts(lines: DataFrame) -> DataFrame:
+    """Accepted lines per order number and file."""
     accepted = delta_files.accepted_lines(lines).where(F.col("sls_ord_num").isNotNull())
-    return (
-        accepted.select("sls_ord_num", "file_name", "delivered_at")
-        .groupBy("sls_ord_num")
-        .applyInPandasWithState(update_first_delivery, OUTPUT_DDL, STATE_DDL, "update", GroupStateTimeout.NoTimeout)
+    return accepted.groupBy("sls_ord_num", "file_name").agg(
+        F.max("delivered_at").alias("delivered_at"), F.count(F.lit(1)).alias("lines")
     )
 
 
 def start_first_delivery(
-    spark: SparkSession, source_path: str, changes_path: str, checkpoint: str,
+    spark: SparkSession, source_path: str, counts_path: str, checkpoint: str,
     available_now: bool = True, max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
     def publish(batch: DataFrame, batch_id: int) -> None:
         (
-            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            delivery_counts(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id").parquet(changes_path)
+            .partitionBy("batch_id").parquet(counts_path)
         )
 
     writer = (
-        first_delivery_changes(delta_line_stream(spark, source_path, max_files_per_trigger))
-        .writeStream.outputMode("update")
-        .foreachBatch(publish)
+        delta_line_stream(spark, source_path, max_files_per_trigger)
+        .writeStream.foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def first_delivery_report(changes: DataFrame) -> DataFrame:
-    """Each order's newest change row."""
-    latest = latest_per_key(changes, ["sls_ord_num"], ["batch_id"])
-    return latest.select("sls_ord_num", "first_file", "first_delivered", "lines_in_first", "later_files")
+def first_delivery_report(counts: DataFrame) -> DataFrame:
+    """Each order's earliest file, its lines there, and the number of other files that carry it."""
+    files = counts.groupBy("sls_ord_num", "file_name").agg(F.max("delivered_at").alias("delivered_at"), F.sum("lines").alias("lines"))
+    orders = files.groupBy("sls_ord_num").agg(
+        F.min(F.struct("delivered_at", "file_name", "lines")).alias("first"), F.count(F.lit(1)).alias("files")
+    )
+    return orders.select(
+        "sls_ord_num", F.col("first.file_name").alias("first_file"), F.col("first.delivered_at").alias("first_delivered"),
+        F.col("first.lines").alias("lines_in_first"), (F.col("files") - 1).alias("later_files"),
+    )
 
 
 def run_stream_first_delivery_per_order(spark: SparkSession, root: str) -> DataFrame:
     wh = warehouse.job_warehouse(spark, "stream_first_delivery_per_order", root)
-    changes = wh.path("streams", "first_delivery_changes")
+    counts = wh.path("streams", "delivery_counts")
     start_first_delivery(
-        spark, table_path(root, "crm_sales_delta_lines"), changes, wh.path("checkpoints", "first_delivery")
+        spark, table_path(root, "crm_sales_delta_lines"), counts, wh.path("checkpoints", "delivery_counts")
     ).awaitTermination()
-    return first_delivery_report(spark.read.parquet(changes))
+    return first_delivery_report(spark.read.schema(COUNTS_DDL).parquet(counts))
 
 
 # ------------------------------------------------------- equivalent SQL (DuckDB)

@@ -1,16 +1,15 @@
 """Streaming ingest of delta files into the stored sales fact.
 
-Each micro-batch is handed to the batch incremental job, which skips files
+Each micro-batch is handed to the batch incremental job, which skips lines
 it has already applied, quarantines rejected lines, and merges whole orders
 into the touched months. The stream checkpoint records which source files
-were read and the applied-files log records which delta files reached the
-fact; together they make every file count exactly once across stops,
-restarts and replays of a micro-batch.
+were read and the warehouse records which delta lines reached the fact;
+together they make every line count exactly once across stops, restarts and
+replays of a micro-batch.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,14 +32,7 @@ def start_fact_ingest(
     """Start the ingest query; with ``available_now`` it stops when caught up."""
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        # The micro-batch is read several times by the merge; keep it for the
-        # batch's duration (spilling to disk as needed; a lost block is re-read
-        # from the source files).
-        batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            warehouse.apply_delta_files(batch.sparkSession, wh, batch, max_rejects)
-        finally:
-            batch.unpersist()
+        warehouse.apply_delta_files(batch.sparkSession, wh, batch, max_rejects)
 
     writer = (
         delta_line_stream(spark, source_path, max_files_per_trigger)

@@ -7,9 +7,8 @@ import os
 from starmart.operators import cleanse, quality
 from starmart.operators.graph import connected_components
 from starmart.plans import forecasting
-from starmart.plans.warehouse import Warehouse, quarantine_report
+from starmart.plans.warehouse import Warehouse, quarantine_report, reset_incremental_state
 from starmart.session import work_folder
-from starmart.sources import delta_files
 from starmart.streaming.source import delta_line_stream
 
 
@@ -33,8 +32,7 @@ def test_a_long_chain_is_one_component(spark):
 
 def test_no_rejected_lines_give_an_empty_report(spark, scratch):
     wh = Warehouse(f"{scratch}/no-rejects")
-    lines = spark.createDataFrame([], "file_name string, line_no int, line string, delivered_at timestamp_ntz")
-    delta_files.write_quarantine(lines, wh.path("state", "quarantine"))
+    reset_incremental_state(spark, wh)
     assert quarantine_report(spark, wh).count() == 0
 
 

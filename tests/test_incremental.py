@@ -131,12 +131,12 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch):
     path = tempfile.mkdtemp(prefix="fact-", dir=scratch) + "/fact"
     storage.write_table(
         storage.with_partitions(fact_rows(spark, rows), "order_date", "order_number", 4), path,
-        ["order_month", "order_bucket"], ["customer_key", "product_key"],
+        storage.partition_columns(4), ["customer_key", "product_key"],
     )
     before = snapshot(path)
     # O1 is re-sent unchanged in month; M moves from January to April.
     batch = fact_rows(spark, [("O1", D(2020, 2, 5), 100), ("M", D(2020, 4, 1), 7)])
-    months = incremental.merge_into_month_table(spark, path, batch, ["order_number"], FACT_COLUMNS, scratch, buckets=4)
+    months = incremental.merge_into_month_table(spark, path, batch, ["order_number"], FACT_COLUMNS, scratch)
     assert set(months) == {D(2020, 1, 1), D(2020, 2, 1), D(2020, 4, 1)}
     want = [r for r in rows if r[0] not in ("O1", "M")] + [("O1", D(2020, 2, 5), 100), ("M", D(2020, 4, 1), 7)]
     assert multiset(spark.read.parquet(path)) == bag(want)
