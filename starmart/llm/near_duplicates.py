@@ -201,25 +201,26 @@ def _exact_links(docs: DataFrame, clusters: DataFrame, width: int, similarity: f
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in key_groups(batches, ["cluster", "i", "j"]):
-            sets = shingle_sets(table["text"].combine_chunks(), width)
+            sets = [s for part in text_chunks(table.to_batches()) for s in shingle_sets(part["text"], width)]
             sizes = np.array([len(s) for s in sets])
             names, flat = np.unique(np.concatenate(sets), return_inverse=True)
+            flat = flat.astype(np.int32)
             ends = np.concatenate([[0], np.cumsum(sizes)])
             own = np.zeros(len(names), bool)
-            everyone = np.arange(len(sets))
+            del sets, names
 
             def similar(at: int, others: np.ndarray) -> np.ndarray:
                 mine = flat[ends[at] : ends[at + 1]]
                 own[mine] = True
-                if 4 * len(others) > len(everyone):
-                    before = np.concatenate([[0], np.cumsum(own[flat])])
+                if 4 * len(others) > len(sizes):
+                    before = np.concatenate([[0], np.cumsum(own[flat], dtype=np.int32)])
                     shared = (before[ends[1:]] - before[ends[:-1]])[others]
                 else:
                     shared = np.array([own[flat[ends[o] : ends[o + 1]]].sum() for o in others.tolist()])
                 own[mine] = False
                 return (100 * shared >= percent * (sizes[others] + sizes[at] - shared)) & (shared > 0)
 
-            if pairs := reach(len(sets), similar):
+            if pairs := reach(len(sizes), similar):
                 yield _links(table, pairs, "rep")
 
     return _in_blocks(texts, "cluster", "rep", "blocks").mapInArrow(verify, "a long, b long")
