@@ -222,6 +222,7 @@ def _exact_links(docs: DataFrame, clusters: DataFrame, width: int, similarity: f
 
             if pairs := reach(len(sizes), similar):
                 yield _links(table, pairs, "rep")
+        pa.default_memory_pool().release_unused()  # Spark keeps the Python process for later tasks
 
     return _in_blocks(texts, "cluster", "rep", "blocks").mapInArrow(verify, "a long, b long")
 

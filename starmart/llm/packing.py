@@ -32,10 +32,9 @@ ISLANDS = 2
 GENERATIONS = 6
 SHARD_PIECES = 16_000  # pieces that one shard's packing holds in memory
 
-# Texts that go through the tokenizer together, and words remembered per Python worker.
+# Bytes of text that go through the tokenizer together, and words remembered per task.
 _CHUNK_BYTES = 4_000_000
 _REMEMBERED_WORDS = 1_000_000
-_word_ids: dict[str, bytes] = {}
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -43,28 +42,29 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # --- tokens -------------------------------------------------------------------------------------
 
 
-def _encoded(words: list[str], tokenizer) -> list[bytes]:
-    """Token ids of each word as unsigned 32-bit little-endian bytes, remembered across batches."""
-    new = [w for w in words if w not in _word_ids]
-    if len(_word_ids) + len(new) > _REMEMBERED_WORDS:
-        _word_ids.clear()
+def _encoded(words: list[str], tokenizer, known: dict[str, bytes]) -> list[bytes]:
+    """Token ids of each word as unsigned 32-bit little-endian bytes, remembered in ``known``."""
+    new = [w for w in words if w not in known]
+    if len(known) + len(new) > _REMEMBERED_WORDS:
+        known.clear()
         new = words
     for i in range(0, len(new), 20_000):
         part = new[i : i + 20_000]
         for word, coded in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-            _word_ids[word] = np.array(coded.ids, "<u4").tobytes()
-    return [_word_ids[w] for w in words]
+            known[word] = np.array(coded.ids, "<u4").tobytes()
+    return [known[w] for w in words]
 
 
-def token_ids(texts: pa.Array, tokenizer) -> tuple[np.ndarray, np.ndarray]:
+def token_ids(texts: pa.Array, tokenizer, known: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
     """All token ids of the texts in a row, and where each text's ids start (one more entry than texts).
 
     For a tokenizer that splits at white space before anything else, a text's
     ids are those of its words, so each different word is encoded only once.
+    ``known`` carries the words from one call to the next.
     """
     words = pc.ascii_split_whitespace(texts)
     coded = words.flatten().dictionary_encode()
-    ids = _encoded(coded.dictionary.to_pylist(), tokenizer)
+    ids = _encoded(coded.dictionary.to_pylist(), tokenizer, known)
     sizes = np.fromiter((len(b) // 4 for b in ids), np.int64, len(ids))
     pool, places = np.frombuffer(b"".join(ids), "<u4"), np.concatenate([[0], np.cumsum(sizes)])
     which = coded.indices.to_numpy(zero_copy_only=False)
@@ -90,8 +90,9 @@ def cut_into_pieces(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", t
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_str(shared.value)
+        known: dict[str, bytes] = {}
         for part in text_chunks(batches, limit=_CHUNK_BYTES):
-            flat, offsets = token_ids(part["text"], tokenizer)
+            flat, offsets = token_ids(part["text"], tokenizer, known)
             rows = []
             for doc, a, b in zip(part["doc_id"].to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist()):
                 ids = np.append(flat[a:b], np.uint32(END_ID)).astype("<u4")
@@ -102,6 +103,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", t
             yield batch_of({
                 "doc_id": (doc, pa.int64()), "piece": (n, pa.int32()), "start": (at, pa.int64()), "length": (size, pa.int64()), "ids_crc32": (crc, pa.int64()),
             })
+        pa.default_memory_pool().release_unused()  # Spark keeps the Python process for later tasks
 
     return docs.select(F.col(key).cast("long").alias("doc_id"), whole_text(text).alias("text")).mapInArrow(cut, PIECE_SCHEMA)
 
