@@ -1,6 +1,7 @@
-"""Quality of documents, judged by their text and by the site they come from.
+"""Quality and toxicity of documents, judged by their text and by the site they come from.
 
-A logistic regression gives each document's own evidence. Labels are then
+A logistic regression gives each document's own evidence: from rates that tell
+prose from junk for quality, from the words themselves for toxicity. Labels are then
 pooled by host and by section of the host: each section's rate is shrunk toward
 its host's and each host's toward the overall rate, the more the fewer labels
 it has. The section's rate replaces the overall one as the prior of the
@@ -10,7 +11,7 @@ document's evidence.
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,9 @@ from starmart.llm.quality_rules import rule_counts
 from starmart.llm.tables import read_table, stored, whole_text
 
 KEEP_FROM = 0.5  # probability of good quality
+TOXIC_FROM = 0.5  # probability of toxic content
+WORD_BUCKETS = 1 << 18  # words are told apart by their hash
+STEM_CHARS = 5  # beginnings of longer words count too, so that inflected forms share what was learnt
 
 FEATURES = ["log_words", "word_chars", "symbols", "dup_lines", "repeat_words", "capitals", "exclamations", "pipes", "digits", "stops"]
 
@@ -43,8 +47,15 @@ def _rates(f: str) -> list[Column]:
     ]
 
 
+def text_terms(text: Column) -> Column:
+    """The text's words in lower case and the beginnings of its longer words, each once."""
+    words = F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{M}]+"))
+    stems = F.transform(F.filter(words, lambda w: F.length(w) > STEM_CHARS), lambda w: F.concat(F.left(w, F.lit(STEM_CHARS)), F.lit("-")))
+    return F.concat(F.array_remove(words, ""), F.array_distinct(stems))
+
+
 def pooled_rates(labelled: DataFrame) -> DataFrame:
-    """Share of good documents per ``host`` and ``section``, shrunk level by level.
+    """Share of documents with the trait marked in ``good``, per ``host`` and ``section``, shrunk level by level.
 
     The strength of each prior, in labels, is fitted from how much the groups
     of a level differ beyond sampling noise (method of moments).
@@ -71,38 +82,64 @@ def pooled_rates(labelled: DataFrame) -> DataFrame:
     )
 
 
-def score_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source", section: str = "lang") -> DataFrame:
-    """One row per document: own probability, host and section rates, pooled probability ``quality`` and ``kept``.
+def _with_chances(features: DataFrame, labelled: DataFrame, trait: str, model: LogisticRegression) -> DataFrame | None:
+    """``features`` with the chances that a document has a trait: ``{trait}_own``, ``{trait}_host``, ``{trait}_section`` and, pooled, ``trait``.
 
-    ``labels`` has the key and ``quality`` (0 or 1); missing labels and repeated
-    label rows are ignored. Missing texts count as empty, missing hosts and
-    sections as a group of their own. Without labels of both kinds there is
-    nothing to learn: every document is then kept with quality 0.5.
+    ``labelled`` marks the trait with 0 or 1 in ``is_{trait}``. Unless both occur, there is nothing to learn and the result is None.
     """
-    features = docs.select(
-        F.col(key).alias("doc_id"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
-        F.coalesce(F.col(section).cast("string"), F.lit("")).alias("section"), text_features(whole_text(text)).alias("f"),
-    ).select("doc_id", "host", "section", *_rates("f"))
-    features = stored(features, "quality-features")
-    marks = labels.where(F.col("quality").isin(0, 1)).groupBy(F.col(key).alias("doc_id")).agg(F.max("quality").cast("double").alias("good"))
-    labelled = stored(features.join(marks, "doc_id"), "quality-labelled")
-    kinds = labelled.agg(F.min("good").alias("low"), F.max("good").alias("high")).first()
+    marked = labelled.where(F.col(f"is_{trait}").isNotNull()).withColumn("good", F.col(f"is_{trait}"))
+    kinds = marked.agg(F.min("good").alias("low"), F.max("good").alias("high")).first()
     if kinds["low"] != 0 or kinds["high"] != 1:
-        half = F.lit(0.5)
-        return features.select("doc_id", half.alias("own_quality"), half.alias("host_rate"), half.alias("section_rate"), half.alias("quality"), F.lit(True).alias("kept"))
-    vector = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    model = LogisticRegression(labelCol="good", maxIter=30, regParam=1e-3).fit(vector.transform(labelled))
-    own = model.transform(vector.transform(features)).withColumn("evidence", vector_to_array("rawPrediction")[1])
-    rates = stored(pooled_rates(labelled), "quality-sites")
+        return None
+    evidence = vector_to_array("rawPrediction")[1]
+    own = model.setLabelCol("good").fit(marked).transform(features).select(*features.columns, evidence.alias("evidence"))
+    rates = stored(pooled_rates(marked), f"{trait}-sites")
     overall = rates.agg(F.first("overall").alias("base"))
     logit = lambda p: F.log(p / (1 - p))
-    known = own.join(rates.drop("overall"), ["host", "section"], "left").join(F.broadcast(overall))
-    known = known.withColumns({c: F.coalesce(F.col(c), F.col("base")) for c in ("host_rate", "section_rate")})
     chance = lambda z: 1 / (1 + F.exp(-z))
-    known = known.withColumn("quality", chance(F.col("evidence") + logit(F.col("section_rate")) - logit(F.col("base"))))
-    return known.select("doc_id", chance(F.col("evidence")).alias("own_quality"), "host_rate", "section_rate", "quality", (F.col("quality") >= KEEP_FROM).alias("kept"))
+    known = own.join(rates.drop("overall"), ["host", "section"], "left").join(F.broadcast(overall))
+    host_rate, section_rate = (F.coalesce(F.col(c), F.col("base")) for c in ("host_rate", "section_rate"))
+    return known.select(
+        *features.columns, chance(F.col("evidence")).alias(f"{trait}_own"), host_rate.alias(f"{trait}_host"), section_rate.alias(f"{trait}_section"),
+        chance(F.col("evidence") + logit(section_rate) - logit(F.col("base"))).alias(trait),
+    )
+
+
+def score_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", host: str = "source", section: str = "lang") -> DataFrame:
+    """One row per document: own probability, host and section rates, pooled probability ``quality`` and ``kept``, then ``toxicity`` and ``toxic``.
+
+    ``labels`` has the key, ``quality`` (0 or 1) and, if known, ``toxic`` (0 or
+    1); missing labels and repeated label rows are ignored. Missing texts count
+    as empty, missing hosts and sections as a group of their own. Without labels
+    of both kinds there is nothing to learn: every document is then kept with
+    quality 0.5, or its toxicity and the verdict on it are missing.
+    """
+    features = docs.select(
+        F.col(key).alias("doc_id"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
+        F.coalesce(F.col(section).cast("string"), F.lit("")).alias("section"), text_features(whole_text(text)).alias("f"), text_terms(whole_text(text)).alias("terms"),
+    ).select("doc_id", "host", "section", *_rates("f"), "terms")
+    features = HashingTF(inputCol="terms", outputCol="words", numFeatures=WORD_BUCKETS, binary=True).transform(features).drop("terms")
+    features = stored(features, "quality-features")
+    mark = lambda c: F.max(F.when(F.col(c).isin(0, 1), F.col(c))).cast("double") if c in labels.columns else F.lit(None).cast("double")
+    marks = labels.groupBy(F.col(key).alias("doc_id")).agg(mark("quality").alias("is_quality"), mark("toxic").alias("is_toxicity"))
+    labelled = stored(VectorAssembler(inputCols=FEATURES, outputCol="rates").transform(features.join(marks, "doc_id")), "quality-labelled")
+    scored = VectorAssembler(inputCols=FEATURES, outputCol="rates").transform(features).select("doc_id", "host", "section", "rates", "words")
+    by_rates = LogisticRegression(featuresCol="rates", maxIter=30, regParam=1e-3)
+    # Few words are toxic: an L1 penalty leaves all others without weight.
+    by_words = LogisticRegression(featuresCol="words", maxIter=50, regParam=3e-4, elasticNetParam=1.0, standardization=False)
+    half, unknown = F.lit(0.5), F.lit(None).cast("double")
+    judged = _with_chances(scored, labelled, "quality", by_rates)
+    if judged is None:
+        judged = scored.select("*", *[half.alias(c) for c in ("quality_own", "quality_host", "quality_section", "quality")])
+    both = _with_chances(judged, labelled, "toxicity", by_words)
+    if both is None:
+        both = judged.withColumn("toxicity", unknown)
+    return both.select(
+        "doc_id", F.col("quality_own").alias("own_quality"), F.col("quality_host").alias("host_rate"), F.col("quality_section").alias("section_rate"),
+        "quality", (F.col("quality") >= KEEP_FROM).alias("kept"), "toxicity", (F.col("toxicity") >= TOXIC_FROM).alias("toxic"),
+    )
 
 
 def run_site_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Pooled quality of every document."""
+    """Pooled quality and toxicity of every document."""
     return score_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
