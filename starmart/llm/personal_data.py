@@ -76,13 +76,22 @@ class Kind:
 REPORTED = 0.5
 CONTEXT_BONUS = 0.2
 
+# Length of an international bank account number, by country code.
+ACCOUNT_CHARS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE IM JE GG ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GF GP GQ KM MC MG MQ NC PF PM RE SM IT TD TF WF YT GR MR", 28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}
+_ACCOUNT = "|".join(f"(?:{codes.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{chars - 4}}}" for chars, codes in ACCOUNT_CHARS.items())
+
 # Possessive quantifiers and look-behinds leave the matches as they are but never try a long run of characters twice.
 KINDS = [
     Kind("email", r"(?:(?<![A-Za-z0-9._%+-])|\G)[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", None, 0.8, "mail|contact|kontakt|correo|courriel"),
     Kind("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", _octets_in_range, 0.6, r"\bip\b|address|server|host|login"),
     Kind("card", r"(?<![0-9])[0-9](?:[ -]?[0-9]){13,}+", _card_valid, 0.7, "card|visa|master|amex|credit|karte|tarjeta|carte"),
     Kind("phone", r"\+[0-9][ ().0-9-]*[ ().0-9-][0-9]", lambda t: F.length(_digits(t)).between(10, 15), 0.7, "phone|tel|call|mobile|fax|telefon|m[oó]vil"),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", lambda t: mod97_valid(F.replace(t, F.lit(" "), F.lit(""))), 0.7, "iban|account|bank|konto|cuenta|compte"),
+    Kind("iban", rf"(?<![A-Za-z0-9])(?=[A-Z]{{2}}[0-9]{{2}})(?:{_ACCOUNT})(?![A-Za-z0-9])", lambda t: mod97_valid(F.replace(t, F.lit(" "), F.lit(""))), 0.7, "iban|account|bank|konto|cuenta|compte"),
     Kind("ssn", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", _ssn_valid, 0.4, r"\bssn\b|social security"),
 ]
 BASE_KINDS = ["email", "ip", "card", "phone"]
