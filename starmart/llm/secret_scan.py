@@ -26,9 +26,9 @@ HEX = r"(?<![0-9a-f])[0-9a-f]{24,}+"
 BASE_KINDS = ["assign", "access", "hex"]
 
 # Parts of a credential that mean little alone.
-IDENTIFIER = r"(?i)(?<![a-z0-9])(?:user(?:name)?|login|client_?id|account|access_?key_?id)[\"']? *[:=] *[\"']?[A-Za-z0-9@._-]{3,64}+"
-OPAQUE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,63}[0-9])(?=[A-Z0-9+/_-]{0,63}[a-z])(?=[a-z0-9+/_-]{0,63}[A-Z])[A-Za-z0-9+/_-]{20,128}+={0,2}(?![A-Za-z0-9+/_=-])"
-ENDPOINT = r"(?i)(?<![a-z0-9])(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s\"'<>]{4,256}+|(?<![a-z0-9])(?:host|endpoint|server)[\"']? *[:=] *[\"']?[A-Za-z0-9.-]{4,}+"
+IDENTIFIER = r"(?i)(?<![a-z0-9])(?:user(?:name)?|login|client_?id|account|access_?key_?id)[\"']? *[:=] *[\"']?[A-Za-z0-9@._-]{3,}+"
+OPAQUE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*+[0-9])(?=[A-Z0-9+/_-]*+[a-z])(?=[a-z0-9+/_-]*+[A-Z])[A-Za-z0-9+/_-]{20,}+={0,2}(?![A-Za-z0-9+/_=-])"
+ENDPOINT = r"(?i)(?<![a-z0-9])(?:https?|postgres(?:ql)?|mysql|mongodb|redis|amqp|s3)://[^\s\"'<>]{4,}+|(?<![a-z0-9])(?:host|endpoint|server)[\"']? *[:=] *[\"']?[A-Za-z0-9.-]{4,}+"
 
 
 def _kind(spans: Column, name: str, rank: int) -> Column:
@@ -45,11 +45,14 @@ def certain_secrets(text: Column) -> Column:
 
 
 def weak_parts(text: Column) -> Column:
-    """Identifiers, opaque strings and endpoints of one text.
+    """Identifiers, opaque strings and endpoints of one text. An access key identifies the account that its secret key belongs to.
 
     A credential needs an opaque string, so only texts with one are searched further.
     """
-    found = F.concat(_kind(match_spans(text, IDENTIFIER), "identifier", 0), _kind(match_spans(text, OPAQUE), "secret", 3), _kind(match_spans(text, ENDPOINT), "endpoint", 0))
+    found = F.concat(
+        _kind(match_spans(text, IDENTIFIER), "identifier", 0), _kind(match_spans(text, ACCESS), "identifier", 0),
+        _kind(match_spans(text, OPAQUE), "secret", 3), _kind(match_spans(text, ENDPOINT), "endpoint", 0),
+    )
     return F.when(text.rlike(OPAQUE), found).otherwise(F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>"))
 
 
