@@ -15,15 +15,17 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.arrays import batch_of, text_chunks
-from starmart.llm.tables import read_table, stored, whole_text
+from starmart.llm.tables import read_table, whole_text
 
 ORDER = 4
 FOLDS = 5  # one of so many documents is held out from learning
-TEXTS_PER_LANGUAGE = 2_000  # about so many documents are learnt from, for each language
+SAMPLE_TEXTS = 8_000  # about so many documents are learnt from, in equal shares by language
+LANGUAGES = 100  # learnt at most, the most frequent ones
 UNKNOWN = "und"
 _WINDOW = 1_000_000  # bytes handled at once
 
@@ -34,7 +36,7 @@ def contexts(text: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     The byte itself is the number's lowest. Before a text's start there are zeros.
     """
     data = np.frombuffer(b"".join(text.cast(pa.binary()).to_pylist()), np.uint8)
-    ends = np.cumsum(pa.compute.binary_length(text).to_numpy(zero_copy_only=False).astype(np.int64))
+    ends = np.cumsum(pc.binary_length(text).to_numpy(zero_copy_only=False).astype(np.int64))
     for a in range(0, len(data), _WINDOW):
         places = np.arange(a, min(a + _WINDOW, len(data)))
         owner = np.searchsorted(ends, places, "right")
@@ -123,14 +125,19 @@ def code_lengths(text: pa.Array, trees: ContextTrees) -> np.ndarray:
     return total
 
 
-def training_sample(docs: DataFrame, size: int = TEXTS_PER_LANGUAGE) -> DataFrame:
-    """About ``size`` documents of each ``lang``, all if there are no more; picked by a hash of ``doc_id`` and text, evenly over the table."""
-    rates = docs.groupBy(F.col("lang").alias("learnt")).agg((F.lit(float(size)) / F.count("*")).alias("rate"))
+def training_sample(docs: DataFrame, size: int = SAMPLE_TEXTS) -> DataFrame:
+    """About ``size`` documents in equal shares of each ``lang``, all of a language that has fewer.
+
+    A hash of ``doc_id`` and text picks them evenly from the whole table. Only
+    the LANGUAGES most frequent languages are learnt, so their list can be broadcast.
+    """
+    counts = docs.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(LANGUAGES).collect()
+    rates = docs.sparkSession.createDataFrame([(lang, size / len(counts) / n) for lang, n in counts], "lang string, rate double")
     place = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 30)) / F.lit(1 << 30)
-    return docs.join(rates, docs["lang"] == rates["learnt"]).where(place < F.col("rate")).select("lang", "text")
+    return docs.join(F.broadcast(rates), "lang").where(place < F.col("rate")).select("lang", "text")
 
 
-def identify_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", size: int = TEXTS_PER_LANGUAGE) -> DataFrame:
+def identify_languages(docs: DataFrame, key: str = "doc_id", text: str = "text", lang: str = "lang", size: int = SAMPLE_TEXTS) -> DataFrame:
     """One row per document: ``doc_id``, ``held_out``, ``lang_pred`` and ``score``, the chance of the language among those known.
 
     Models are learnt from documents with a text and a language, but for one
