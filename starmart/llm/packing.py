@@ -10,6 +10,7 @@ tightest gaps. In a second epoch the islands' elites meet and breed.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -27,6 +28,8 @@ from starmart.llm.tables import read_table, stored, whole_text
 SEQUENCE_LENGTH = 2048
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 0  # closes every document
+# How the default tokenizer cuts words: endings after an apostrophe, letter runs, single digits, runs of other characters.
+RUN_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 ISLANDS = 2
 GENERATIONS = 6
@@ -42,38 +45,107 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 # --- tokens -------------------------------------------------------------------------------------
 
 
-def _encoded(words: list[str], tokenizer, known: dict[str, bytes]) -> list[bytes]:
-    """Token ids of each word as unsigned 32-bit little-endian bytes, remembered in ``known``."""
-    new = [w for w in words if w not in known]
-    if len(known) + len(new) > _REMEMBERED_WORDS:
-        known.clear()
-        new = words
-    for i in range(0, len(new), 20_000):
-        part = new[i : i + 20_000]
-        for word, coded in zip(part, tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-            known[word] = np.array(coded.ids, "<u4").tobytes()
-    return [known[w] for w in words]
-
+def splits_into_runs(tokenizer_json: str) -> bool:
+    """Whether the tokenizer ignores case and cuts words into letter runs, digits and runs of other characters before anything else."""
+    rules = json.loads(tokenizer_json)
+    cuts = (rules.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
+    steps = (rules.get("normalizer") or {}).get("normalizers") or [{}]
+    return cuts[0].get("pattern") == {"Regex": RUN_PATTERN} and steps[-1] == {"type": "Lowercase"}
+
+
+def _joined(pool: np.ndarray, places: np.ndarray, which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The stretches ``which`` of ``pool`` in a row, and where each starts; stretch i lies between ``places`` i and i + 1."""
+    sizes = np.diff(places)[which]
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    return pool[np.repeat(places[which] - ends[:-1], sizes) + np.arange(ends[-1])], ends
+
+
+# Kinds of bytes in words that are easy to cut. Letters are a-z and à-ÿ, whose first byte is 0xC3. All else leaves a word
+# whole, also apostrophes and angle brackets, which can belong to an ending or a special token.
+_LETTER, _DIGIT, _MARK = 1, 2, 3
+_KINDS = np.zeros(256, np.uint8)
+_KINDS[33:127] = _MARK
+_KINDS[[ord("'"), ord("<")]] = 0
+_KINDS[ord("0") : ord("9") + 1] = _DIGIT
+_KINDS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), 0xC3, *range(0x80, 0xC0)]] = _LETTER
+
+
+def runs_of(words: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The runs of all words in a row, in lower case; where each word's runs start; and which runs the tokenizer does not cut further."""
+    data, offsets = np.frombuffer(b"".join(words.cast(pa.binary()).to_pylist()), np.uint8), np.concatenate([[0], np.cumsum(pc.binary_length(words))])
+    kind, accented = _KINDS[data], np.concatenate([[False], data[:-1] == 0xC3])[: len(data)]
+    kind[accented & ((data == 0x97) | (data == 0xB7))] = 0  # the signs for times and divided by
+    faults = np.concatenate([[0], np.cumsum(kind == 0)])[offsets]
+    plain = np.repeat(faults[1:] == faults[:-1], np.diff(offsets))
+    capital = (data >= ord("A")) & (data <= ord("Z")) | accented & (data < 0x9F)
+    starts = plain & ((kind == _DIGIT) | (kind != np.concatenate([[0], kind[:-1]])[: len(data)]))
+    starts[offsets[:-1][np.diff(offsets) > 0]] = True
+    cuts = np.flatnonzero(starts)
+    places = pa.py_buffer(np.append(cuts, len(data)).astype(np.int32))
+    runs = pa.Array.from_buffers(pa.string(), len(cuts), [None, places, pa.py_buffer(data + 32 * (capital & plain).astype(np.uint8))])
+    return runs, np.searchsorted(cuts, offsets), plain[cuts]
+
+
+class WordEncoder:
+    """Token ids of single words, for a tokenizer that splits at white space before anything else.
+
+    Where the tokenizer also splits words into runs, each different run is
+    encoded once, many of them together as one text: a token that ends a run
+    is known by its name. What was encoded is remembered up to a bound.
+    """
 
-def token_ids(texts: pa.Array, tokenizer, known: dict[str, bytes]) -> tuple[np.ndarray, np.ndarray]:
+    def __init__(self, tokenizer, runs: bool):
+        self.tokenizer, self.runs = tokenizer, runs
+        vocabulary = tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._forget()
+
+    def _forget(self) -> None:
+        self.numbers: dict[str, int] = {}
+        self.pool, self.places = np.empty(0, "<u4"), np.zeros(1, np.int64)
+
+    def encode(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and where each word's ids start (one more entry than words)."""
+        parts, firsts, single = runs_of(words) if self.runs else (words, np.arange(len(words) + 1), np.zeros(len(words), bool))
+        coded = parts.dictionary_encode()
+        which = coded.indices.to_numpy(zero_copy_only=False)
+        alone = np.zeros(len(coded.dictionary), bool)
+        alone[which] = single
+        numbers = self._numbers(coded.dictionary.to_pylist(), alone)
+        flat, ends = _joined(self.pool, self.places, numbers[which])
+        return flat, ends[firsts]
+
+    def _numbers(self, parts: list[str], single: np.ndarray) -> np.ndarray:
+        """The place of each part among those remembered; new ones are encoded."""
+        if len(self.numbers) + len(parts) > _REMEMBERED_WORDS:
+            self._forget()
+        new = [(p, s) for p, s in zip(parts, single.tolist()) if p not in self.numbers]
+        for together in (True, False):
+            some = [p for p, s in new if s == together]
+            for i in range(0, len(some), 20_000):
+                self._learn(some[i : i + 20_000], together)
+        return np.fromiter((self.numbers[p] for p in parts), np.int64, len(parts))
+
+    def _learn(self, parts: list[str], together: bool) -> None:
+        coded = self.tokenizer.encode_batch_fast([" ".join(parts)] if together else parts, add_special_tokens=False)
+        ids = np.array([i for c in coded for i in c.ids], "<u4")
+        ends = np.flatnonzero(self.closes[ids]) + 1 if together else np.cumsum([len(c.ids) for c in coded])
+        if len(ends) != len(parts):
+            raise ValueError("the tokenizer cuts runs in an unexpected way")
+        self.numbers.update(zip(parts, range(len(self.numbers), len(self.numbers) + len(parts))))
+        self.places = np.concatenate([self.places, len(self.pool) + ends])
+        self.pool = np.concatenate([self.pool, ids])
+
+
+def token_ids(texts: pa.Array, encoder: WordEncoder) -> tuple[np.ndarray, np.ndarray]:
     """All token ids of the texts in a row, and where each text's ids start (one more entry than texts).
 
-    For a tokenizer that splits at white space before anything else, a text's
-    ids are those of its words, so each different word is encoded only once.
-    ``known`` carries the words from one call to the next.
+    A text's ids are those of its words, so each different word is encoded only once.
     """
     words = pc.ascii_split_whitespace(texts)
     coded = words.flatten().dictionary_encode()
-    ids = _encoded(coded.dictionary.to_pylist(), tokenizer, known)
-    sizes = np.fromiter((len(b) // 4 for b in ids), np.int64, len(ids))
-    pool, places = np.frombuffer(b"".join(ids), "<u4"), np.concatenate([[0], np.cumsum(sizes)])
-    which = coded.indices.to_numpy(zero_copy_only=False)
-    ends = np.concatenate([[0], np.cumsum(sizes[which])])
-    if len(which):
-        source = np.repeat(places[which] - ends[:-1], sizes[which]) + np.arange(ends[-1])
-        flat = pool[source]
-    else:
-        flat = pool[:0]
+    flat, ends = _joined(*encoder.encode(coded.dictionary), coded.indices.to_numpy(zero_copy_only=False))
     offsets = words.offsets.to_numpy()
     return flat, ends[offsets - offsets[0]]
 
@@ -84,15 +156,15 @@ def cut_into_pieces(docs: DataFrame, tokenizer_json: str, key: str = "doc_id", t
     A missing or empty text still gives one piece, which holds the closing id alone.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)  # a vocabulary file, of fixed size
+    runs = splits_into_runs(tokenizer_json)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
-        tokenizer = Tokenizer.from_str(shared.value)
-        known: dict[str, bytes] = {}
+        encoder = WordEncoder(Tokenizer.from_str(shared.value), runs)
         for part in text_chunks(batches, limit=_CHUNK_BYTES):
-            flat, offsets = token_ids(part["text"], tokenizer, known)
+            flat, offsets = token_ids(part["text"], encoder)
             rows = []
             for doc, a, b in zip(part["doc_id"].to_pylist(), offsets[:-1].tolist(), offsets[1:].tolist()):
                 ids = np.append(flat[a:b], np.uint32(END_ID)).astype("<u4")
