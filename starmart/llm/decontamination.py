@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from starmart.llm.tables import read_table, whole_text
 
 ERROR_RATE = 0.05  # edits per character of an item
-MIN_ITEM_CHARS = 40  # shorter items occur by chance and prove nothing
+MIN_EDITED_CHARS = 40  # shorter items must occur unchanged and as whole words: with edits, they would be found by chance
 ITEMS_PER_PASS = 5_000  # the part of the benchmark that is broadcast at once
 
 MATCH_SCHEMA = "doc_id long, item_id long, edits int, start long"
@@ -67,13 +67,20 @@ def closest_passage(masks: dict[str, int], length: int, text: str) -> int:
     return best
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether no word goes on across either border of ``text[start:end]``."""
+    joins = lambda at: 0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum()
+    return not joins(start) and not joins(end)
+
+
 class ItemMatcher:
     """Finds passages of a block of benchmark items in texts."""
 
     def __init__(self, items: list[tuple[int, str]], error_rate: float = ERROR_RATE):
         import ahocorasick
 
-        self.items = [(item_id, text, int(len(text) * error_rate), char_masks(text)) for item_id, text in items]
+        budget = lambda text: int(len(text) * error_rate) if len(text) >= MIN_EDITED_CHARS else 0
+        self.items = [(item_id, text, budget(text), char_masks(text)) for item_id, text in items]
         owners: dict[str, list[tuple[int, int]]] = {}
         for n, (_, text, budget, _) in enumerate(self.items):
             for offset, piece in pieces(text, budget):
@@ -90,7 +97,9 @@ class ItemMatcher:
         for end, (size, places) in self.automaton.iter(text):
             for n, offset in places:
                 start = end + 1 - size - offset
-                item_id, item, budget, masks = self.items[n]
+                _, item, budget, masks = self.items[n]
+                if n in best and not best[n][0] or len(item) < MIN_EDITED_CHARS and not stands_alone(text, start, end + 1):
+                    continue
                 if n in checked and abs(start - checked[n]) <= budget and budget:
                     # The same passage, unless it begins beyond the stretch that was verified.
                     if best.get(n, (budget + 1, 0))[0] <= budget:
@@ -109,14 +118,15 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, key: str = "d
     """Pairs of document and benchmark item, with the fewest edits and where the passage starts in the normalized text.
 
     ``benchmark`` has ``item_id`` and ``text``. It is broadcast in blocks of
-    bounded size, each of which meets all documents. Missing texts match
-    nothing, items shorter than MIN_ITEM_CHARS are skipped, repeated rows are
-    reported each, and an empty table on either side gives an empty result.
+    bounded size, each of which meets all documents. Items of fewer than
+    MIN_EDITED_CHARS characters are found where they stand unchanged between word
+    borders. Missing and empty texts match nothing, repeated rows are reported
+    each, and an empty table on either side gives an empty result.
     """
     spark = docs.sparkSession
     content = docs.select(F.col(key).cast("long").alias("doc_id"), whole_text(text).alias("text"))
     rows = ((r["item_id"], normalized(r["text"])) for r in benchmark.select("item_id", "text").where("text IS NOT NULL").toLocalIterator())
-    items = ((i, t) for i, t in rows if len(t) >= MIN_ITEM_CHARS)
+    items = ((i, t) for i, t in rows if t)
     found = spark.createDataFrame([], MATCH_SCHEMA)
     while block := list(islice(items, ITEMS_PER_PASS)):
         found = found.unionAll(_scan(content, spark.sparkContext.broadcast(block), error_rate))
