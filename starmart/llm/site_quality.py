@@ -10,18 +10,19 @@ document's evidence.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.quality_rules import rule_counts
-from starmart.llm.tables import read_table, stored, whole_text
+from starmart.llm.tables import let, read_table, stored, whole_text
 
 KEEP_FROM = 0.5  # probability of good quality
 TOXIC_FROM = 0.5  # probability of toxic content
-WORD_BUCKETS = 1 << 18  # words are told apart by their hash
+LABELLED_TEXTS = 50_000  # the text models are fitted to about so many
+TERMS = 30_000  # words and beginnings of words that toxicity is read from
 STEM_CHARS = 5  # beginnings of longer words count too, so that inflected forms share what was learnt
 
 FEATURES = ["log_words", "word_chars", "symbols", "dup_lines", "repeat_words", "capitals", "exclamations", "pipes", "digits", "stops"]
@@ -49,9 +50,17 @@ def _rates(f: str) -> list[Column]:
 
 def text_terms(text: Column) -> Column:
     """The text's words in lower case and the beginnings of its longer words, each once."""
-    words = F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{M}]+"))
-    stems = F.transform(F.filter(words, lambda w: F.length(w) > STEM_CHARS), lambda w: F.concat(F.left(w, F.lit(STEM_CHARS)), F.lit("-")))
-    return F.concat(F.array_remove(words, ""), F.array_distinct(stems))
+    stem = lambda w: F.concat(F.left(w, F.lit(STEM_CHARS)), F.lit("-"))
+    with_stems = lambda words: F.concat(words, F.transform(F.filter(words, lambda w: F.length(w) > STEM_CHARS), stem))
+    return F.array_distinct(let(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{M}]+")), with_stems))
+
+
+def telling_terms(texts: DataFrame, trait: str, count: int = TERMS) -> list[str]:
+    """The terms whose texts have the trait most unusually often or seldom, by standard deviations from the overall rate."""
+    rate = F.lit(texts.agg(F.avg(trait)).first()[0])
+    terms = texts.select(F.explode("terms").alias("term"), trait).where("term != ''").groupBy("term").agg(F.count("*").alias("n"), F.sum(trait).alias("with"))
+    surprise = F.abs(F.col("with") - F.col("n") * rate) / F.sqrt(F.col("n") * rate * (1 - rate) + 1)
+    return [r["term"] for r in terms.orderBy(surprise.desc(), "term").limit(count).collect()]
 
 
 def pooled_rates(labelled: DataFrame) -> DataFrame:
@@ -82,26 +91,29 @@ def pooled_rates(labelled: DataFrame) -> DataFrame:
     )
 
 
-def _with_chances(features: DataFrame, labelled: DataFrame, trait: str, model: LogisticRegression) -> DataFrame | None:
-    """``features`` with the chances that a document has a trait: ``{trait}_own``, ``{trait}_host``, ``{trait}_section`` and, pooled, ``trait``.
-
-    ``labelled`` marks the trait with 0 or 1 in ``is_{trait}``. Unless both occur, there is nothing to learn and the result is None.
-    """
-    marked = labelled.where(F.col(f"is_{trait}").isNotNull()).withColumn("good", F.col(f"is_{trait}"))
-    kinds = marked.agg(F.min("good").alias("low"), F.max("good").alias("high")).first()
+def _fitted(texts: DataFrame, trait: str, model: LogisticRegression) -> LogisticRegressionModel | None:
+    """The model fitted to the texts with a mark for the trait, or None unless both marks occur."""
+    kinds = texts.agg(F.min(trait).alias("low"), F.max(trait).alias("high")).first()
     if kinds["low"] != 0 or kinds["high"] != 1:
         return None
-    evidence = vector_to_array("rawPrediction")[1]
-    own = model.setLabelCol("good").fit(marked).transform(features).select(*features.columns, evidence.alias("evidence"))
-    rates = stored(pooled_rates(marked), f"{trait}-sites")
+    return model.setLabelCol(trait).setRawPredictionCol(f"{trait}_raw").setProbabilityCol("").setPredictionCol("").fit(texts.where(F.col(trait).isNotNull()))
+
+
+def _with_chances(scored: DataFrame, sites: DataFrame, trait: str) -> DataFrame:
+    """``scored`` with the chances that a document has a trait: ``{trait}_own``, ``{trait}_host``, ``{trait}_section`` and, pooled, ``{trait}_all``.
+
+    ``scored`` has the text's evidence as ``{trait}_evidence``, ``sites`` marks labelled documents with 0 or 1.
+    """
+    rates = stored(pooled_rates(sites.where(F.col(trait).isNotNull()).withColumn("good", F.col(trait))), f"{trait}-sites")
     overall = rates.agg(F.first("overall").alias("base"))
     logit = lambda p: F.log(p / (1 - p))
     chance = lambda z: 1 / (1 + F.exp(-z))
-    known = own.join(rates.drop("overall"), ["host", "section"], "left").join(F.broadcast(overall))
+    known = scored.join(rates.drop("overall"), ["host", "section"], "left").join(F.broadcast(overall))
     host_rate, section_rate = (F.coalesce(F.col(c), F.col("base")) for c in ("host_rate", "section_rate"))
+    evidence = F.col(f"{trait}_evidence")
     return known.select(
-        *features.columns, chance(F.col("evidence")).alias(f"{trait}_own"), host_rate.alias(f"{trait}_host"), section_rate.alias(f"{trait}_section"),
-        chance(F.col("evidence") + logit(section_rate) - logit(F.col("base"))).alias(trait),
+        *scored.columns, chance(evidence).alias(f"{trait}_own"), host_rate.alias(f"{trait}_host"), section_rate.alias(f"{trait}_section"),
+        chance(evidence + logit(section_rate) - logit(F.col("base"))).alias(f"{trait}_all"),
     )
 
 
@@ -109,34 +121,53 @@ def score_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
     """One row per document: own probability, host and section rates, pooled probability ``quality`` and ``kept``, then ``toxicity`` and ``toxic``.
 
     ``labels`` has the key, ``quality`` (0 or 1) and, if known, ``toxic`` (0 or
-    1); missing labels and repeated label rows are ignored. Missing texts count
-    as empty, missing hosts and sections as a group of their own. Without labels
-    of both kinds there is nothing to learn: every document is then kept with
-    quality 0.5, or its toxicity and the verdict on it are missing.
+    1); missing labels and repeated label rows are ignored. The text models are
+    fitted to about LABELLED_TEXTS documents, picked by a hash of the key; sites
+    are judged by all labels. Missing texts count as empty, missing hosts and
+    sections as a group of their own. Without labels of both kinds there is nothing
+    to learn: every document is then kept with quality 0.5, or its toxicity and
+    the verdict on it are missing.
     """
-    features = docs.select(
+    rows = docs.select(
         F.col(key).alias("doc_id"), F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
-        F.coalesce(F.col(section).cast("string"), F.lit("")).alias("section"), text_features(whole_text(text)).alias("f"), text_terms(whole_text(text)).alias("terms"),
-    ).select("doc_id", "host", "section", *_rates("f"), "terms")
-    features = HashingTF(inputCol="terms", outputCol="words", numFeatures=WORD_BUCKETS, binary=True).transform(features).drop("terms")
-    features = stored(features, "quality-features")
+        F.coalesce(F.col(section).cast("string"), F.lit("")).alias("section"), whole_text(text).alias("text"),
+    )
     mark = lambda c: F.max(F.when(F.col(c).isin(0, 1), F.col(c))).cast("double") if c in labels.columns else F.lit(None).cast("double")
-    marks = labels.groupBy(F.col(key).alias("doc_id")).agg(mark("quality").alias("is_quality"), mark("toxic").alias("is_toxicity"))
-    labelled = stored(VectorAssembler(inputCols=FEATURES, outputCol="rates").transform(features.join(marks, "doc_id")), "quality-labelled")
-    scored = VectorAssembler(inputCols=FEATURES, outputCol="rates").transform(features).select("doc_id", "host", "section", "rates", "words")
-    by_rates = LogisticRegression(featuresCol="rates", maxIter=30, regParam=1e-3)
-    # Few words are toxic: an L1 penalty leaves all others without weight.
-    by_words = LogisticRegression(featuresCol="words", maxIter=50, regParam=3e-4, elasticNetParam=1.0, standardization=False)
-    half, unknown = F.lit(0.5), F.lit(None).cast("double")
-    judged = _with_chances(scored, labelled, "quality", by_rates)
-    if judged is None:
-        judged = scored.select("*", *[half.alias(c) for c in ("quality_own", "quality_host", "quality_section", "quality")])
-    both = _with_chances(judged, labelled, "toxicity", by_words)
-    if both is None:
-        both = judged.withColumn("toxicity", unknown)
-    return both.select(
-        "doc_id", F.col("quality_own").alias("own_quality"), F.col("quality_host").alias("host_rate"), F.col("quality_section").alias("section_rate"),
-        "quality", (F.col("quality") >= KEEP_FROM).alias("kept"), "toxicity", (F.col("toxicity") >= TOXIC_FROM).alias("toxic"),
+    marks = stored(labels.groupBy(F.col(key).alias("doc_id")).agg(mark("quality").alias("quality"), mark("toxic").alias("toxicity")), "quality-marks")
+    share = F.lit(LABELLED_TEXTS / max(1, marks.count()))
+    picked = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(1 << 30) < share)
+
+    def with_features(texts: DataFrame) -> DataFrame:
+        read = texts.select("*", text_features(F.col("text")).alias("f"), text_terms(F.col("text")).alias("terms"))
+        return VectorAssembler(inputCols=FEATURES, outputCol="rates").transform(read.select(*[c for c in texts.columns if c != "text"], *_rates("f"), "terms"))
+
+    learnt = stored(with_features(rows.select("doc_id", "text").join(F.broadcast(picked), "doc_id")), "quality-learnt")
+    scored = with_features(rows)
+    by_rates = _fitted(learnt, "quality", LogisticRegression(featuresCol="rates", maxIter=30, regParam=1e-3))
+    if by_rates:
+        scored = by_rates.transform(scored)
+    toxic = learnt.where("toxicity IS NOT NULL")
+    words = telling_terms(toxic, "toxicity") if toxic.where("toxicity = 1").limit(1).count() else []
+    by_words = None
+    if words:
+        counter = CountVectorizerModel.from_vocabulary(words, inputCol="terms", outputCol="words", binary=True)
+        # Few words are toxic: an L1 penalty leaves all others without weight.
+        by_words = _fitted(
+            stored(counter.transform(toxic).select("words", "toxicity"), "quality-words"), "toxicity",
+            LogisticRegression(featuresCol="words", maxIter=50, regParam=3e-4, elasticNetParam=1.0, standardization=False),
+        )
+    if by_words:
+        scored = by_words.transform(counter.transform(scored))
+    fitted = [trait for trait, model in (("quality", by_rates), ("toxicity", by_words)) if model]
+    scored = scored.select("doc_id", "host", "section", *[vector_to_array(f"{t}_raw")[1].alias(f"{t}_evidence") for t in fitted])
+    sites = rows.select("doc_id", "host", "section").join(marks, "doc_id")
+    for trait in fitted:
+        scored = _with_chances(scored, sites, trait)
+    known = lambda column, otherwise: F.col(column) if column in scored.columns else F.lit(otherwise).cast("double")
+    quality, toxicity = known("quality_all", 0.5), known("toxicity_all", None)
+    return scored.select(
+        "doc_id", known("quality_own", 0.5).alias("own_quality"), known("quality_host", 0.5).alias("host_rate"), known("quality_section", 0.5).alias("section_rate"),
+        quality.alias("quality"), (quality >= KEEP_FROM).alias("kept"), toxicity.alias("toxicity"), (toxicity >= TOXIC_FROM).alias("toxic"),
     )
 
 
