@@ -57,7 +57,9 @@ def _joined(pool: np.ndarray, places: np.ndarray, which: np.ndarray) -> tuple[np
     """The stretches ``which`` of ``pool`` in a row, and where each starts; stretch i lies between ``places`` i and i + 1."""
     sizes = np.diff(places)[which]
     ends = np.concatenate([[0], np.cumsum(sizes)])
-    return pool[np.repeat(places[which] - ends[:-1], sizes) + np.arange(ends[-1])], ends
+    source = np.repeat((places[which] - ends[:-1]).astype(np.int32), sizes)
+    source += np.arange(ends[-1], dtype=np.int32)
+    return pool[source], ends
 
 
 # Kinds of bytes in words that are easy to cut. Letters are a-z and à-ÿ, whose first byte is 0xC3. All else leaves a word
@@ -72,18 +74,27 @@ _KINDS[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), 0xC3, *r
 
 def runs_of(words: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The runs of all words in a row, in lower case; where each word's runs start; and which runs the tokenizer does not cut further."""
-    data, offsets = np.frombuffer(b"".join(words.cast(pa.binary()).to_pylist()), np.uint8), np.concatenate([[0], np.cumsum(pc.binary_length(words))])
-    kind, accented = _KINDS[data], np.concatenate([[False], data[:-1] == 0xC3])[: len(data)]
-    kind[accented & ((data == 0x97) | (data == 0xB7))] = 0  # the signs for times and divided by
-    faults = np.concatenate([[0], np.cumsum(kind == 0)])[offsets]
-    plain = np.repeat(faults[1:] == faults[:-1], np.diff(offsets))
-    capital = (data >= ord("A")) & (data <= ord("Z")) | accented & (data < 0x9F)
-    starts = plain & ((kind == _DIGIT) | (kind != np.concatenate([[0], kind[:-1]])[: len(data)]))
-    starts[offsets[:-1][np.diff(offsets) > 0]] = True
+    offsets = np.frombuffer(words.buffers()[1], np.int32)[words.offset :][: len(words) + 1]
+    data = np.frombuffer(words.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]].copy()
+    offsets = offsets - offsets[0]
+    kind = _KINDS[data]
+    second = np.flatnonzero(data[:-1] == 0xC3) + 1  # of the two bytes of à-ÿ
+    kind[second[(data[second] == 0x97) | (data[second] == 0xB7)]] = 0  # the signs for times and divided by
+    filled = np.flatnonzero(np.diff(offsets))
+    easy = np.zeros(len(words), bool)
+    if len(filled):
+        easy[filled] = np.minimum.reduceat(kind, offsets[filled]) > 0
+    plain = np.repeat(easy, np.diff(offsets))
+    starts = kind == _DIGIT
+    starts[1:] |= kind[1:] != kind[:-1]
+    starts &= plain
+    starts[offsets[filled]] = True
+    second = second[(data[second] < 0x9F) & plain[second]]
+    data[second] += 32
+    data[(data - ord("A") < 26) & plain] += 32  # unsigned: anything below A is far above 26
     cuts = np.flatnonzero(starts)
-    places = pa.py_buffer(np.append(cuts, len(data)).astype(np.int32))
-    runs = pa.Array.from_buffers(pa.string(), len(cuts), [None, places, pa.py_buffer(data + 32 * (capital & plain).astype(np.uint8))])
-    return runs, np.searchsorted(cuts, offsets), plain[cuts]
+    runs = pa.Array.from_buffers(pa.string(), len(cuts), [None, pa.py_buffer(np.append(cuts, len(data)).astype(np.int32)), pa.py_buffer(data)])
+    return runs, np.concatenate([[0], np.cumsum(starts)])[offsets], plain[cuts]
 
 
 class WordEncoder:
@@ -95,7 +106,12 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer, runs: bool):
+        from tokenizers import Tokenizer, pre_tokenizers
+
         self.tokenizer, self.runs = tokenizer, runs
+        # Runs are in the tokenizer's normal form already, so its model needs no other step than to read them as bytes.
+        self.model = Tokenizer(tokenizer.model)
+        self.model.pre_tokenizer = pre_tokenizers.Sequence([pre_tokenizers.WhitespaceSplit(), pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary = tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
@@ -128,7 +144,10 @@ class WordEncoder:
         return np.fromiter((self.numbers[p] for p in parts), np.int64, len(parts))
 
     def _learn(self, parts: list[str], together: bool) -> None:
-        coded = self.tokenizer.encode_batch_fast([" ".join(parts)] if together else parts, add_special_tokens=False)
+        if together:
+            coded = self.model.encode_batch_fast([" ".join(parts)], add_special_tokens=False)
+        else:
+            coded = self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)
         ids = np.array([i for c in coded for i in c.ids], "<u4")
         ends = np.flatnonzero(self.closes[ids]) + 1 if together else np.cumsum([len(c.ids) for c in coded])
         if len(ends) != len(parts):
