@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,9 +30,10 @@ FEATURES = ["log_words", "word_chars", "symbols", "dup_lines", "repeat_words", "
 def text_features(text: Column) -> Column:
     """A struct of rates that tell prose from junk; all are 0 for an empty text except ``log_words``, which is then 0 too."""
     count = lambda pattern: F.regexp_count(text, F.lit(pattern)).cast("double")
+    single = lambda char: (F.length(text) - F.length(F.replace(text, F.lit(char), F.lit("")))).cast("double")
     return F.struct(
-        rule_counts(text).alias("c"), F.length(text).alias("chars"), count(r"\p{Lu}").alias("capitals"), count("!").alias("exclamations"),
-        count(r"\|").alias("pipes"), count("[0-9]").alias("digits"), count(r"[.?]").alias("stops"),
+        rule_counts(text).alias("c"), F.length(text).alias("chars"), count(r"\p{Lu}").alias("capitals"), single("!").alias("exclamations"),
+        single("|").alias("pipes"), count("[0-9]").alias("digits"), (single(".") + single("?")).alias("stops"),
     )
 
 
@@ -49,10 +49,17 @@ def _rates(f: str) -> list[Column]:
 
 
 def text_terms(text: Column) -> Column:
-    """The text's words in lower case and the beginnings of its longer words, each once."""
+    """The text's words in lower case and the beginnings of its longer words; these can repeat."""
     stem = lambda w: F.concat(F.left(w, F.lit(STEM_CHARS)), F.lit("-"))
     with_stems = lambda words: F.concat(words, F.transform(F.filter(words, lambda w: F.length(w) > STEM_CHARS), stem))
-    return F.array_distinct(let(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{M}]+")), with_stems))
+    return let(F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{M}]+")), with_stems)
+
+
+def weight_of(terms: Column, weights: dict[str, float]) -> Column:
+    """The sum of the weights of all terms that occur, each counted once."""
+    known = F.array_intersect(terms, F.lit(list(weights)))
+    table = F.create_map(*[F.lit(x) for item in weights.items() for x in item])
+    return F.aggregate(known, F.lit(0.0), lambda total, term: total + table[term])
 
 
 def telling_terms(texts: DataFrame, trait: str, count: int = TERMS) -> list[str]:
@@ -96,7 +103,7 @@ def _fitted(texts: DataFrame, trait: str, model: LogisticRegression) -> Logistic
     kinds = texts.agg(F.min(trait).alias("low"), F.max(trait).alias("high")).first()
     if kinds["low"] != 0 or kinds["high"] != 1:
         return None
-    return model.setLabelCol(trait).setRawPredictionCol(f"{trait}_raw").setProbabilityCol("").setPredictionCol("").fit(texts.where(F.col(trait).isNotNull()))
+    return model.setLabelCol(trait).fit(texts.where(F.col(trait).isNotNull()))
 
 
 def _with_chances(scored: DataFrame, sites: DataFrame, trait: str) -> DataFrame:
@@ -137,18 +144,16 @@ def score_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
     share = F.lit(LABELLED_TEXTS / max(1, marks.count()))
     picked = marks.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / F.lit(1 << 30) < share)
 
-    def with_features(texts: DataFrame) -> DataFrame:
-        read = texts.select("*", text_features(F.col("text")).alias("f"), text_terms(F.col("text")).alias("terms"))
-        return VectorAssembler(inputCols=FEATURES, outputCol="rates").transform(read.select(*[c for c in texts.columns if c != "text"], *_rates("f"), "terms"))
-
-    learnt = stored(with_features(rows.select("doc_id", "text").join(F.broadcast(picked), "doc_id")), "quality-learnt")
-    scored = with_features(rows)
-    by_rates = _fitted(learnt, "quality", LogisticRegression(featuresCol="rates", maxIter=30, regParam=1e-3))
+    picked = rows.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
+    read = picked.select("quality", "toxicity", text_features(F.col("text")).alias("f"), F.array_distinct(text_terms(F.col("text"))).alias("terms"))
+    learnt = stored(read.select("quality", "toxicity", *_rates("f"), "terms"), "quality-learnt")
+    as_vector = VectorAssembler(inputCols=FEATURES, outputCol="rates")
+    by_rates = _fitted(as_vector.transform(learnt), "quality", LogisticRegression(featuresCol="rates", maxIter=30, regParam=1e-3))
+    evidence = {}
     if by_rates:
-        scored = by_rates.transform(scored)
+        evidence["quality"] = sum((F.col(c) * float(w) for c, w in zip(FEATURES, by_rates.coefficients)), F.lit(by_rates.intercept))
     toxic = learnt.where("toxicity IS NOT NULL")
     words = telling_terms(toxic, "toxicity") if toxic.where("toxicity = 1").limit(1).count() else []
-    by_words = None
     if words:
         counter = CountVectorizerModel.from_vocabulary(words, inputCol="terms", outputCol="words", binary=True)
         # Few words are toxic: an L1 penalty leaves all others without weight.
@@ -156,12 +161,13 @@ def score_documents(docs: DataFrame, labels: DataFrame, key: str = "doc_id", tex
             stored(counter.transform(toxic).select("words", "toxicity"), "quality-words"), "toxicity",
             LogisticRegression(featuresCol="words", maxIter=50, regParam=3e-4, elasticNetParam=1.0, standardization=False),
         )
-    if by_words:
-        scored = by_words.transform(counter.transform(scored))
-    fitted = [trait for trait, model in (("quality", by_rates), ("toxicity", by_words)) if model]
-    scored = scored.select("doc_id", "host", "section", *[vector_to_array(f"{t}_raw")[1].alias(f"{t}_evidence") for t in fitted])
+        if by_words:
+            weights = {w: float(c) for w, c in zip(words, by_words.coefficients.toArray()) if c}
+            evidence["toxicity"] = F.lit(by_words.intercept) + (weight_of(text_terms(F.col("text")), weights) if weights else 0.0)
+    scored = rows.select("doc_id", "host", "section", "text", text_features(F.col("text")).alias("f")).select("doc_id", "host", "section", "text", *_rates("f"))
+    scored = scored.select("doc_id", "host", "section", *[e.alias(f"{trait}_evidence") for trait, e in evidence.items()])
     sites = rows.select("doc_id", "host", "section").join(marks, "doc_id")
-    for trait in fitted:
+    for trait in evidence:
         scored = _with_chances(scored, sites, trait)
     known = lambda column, otherwise: F.col(column) if column in scored.columns else F.lit(otherwise).cast("double")
     quality, toxicity = known("quality_all", 0.5), known("toxicity_all", None)
