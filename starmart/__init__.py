@@ -16,4 +16,4 @@ Subpackages:
 - ``streaming``: Structured Streaming jobs over the delta files.
 """
 
-__version__ = "0.3.0"
+__version__ = "0.4.0"

@@ -22,11 +22,11 @@ from pyspark.sql import functions as F
 from starmart.functions.keys import UNKNOWN_KEY, join_key
 from starmart.operators import incremental
 from starmart.plans import deltas as deltas_sql
-from starmart.plans import marts, staging
+from starmart.plans import marts, order_feeds, staging
 from starmart.plans.checks import CHECKS, Layers
 from starmart.plans.clock import EXTRACT_CLOCK, Clock
 from starmart.plans.deliveries import next_delivery_reader, next_delivery_sql
-from starmart.schemas import BRONZE_DDL, EXTRACTS, FACT_COLUMNS, GOLD_DDL, SILVER_DDL
+from starmart.schemas import BRONZE_DDL, EXTRACTS, FACT_COLUMNS, GOLD_DDL, LINE_CHANGES_DDL, SILVER_DDL
 from starmart.session import work_folder
 from starmart.sources import csv as csv_source
 from starmart.sources import delta_files, storage
@@ -322,14 +322,25 @@ def write_fact_month_partitioned(spark: SparkSession, fact: DataFrame, path: str
 # ------------------------------------------------------------ incremental
 
 
+# What an incremental run remembers: the lines and changes taken in, which feed spoke last on each order, and the marks.
+STATE_DDL = {
+    "delivered_lines": DELIVERED_DDL, "line_changes": LINE_CHANGES_DDL, "order_ledger": order_feeds.LEDGER_DDL, "high_water_mark": MARK_DDL,
+}
+
+
 def reset_incremental_state(spark: SparkSession, wh: Warehouse) -> None:
-    for name, ddl in (("delivered_lines", DELIVERED_DDL), ("high_water_mark", MARK_DDL)):
+    """Forget both feeds, so that the next runs apply them to the new fact from the start."""
+    for name, ddl in STATE_DDL.items():
         storage.staged_replace(spark, spark.createDataFrame([], ddl), wh.path("state", name), wh.scratch)
 
 
+def state(spark: SparkSession, wh: Warehouse, name: str) -> DataFrame:
+    return spark.read.schema(STATE_DDL[name]).parquet(wh.path("state", name))
+
+
 def delivered_lines(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The delta lines that earlier runs have applied or rejected."""
-    return spark.read.schema(DELIVERED_DDL).parquet(wh.path("state", "delivered_lines"))
+    return state(spark, wh, "delivered_lines")
 
 
 def applied_files(spark: SparkSession, wh: Warehouse) -> DataFrame:
@@ -341,21 +352,38 @@ def applied_files(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 def stored_mark(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The mark recorded last."""
-    marks = spark.read.schema(MARK_DDL).parquet(wh.path("state", "high_water_mark"))
-    return marks.orderBy(F.desc("recorded_at")).limit(1).select("mark", "rows")
+    return state(spark, wh, "high_water_mark").orderBy(F.desc("recorded_at")).limit(1).select("mark", "rows")
 
 
 def current_sales(spark: SparkSession, wh: Warehouse, base: DataFrame) -> DataFrame:
-    """The staged lines behind the stored fact: each order's latest delivery, or its lines in the base extract."""
-    delivered = delivered_lines(spark, wh).where("accepted")
-    latest = incremental.last_delivery_per_key(delivered, ["sls_ord_num"], ["delivered_at", "file_name"])
-    return incremental.rows_of_keys(base, delivered, ["sls_ord_num"], "left_anti").unionByName(stage_delta_lines(latest))
+    """The staged lines behind the stored fact: of each order what the feeds last said, or its lines in the base extract."""
+    ledger = state(spark, wh, "order_ledger")
+    decided = order_feeds.decided_lines(ledger, delivered_lines(spark, wh), state(spark, wh, "line_changes"))
+    return incremental.rows_of_keys(base, ledger, order_feeds.ORDER, "left_anti").unionByName(decided)
 
 
-def stage_delta_lines(accepted: DataFrame) -> DataFrame:
-    """Accepted delta lines staged like the sales extract, stamped with their delivery time."""
-    rows = accepted.select(*delta_files.SALES_COLUMNS, F.col("delivered_at").alias("dwh_create_date"))
-    return staging.stage_sales(rows, run_ts=EXTRACT_CLOCK.run_ts)
+def apply_feed(spark: SparkSession, wh: Warehouse, new: DataFrame, log: str, named: DataFrame, time: str, feed: str) -> tuple[list[object], object]:
+    """Bring every order that ``named`` rows of a feed speak of up to date; return the rewritten months and the newest stamp.
+
+    ``new`` rows go to the feed's log. Each order is built from all that both
+    feeds have said about it. The merge comes first, then the ledger, then the
+    log: a job that stops in between takes the rows in again, which gives the
+    same fact.
+    """
+    logs = {name: state(spark, wh, name) for name in ("delivered_lines", "line_changes")}
+    logs[log] = logs[log].unionByName(new)
+    entries = order_feeds.ledger_entries(named, time, feed)
+    ledger = incremental.rows_of_keys(state(spark, wh, "order_ledger"), named, order_feeds.ORDER).unionByName(entries)
+    lines = order_feeds.decided_lines(ledger, logs["delivered_lines"], logs["line_changes"])
+    observed = Observation("batch_stamps")
+    months = incremental.merge_into_month_table(
+        spark, wh.path("gold", "fact_sales"), marts.fact_sales(lines, *dimension_rows(spark, wh)), FACT_KEYS, FACT_COLUMNS, wh.scratch,
+        removals=named.select(F.col("sls_ord_num").alias("order_number")), cluster_by=FACT_CLUSTER,
+        observe=(observed, [F.max("dwh_create_date").alias("mark")]),
+    )
+    entries.write.mode("append").parquet(wh.path("state", "order_ledger"))
+    new.write.mode("append").parquet(wh.path("state", log))
+    return months, observed.get.get("mark")
 
 
 def delta_batch(accepted: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
@@ -364,8 +392,7 @@ def delta_batch(accepted: DataFrame, products: DataFrame, customers: DataFrame)
     Files order by (delivered_at, file_name); an order keeps only the lines
     of the last file containing it, repeats included.
     """
-    latest = incremental.last_delivery_per_key(accepted, ["sls_ord_num"], ["delivered_at", "file_name"])
-    return marts.fact_sales(stage_delta_lines(latest), products, customers)
+    return marts.fact_sales(order_feeds.latest_deliveries(accepted), products, customers)
 
 
 def apply_delta_files(
@@ -379,9 +406,8 @@ def apply_delta_files(
     A line is known by its file and number, so a file may arrive in parts.
     Each order that new lines name is built from all its delivered lines,
     old and new: its latest delivery counts, whatever order the files arrive
-    in. The new lines are recorded after the merge, rejected ones with their
-    reason. The merge is idempotent, so a job that stops between the two
-    gives the same fact when the lines are applied again. Returns the
+    in, unless the feed of line changes has spoken of it since. New lines are
+    recorded after the merge, rejected ones with their reason. Returns the
     touched months.
     """
     seen = delivered_lines(spark, wh)
@@ -389,22 +415,14 @@ def apply_delta_files(
     parsed = delta_files.parse_delta_lines(lines.dropDuplicates(position), keep_source=True)
     staged = storage.stage_rows(parsed.join(seen.select(*position), position, "left_anti"), wh.scratch, "deltas")
     new = spark.read.schema(DELIVERED_DDL).parquet(staged)
-    months, stamps = [], None
+    months, stamp = [], None
     try:
         if not new.isEmpty():
             delta_files.enforce_reject_limit(new.select(*lines.columns), max_rejects)
-            accepted = new.where("accepted")
-            known = incremental.rows_of_keys(seen.where("accepted"), accepted, ["sls_ord_num"]).unionByName(accepted)
-            observed = Observation("batch_stamps")
-            months = incremental.merge_into_month_table(
-                spark, wh.path("gold", "fact_sales"), delta_batch(known, *dimension_rows(spark, wh)), FACT_KEYS, FACT_COLUMNS,
-                wh.scratch, cluster_by=FACT_CLUSTER, observe=(observed, [F.max("dwh_create_date").alias("mark")]),
-            )
-            stamps = observed.get.get("mark")
-            new.write.mode("append").parquet(wh.path("state", "delivered_lines"))
+            months, stamp = apply_feed(spark, wh, new, "delivered_lines", new.where("accepted"), "delivered_at", order_feeds.DELTA_FILES)
         elif not stored_mark(spark, wh).isEmpty():
             return []
-        record_high_water_mark(spark, wh, stamps)
+        record_high_water_mark(spark, wh, stamp)
     finally:
         storage.remove_staging(spark, staged)
     return months
@@ -470,7 +488,7 @@ def replay_report(base_fact: DataFrame, lines: DataFrame, products: DataFrame, c
     """
     accepted = delta_files.accepted_lines(lines).withColumn("day", F.to_date("delivered_at"))
     day_last = incremental.last_delivery_per_key(accepted, ["sls_ord_num", "day"], ["delivered_at", "file_name"])
-    staged = stage_delta_lines(day_last).withColumn("day", F.to_date("dwh_create_date"))
+    staged = order_feeds.stage_lines(day_last, "delivered_at").withColumn("day", F.to_date("dwh_create_date"))
     fact_lines = marts.sales_star(staged.drop("day"), products, customers)
     per_day = fact_lines.groupBy("order_number", F.to_date("dwh_create_date").alias("day")).agg(F.count(F.lit(1)).alias("rows"))
     touched = per_day.select("order_number").distinct()

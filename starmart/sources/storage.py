@@ -10,11 +10,14 @@ The sales fact is partitioned by order month and range-clustered by
 (month, customer_key, product_key), so each file holds a narrow key range
 and Parquet min/max statistics skip files for key lookups. Months are
 rewritten selectively with dynamic partition overwrite; a month whose rows
-all moved away is emptied with a static overwrite.
+all moved away is emptied with a static overwrite. A note kept while months are
+being replaced lets the next job finish what a stopped one began.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+import json
 import uuid
 from collections.abc import Sequence
 
@@ -26,6 +29,8 @@ from starmart.functions.dates import month_start
 MONTH_COLUMN = "order_month"
 # The column of a table's hash buckets ends in their number, so that a merge always uses the table's own.
 BUCKET_PREFIX = "order_bucket_of_"
+# Folder in a table for notes on replacements under way; readers of the table skip names that begin with an underscore.
+NOTES = "_replacements"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -249,55 +254,74 @@ def overwrite_partitions(
         spark.catalog.dropTempView(view)
 
 
-def overwrite_months(
+def _write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file that exists either whole or not at all."""
+    part, fs = _fs(spark, f"{path}.part")
+    out = fs.create(part, True)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    if not fs.rename(part, _fs(spark, path)[0]):
+        raise OSError(f"cannot write {path}")
+
+
+def replace_partitions(
     spark: SparkSession,
     staged_path: str,
     table_path: str,
-    touched: Sequence[object],
+    touched: Sequence[tuple],
     columns: Sequence[str],
-    month_col: str = MONTH_COLUMN,
+    partition_cols: Sequence[str],
     cluster_by: Sequence[str] = (),
 ) -> None:
-    """Rewrite the ``touched`` months of a month-partitioned table from staged rows."""
-    overwrite_partitions(spark, staged_path, table_path, [(m,) for m in touched], columns, [month_col], cluster_by)
+    """``overwrite_partitions`` that can be taken up again: a note in the table tells what is being replaced, and by what.
 
-
-def append_rows(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
+    Should the job stop between two partitions, the staged rows and the note
+    stay, and ``finish_replacements`` completes the work.
+    """
+    spec = {
+        "staged_path": staged_path, "touched": [[v.isoformat() if hasattr(v, "isoformat") else v for v in t] for t in touched],
+        "columns": list(columns), "partition_cols": list(partition_cols), "cluster_by": list(cluster_by),
+    }
+    note = f"{table_path.rstrip('/')}/{NOTES}/{uuid.uuid4().hex}.json"
+    _write_text(spark, note, json.dumps(spec))
+    overwrite_partitions(spark, staged_path, table_path, touched, columns, partition_cols, cluster_by)
+    path, fs = _fs(spark, note)
+    fs.delete(path, False)
+
+
+def finish_replacements(spark: SparkSession, table_path: str) -> int:
+    """Complete the replacements of partitions that an earlier job began; return their number.
+
+    Every writer of a table calls this first. The earlier job's files are
+    left in place, and a mark beside its note says that it is done.
+    """
+    folder, fs = _fs(spark, f"{table_path.rstrip('/')}/{NOTES}")
+    if not fs.exists(folder):
+        return 0
+    found = sorted(f.getPath().toString() for f in fs.listStatus(folder))
+    open_ = [n for n in found if n.endswith(".json") and f"{n}.done" not in found]
+    for note in open_:
+        stream = fs.open(_fs(spark, note)[0])
+        spec = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+        stream.close()
+        touched = [tuple(_dt.date.fromisoformat(v) if isinstance(v, str) else v for v in t) for t in spec.pop("touched")]
+        overwrite_partitions(spark, table_path=table_path, touched=touched, **spec)
+        _write_text(spark, f"{note}.done", "")
+    if open_:
+        spark.catalog.refreshByPath(table_path)
+    return len(open_)
 
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def full_refresh(spark: SparkSession, df: DataFrame, path: str, scratch: str, columns: Sequence[str] | None = None) -> int:
-    """Truncate and reload a table with ``df``, in the table's declared column order."""
-    return staged_replace(spark, df.select(*(columns or df.columns)), path, scratch)
-
-
 def materialize_table(spark: SparkSession, df: DataFrame, path: str, scratch: str) -> DataFrame:
     """Store a query's rows as a table (schema included) and return the stored table."""
     staged_replace(spark, df, path, scratch)
     return spark.read.parquet(path)
 
 
-def write_month_partitioned(
-    spark: SparkSession, df: DataFrame, path: str, scratch: str, date_col: str = "order_date",
-    cluster_by: Sequence[str] = ("customer_key", "product_key"), key_col: str = "order_number", buckets: int = 0,
-) -> int:
-    """Store rows partitioned by the month of ``date_col`` (and key buckets) and clustered by ``cluster_by``."""
-    return staged_replace(
-        spark, with_partitions(df, date_col, key_col, buckets), path, scratch, partition_columns(buckets), cluster_by
-    )
-
-
-def write_clustered(
-    spark: SparkSession, df: DataFrame, path: str, scratch: str, cols: Sequence[str], partition_cols: Sequence[str] = ()
-) -> int:
-    """Store rows range-clustered by ``cols`` within optional partition columns."""
-    return staged_replace(spark, df, path, scratch, partition_cols, cols)
-
-
 def input_fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
     """A digest of the files under ``paths`` (names, sizes, modification times).
 

@@ -20,7 +20,7 @@ SOURCES = {
 # Ending of the table name of an extract's next delivery.
 NEXT = "_next"
 
-_FEEDS = {"crm_sales_delta_lines": DELTA_LINES_DDL, "crm_sales_line_changes": LINE_CHANGES_DDL}
+_FEEDS = {"crm_sales_delta_lines": DELTA_LINES_DDL, "crm_sales_resent_lines": DELTA_LINES_DDL, "crm_sales_line_changes": LINE_CHANGES_DDL}
 
 
 def table_path(root: str, table: str) -> str:

@@ -18,7 +18,7 @@ from starmart.session import local_session
 
 EXTRACT_TABLES = [
     "crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101",
-    "erp_px_cat_g1v2", "crm_sales_delta_lines", "crm_sales_line_changes",
+    "erp_px_cat_g1v2", "crm_sales_delta_lines", "crm_sales_line_changes", "crm_sales_resent_lines",
     "crm_cust_info_next", "crm_prd_info_next", "erp_cust_az12_next", "erp_loc_a101_next",
 ]
 

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.plans import deliveries, line_changes, procedural, warehouse
+from starmart.plans import deliveries, line_changes, order_feeds, procedural, warehouse
 from starmart.plans.clock import EXTRACT_CLOCK
 from starmart.plans.warehouse import Warehouse
 from starmart.schemas import LINE_CHANGES_DDL
@@ -80,7 +80,7 @@ def test_remaining_lines(spark):
         change(8, "I", "C", 1, 80), change(9, "D", "C", 1),
         change(10, "D", "D", None), change(11, "I", "D", None, 110),
     ]
-    left = line_changes.remaining_lines(spark.createDataFrame(changes, LINE_CHANGES_DDL)).collect()
+    left = order_feeds.remaining_lines(spark.createDataFrame(changes, LINE_CHANGES_DDL)).collect()
     assert sorted((r.sls_ord_num, r.sls_sales, r.dwh_create_date.second) for r in left) == [("A", 30, 3), ("B", 70, 7), ("D", 110, 11)]
 
 
@@ -93,6 +93,39 @@ def test_line_changes_may_arrive_late_and_repeated(spark, scratch, tiny):
     assert_rows_equal(wh.fact(spark).toPandas(), line_changes.run_apply_order_line_changes(spark, tiny).toPandas())
 
 
+def test_both_feeds_agree_in_any_order_and_survive_new_dimensions_and_a_rebuild(spark, scratch, tiny):
+    deltas = delta_files.read_delta_lines(spark, tiny).unionByName(line_changes.read_extract(spark, tiny, "crm_sales_resent_lines"))
+    changes = line_changes.read_extract(spark, tiny, "crm_sales_line_changes")
+    want = line_changes.run_supersede_line_feed(spark, tiny).toPandas()
+    wh = built(spark, scratch, tiny)
+    line_changes.apply_order_line_changes(spark, wh, changes)
+    warehouse.apply_delta_files(spark, wh, deltas.where("line_no % 2 = 0"))
+    warehouse.apply_delta_files(spark, wh, deltas)
+    assert_rows_equal(wh.fact(spark).toPandas(), want)
+    # New dimensions re-key the lines that the feeds left, not those of the extract.
+    silver = warehouse.silver_models(deliveries.next_delivery_reader(spark, tiny), EXTRACT_CLOCK)
+    warehouse.refresh_dimensions(spark, wh, silver)
+    attributes = [c for c in want.columns if not c.endswith("_key")]
+    assert_rows_equal(wh.fact(spark).select(*attributes).toPandas(), want[attributes])
+    # A full build forgets both feeds, so they apply again.
+    warehouse.build_full_from_extracts(spark, wh, tiny)
+    line_changes.apply_both_feeds(spark, wh, deltas, changes)
+    assert_rows_equal(wh.fact(spark).toPandas(), want)
+
+
+def test_the_later_word_on_an_order_wins(spark):
+    day = lambda n: dt.datetime(2025, 1, n)
+    line = lambda order, at, amount: ("f", 2, True, None, order, "P", 1, 20240105, None, None, amount, 1, amount, at, "")
+    delivered = spark.createDataFrame([line("A", day(3), 1), line("B", day(5), 2), line("C", day(4), 3), line("D", day(6), 4), line(None, day(2), 5)], warehouse.DELIVERED_DDL)
+    said = lambda seq, at, op, order: (seq, at, op, order, None if op == "D" else 1, "P", 1, 20240105, None, None, 10 * seq, 1, 10 * seq)
+    changes = spark.createDataFrame([said(1, day(4), "I", "A"), said(2, day(4), "I", "B"), said(3, day(4), "U", "C"), said(4, day(7), "D", "D")], LINE_CHANGES_DDL)
+    ledger = order_feeds.ledger_entries(delivered, "delivered_at", order_feeds.DELTA_FILES).unionByName(
+        order_feeds.ledger_entries(changes, "changed_at", order_feeds.LINE_CHANGES)
+    )
+    rows = order_feeds.decided_lines(ledger, delivered, changes).collect()
+    assert {(r.sls_ord_num, r.sls_sales) for r in rows} == {("A", 10), ("B", 2), ("C", 30), (None, 5)} and len(rows) == 4
+
+
 def test_customer_versions_close_the_day_before_a_delivery(spark):
     ddl = "id bigint, country string"
     first = deliveries.first_versions(spark.createDataFrame([(1, "France"), (2, None), (3, "Spain")], ddl), "2025-01-01")

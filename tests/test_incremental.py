@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import UNKNOWN_KEY
@@ -145,3 +146,25 @@ def test_bucketed_merge_rewrites_only_touched_buckets(spark, scratch):
     assert len(untouched) >= len(before) - 3
     folders = {os.path.relpath(f, path).split(os.sep)[0] for f in after}
     assert "order_month=2020-04-01" in folders
+
+
+def test_a_merge_that_stopped_between_two_months_is_completed(spark, scratch, monkeypatch):
+    rows = [("A", D(2020, 1, 5), 1), ("B", D(2020, 1, 7), 2), ("C", D(2020, 2, 7), 3), ("N", None, 4), ("E", D(2020, 4, 1), 5)]
+    path = stored(spark, scratch, rows)
+    overwrite, batch = storage.overwrite_partitions, fact_rows(spark, [("A", D(2020, 2, 1), 6), ("N", D(2020, 1, 1), 7), ("E", D(2020, 2, 2), 8)])
+
+    def stops(spark, staged_path, table_path, *args, **kwargs):
+        for name in os.listdir(f"{table_path}/order_month=2020-01-01"):  # removed, but not yet written anew
+            os.remove(f"{table_path}/order_month=2020-01-01/{name}")
+        raise RuntimeError("executor lost")
+
+    monkeypatch.setattr(storage, "overwrite_partitions", stops)
+    with pytest.raises(RuntimeError, match="executor lost"):
+        incremental.merge_into_month_table(spark, path, batch, ["order_number"], FACT_COLUMNS, scratch)
+    monkeypatch.setattr(storage, "overwrite_partitions", overwrite)
+    want = bag([("A", D(2020, 2, 1), 6), ("B", D(2020, 1, 7), 2), ("C", D(2020, 2, 7), 3), ("N", D(2020, 1, 1), 7), ("E", D(2020, 2, 2), 8)])
+    assert storage.finish_replacements(spark, path) == 1
+    assert multiset(spark.read.parquet(path)) == want
+    assert storage.finish_replacements(spark, path) == 0
+    incremental.merge_into_month_table(spark, path, batch, ["order_number"], FACT_COLUMNS, scratch)
+    assert multiset(spark.read.parquet(path)) == want
