@@ -7,7 +7,7 @@ with its distinct keys, so a repeated dimension key never multiplies rows.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +22,48 @@ def _any(conds: Sequence[Column]) -> Column:
     return out
 
 
+# Conditions on single rows. NULL means that the row does not fail.
+
+
+def is_missing(*cols: str) -> Column:
+    return _any([F.col(c).isNull() for c in cols])
+
+
+def is_untrimmed(*cols: str) -> Column:
+    return _any([F.coalesce(F.col(c) != F.trim(F.col(c)), F.lit(False)) for c in cols])
+
+
+def is_negative_or_missing(col: str) -> Column:
+    return (F.col(col) < 0) | F.col(col).isNull()
+
+
+def ends_early(start: str, end: str) -> Column:
+    return F.col(end) < F.col(start)
+
+
+def is_after(first: str, later: Sequence[str]) -> Column:
+    return _any([F.col(first) > F.col(c) for c in later])
+
+
+def is_inconsistent(sales: str, qty: str, price: str) -> Column:
+    """The amount is not quantity times price, or one of them is missing or not positive."""
+    s, q, p = F.col(sales), F.col(qty), F.col(price)
+    return (
+        F.coalesce(s != q.cast("bigint") * p.cast("bigint"), F.lit(False))
+        | s.isNull() | q.isNull() | p.isNull()
+        | (s <= 0) | (q <= 0) | (p <= 0)
+    )
+
+
+def is_outside(col: str, lo: str, hi: str) -> Column:
+    return (F.col(col) < F.lit(lo).cast("date")) | (F.col(col) > F.lit(hi).cast("date"))
+
+
+def with_failed_checks(df: DataFrame, checks: Mapping[str, Column], out: str = "failed_checks") -> DataFrame:
+    """Add the names of all checks that a row fails, ascending; every condition is evaluated in the same scan."""
+    return df.withColumn(out, F.array_compact(F.array(*[F.when(checks[name], F.lit(name)) for name in sorted(checks)])))
+
+
 def duplicate_key_counts(df: DataFrame, keys: Sequence[str], count_col: str = "duplicate_count") -> DataFrame:
     """Key values that occur more than once, with their counts; NULL is a group."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_col)).where(F.col(count_col) > 1)
@@ -49,11 +91,11 @@ def check_untrimmed(df: DataFrame, table_name: str, cols: Sequence[str], leading
 
 
 def check_non_negative(df: DataFrame, col: str) -> DataFrame:
-    return df.where((F.col(col) < 0) | F.col(col).isNull())
+    return df.where(is_negative_or_missing(col))
 
 
 def check_validity_interval(df: DataFrame, start: str, end: str) -> DataFrame:
-    return df.where(F.col(end) < F.col(start))
+    return df.where(ends_early(start, end))
 
 
 def check_int_dates(df: DataFrame, col: str, lo: int = 19000101, hi: int = 20500101) -> DataFrame:
@@ -67,19 +109,14 @@ def check_int_dates(df: DataFrame, col: str, lo: int = 19000101, hi: int = 20500
 
 
 def check_date_order(df: DataFrame, first: str, later: Sequence[str]) -> DataFrame:
-    return df.where(_any([F.col(first) > F.col(c) for c in later]))
+    return df.where(is_after(first, later))
 
 
 def check_sales_consistency(df: DataFrame, sales: str, qty: str, price: str) -> DataFrame:
     """Distinct (sales, quantity, price) triples that do not add up, sorted."""
     s, q, p = F.col(sales), F.col(qty), F.col(price)
-    bad = (
-        F.coalesce(s != q.cast("bigint") * p.cast("bigint"), F.lit(False))
-        | s.isNull() | q.isNull() | p.isNull()
-        | (s <= 0) | (q <= 0) | (p <= 0)
-    )
     return (
-        df.where(bad)
+        df.where(is_inconsistent(sales, qty, price))
         .select(sales, qty, price)
         .distinct()
         .orderBy(s.asc_nulls_first(), q.asc_nulls_first(), p.asc_nulls_first())
@@ -88,8 +125,7 @@ def check_sales_consistency(df: DataFrame, sales: str, qty: str, price: str) ->
 
 def check_date_range(df: DataFrame, col: str, lo: str, hi: str) -> DataFrame:
     """Distinct non-NULL dates before ``lo`` or after ``hi``."""
-    c = F.col(col)
-    return df.where((c < F.lit(lo).cast("date")) | (c > F.lit(hi).cast("date"))).select(col).distinct()
+    return df.where(is_outside(col, lo, hi)).select(col).distinct()
 
 
 def _distinct_keys(dim: DataFrame, key: str, alias: str, drop_unknown: bool) -> DataFrame:
@@ -123,10 +159,6 @@ def check_unique(df: DataFrame, col: str) -> DataFrame:
     return duplicate_key_counts(df.where(F.col(col).isNotNull()), [col])
 
 
-def check_not_null(df: DataFrame, col: str) -> DataFrame:
-    return df.where(F.col(col).isNull())
-
-
 def null_counts(df: DataFrame, model: str, cols: Sequence[str]) -> DataFrame:
     """NULL counts of several columns in one pass: (model, column_name, null_count)."""
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in cols])

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import quality
@@ -137,6 +138,46 @@ def check_declared_not_null(t: Layers) -> DataFrame:
     return out
 
 
+def row_checks(clock: Clock) -> dict[str, tuple[str, dict[str, Column]]]:
+    """Per silver table: the column that names a record, and the checks that look at one row at a time."""
+    missing = {table: quality.is_missing(*cols) for layer, table, cols in NOT_NULL_DECLARATIONS.values() if layer == "silver"}
+    checks = {
+        "crm_cust_info": ("cst_id", {"check_untrimmed_values": quality.is_untrimmed("cst_key")}),
+        "crm_prd_info": ("prd_id", {
+            "check_untrimmed_values": quality.is_untrimmed("prd_nm"), "check_product_cost": quality.is_negative_or_missing("prd_cost"),
+            "check_version_intervals": quality.ends_early("prd_start_dt", "prd_end_dt"),
+        }),
+        "crm_sales_details": ("sls_ord_num", {
+            "check_sales_date_order": quality.is_after("sls_order_dt", ["sls_ship_dt", "sls_due_dt"]),
+            "check_sales_consistency": quality.is_inconsistent("sls_sales", "sls_quantity", "sls_price"),
+        }),
+        "erp_cust_az12": ("cid", {"check_birthdate_range": quality.is_outside("bdate", "1924-01-01", clock.as_of)}),
+        "erp_loc_a101": ("cid", {}),
+        "erp_px_cat_g1v2": ("id", {"check_untrimmed_values": quality.is_untrimmed("cat", "subcat", "maintenance")}),
+    }
+    return {
+        table: (record, found | ({"check_declared_not_null": missing[table]} if table in missing else {})) for table, (record, found) in checks.items()
+    }
+
+
+def faulty_rows(t: Layers) -> dict[str, DataFrame]:
+    """The rows of each silver table that fail a row check, with the names of all they fail; one scan per table."""
+    return {
+        table: quality.with_failed_checks(t.silver[table], found).where(F.size("failed_checks") > 0)
+        for table, (_, found) in row_checks(t.clock).items()
+    }
+
+
+def faulty_records_worklist(t: Layers) -> DataFrame:
+    """Each faulty silver record with all the checks it fails, and how many rows that holds for: what the source systems have to correct."""
+    records = row_checks(t.clock)
+    parts = [
+        rows.select(F.lit(table).alias("table_name"), F.col(records[table][0]).cast("string").alias("record_id"), "failed_checks")
+        for table, rows in faulty_rows(t).items()
+    ]
+    return reduce(DataFrame.unionByName, parts).groupBy("table_name", "record_id", "failed_checks").agg(F.count(F.lit(1)).alias("rows"))
+
+
 def check_declared_unique(t: Layers) -> DataFrame:
     parts = [
         quality.check_unique(_layer(t, layer)[table], col).agg(
@@ -192,6 +233,13 @@ CHECKS: dict[str, tuple[Callable[[Layers], DataFrame], str]] = {
 }
 
 
+# Checks whose violations all lie in the rows that ``faulty_rows`` finds.
+ROW_CHECKS = {
+    "check_untrimmed_values", "check_product_cost", "check_version_intervals", "check_sales_date_order", "check_sales_consistency",
+    "check_birthdate_range", "check_declared_not_null",
+}
+
+
 def _runner(check: Callable[[Layers], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
     def run(spark: SparkSession, root: str) -> DataFrame:
         return check(Layers.from_extracts(spark, root))
@@ -216,6 +264,7 @@ run_check_declared_not_null = _runner(check_declared_not_null)
 run_check_declared_unique = _runner(check_declared_unique)
 run_check_declared_relationships = _runner(check_declared_relationships)
 run_value_profiles = _runner(value_profiles)
+run_faulty_records_worklist = _runner(faulty_records_worklist)
 
 
 # ------------------------------------------------------- equivalent SQL (DuckDB)
@@ -340,3 +389,28 @@ UNION SELECT DISTINCT 'prd_line', prd_line FROM stage_products
 UNION SELECT DISTINCT 'cntry', cntry FROM stage_locations
 UNION SELECT DISTINCT 'maintenance', maintenance FROM stage_categories
 """
+
+
+def _faulty_sql(model: str, table: str, record: str, found: dict[str, str]) -> str:
+    names = ", ".join(f"CASE WHEN {found[name]} THEN '{name}' END" for name in sorted(found))
+    return f"SELECT '{table}' AS table_name, CAST({record} AS VARCHAR) AS record_id, list_filter([{names}], lambda x: x IS NOT NULL) AS failed_checks FROM {model}"
+
+
+FAULTY_RECORDS_WORKLIST_SQL = _STAGED + ", faulty AS (" + "\nUNION ALL ".join([
+    _faulty_sql("stage_customers", "crm_cust_info", "cst_id", {
+        "check_untrimmed_values": "cst_key <> trim(cst_key, ' ')", "check_declared_not_null": "cst_id IS NULL OR cst_key IS NULL"}),
+    _faulty_sql("stage_products", "crm_prd_info", "prd_id", {
+        "check_untrimmed_values": "prd_nm <> trim(prd_nm, ' ')", "check_product_cost": "prd_cost < 0 OR prd_cost IS NULL",
+        "check_version_intervals": "prd_end_dt < prd_start_dt", "check_declared_not_null": "prd_id IS NULL OR prd_key IS NULL"}),
+    _faulty_sql("stage_sales", "crm_sales_details", "sls_ord_num", {
+        "check_sales_date_order": "sls_order_dt > sls_ship_dt OR sls_order_dt > sls_due_dt",
+        "check_sales_consistency": "NOT coalesce(sls_sales = sls_quantity * sls_price AND sls_sales > 0 AND sls_quantity > 0 AND sls_price > 0, false)",
+        "check_declared_not_null": "sls_ord_num IS NULL OR sls_quantity IS NULL OR sls_sales IS NULL"}),
+    _faulty_sql("stage_demographics", "erp_cust_az12", "cid", {
+        "check_birthdate_range": "bdate < DATE '1924-01-01' OR bdate > DATE '2025-01-01'", "check_declared_not_null": "cid IS NULL"}),
+    _faulty_sql("stage_locations", "erp_loc_a101", "cid", {"check_declared_not_null": "cid IS NULL"}),
+    _faulty_sql("stage_categories", "erp_px_cat_g1v2", "id", {
+        "check_untrimmed_values": "cat <> trim(cat, ' ') OR subcat <> trim(subcat, ' ') OR maintenance <> trim(maintenance, ' ')"}),
+]) + """)
+SELECT table_name, record_id, failed_checks, count(*) AS rows FROM faulty WHERE len(failed_checks) > 0 GROUP BY ALL
+"""

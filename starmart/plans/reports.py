@@ -485,3 +485,49 @@ FROM stage_sales s LEFT JOIN first_seen f ON s.sls_cust_id = f.cst_id
 WHERE s.sls_order_dt IS NOT NULL
 GROUP BY 1
 """
+
+
+def price_and_volume_effects(sales: DataFrame) -> DataFrame:
+    """Each product's quantity and revenue per year beside those of the year before, and the revenue that the old price would have given.
+
+    ``revenue_at_old_price - revenue_before`` is what volume changed, and
+    ``revenue - revenue_at_old_price`` what price changed. Each year's totals
+    count once for their own year and once as the past of the next, so no
+    self-join is needed.
+    """
+    measured = sales.where("sls_prd_key IS NOT NULL AND sls_order_dt IS NOT NULL AND sls_quantity IS NOT NULL AND sls_sales IS NOT NULL")
+    yearly = measured.groupBy(join_key("sls_prd_key").alias("product_number"), F.year("sls_order_dt").alias("year")).agg(
+        _bigint_sum("sls_quantity").alias("q"), _bigint_sum("sls_sales").alias("r")
+    )
+    none = F.lit(0).cast("bigint")
+
+    def entry(year: Column, *values: Column) -> Column:
+        names = ("quantity_before", "revenue_before", "quantity", "revenue")
+        return F.struct(year.alias("order_year"), *[v.alias(n) for v, n in zip(values, names)])
+
+    year, q, r = F.col("year"), F.col("q"), F.col("r")
+    both = yearly.select("product_number", F.inline(F.array(entry(year, none, none, q, r), entry(year + 1, q, r, none, none))))
+    totals = both.groupBy("product_number", "order_year").agg(*[F.sum(c).alias(c) for c in ("quantity_before", "revenue_before", "quantity", "revenue")])
+    span = measured.select(F.struct(F.min(F.year("sls_order_dt")).alias("first"), F.max(F.year("sls_order_dt")).alias("last"))).scalar()
+    old_price = F.col("revenue_before") / F.nullif(F.col("quantity_before"), none)
+    return totals.where((F.col("order_year") > span["first"]) & (F.col("order_year") <= span["last"])).withColumn(
+        "revenue_at_old_price", F.col("quantity") * old_price
+    )
+
+
+def run_price_and_volume_effects(spark: SparkSession, root: str) -> DataFrame:
+    return price_and_volume_effects(staging.run_stage_sales(spark, root))
+
+
+PRICE_AND_VOLUME_EFFECTS_SQL = STAGED_CTES.rstrip().rstrip(",") + """
+, yearly AS (
+  SELECT upper(rtrim(sls_prd_key, ' ')) AS product_number, CAST(year(sls_order_dt) AS INTEGER) AS y, sum(sls_quantity) AS q, sum(sls_sales) AS r
+  FROM stage_sales WHERE sls_prd_key IS NOT NULL AND sls_order_dt IS NOT NULL AND sls_quantity IS NOT NULL AND sls_sales IS NOT NULL GROUP BY 1, 2),
+keys AS (SELECT product_number, y AS order_year FROM yearly UNION SELECT product_number, y + 1 FROM yearly)
+SELECT k.product_number, k.order_year, CAST(coalesce(b.q, 0) AS BIGINT) AS quantity_before, CAST(coalesce(b.r, 0) AS BIGINT) AS revenue_before,
+       CAST(coalesce(n.q, 0) AS BIGINT) AS quantity, CAST(coalesce(n.r, 0) AS BIGINT) AS revenue,
+       coalesce(n.q, 0) * (CAST(b.r AS DOUBLE) / nullif(b.q, 0)) AS revenue_at_old_price
+FROM keys k LEFT JOIN yearly n ON n.product_number = k.product_number AND n.y = k.order_year
+LEFT JOIN yearly b ON b.product_number = k.product_number AND b.y = k.order_year - 1
+WHERE k.order_year > (SELECT min(y) FROM yearly) AND k.order_year <= (SELECT max(y) FROM yearly)
+"""

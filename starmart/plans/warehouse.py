@@ -14,7 +14,7 @@ import logging
 import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from starmart.functions.keys import UNKNOWN_KEY, join_key
 from starmart.operators import incremental
 from starmart.plans import deltas as deltas_sql
 from starmart.plans import marts, order_feeds, staging
-from starmart.plans.checks import CHECKS, Layers
+from starmart.plans.checks import CHECKS, ROW_CHECKS, Layers, faulty_rows
 from starmart.plans.clock import EXTRACT_CLOCK, Clock
 from starmart.plans.deliveries import next_delivery_reader, next_delivery_sql
 from starmart.schemas import BRONZE_DDL, EXTRACTS, FACT_COLUMNS, GOLD_DDL, LINE_CHANGES_DDL, SILVER_DDL
@@ -556,32 +556,44 @@ def stored_layers(spark: SparkSession, wh: Warehouse, clock: Clock = EXTRACT_CLO
     return Layers(bronze, silver, gold, clock)
 
 
+SUITE_LOG_DDL = "check_name STRING, failures BIGINT, passed BOOLEAN, error STRING"
+
+
 def run_quality_suite(spark: SparkSession, layers: Layers, out_path: str, parallel_checks: int = 4) -> DataFrame:
     """Run every check, store its violating rows, report one failure count per check.
 
-    Checks are independent, so up to ``parallel_checks`` of them run as
-    concurrent Spark jobs. A check that errors is reported as failed with a
-    NULL count; the suite always runs to the end.
+    Each silver table is first scanned once for all checks that look at single
+    rows; these then read only the faulty rows found. Checks are independent, so
+    up to ``parallel_checks`` of them run as concurrent Spark jobs. A check that
+    errors is reported as failed with a NULL count, and the suite always runs to
+    the end. ``suite_log`` beside the violations keeps the report with the errors.
     """
+    root = out_path.rstrip("/")
+
+    def store(rows: DataFrame, name: str) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{root}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{root}/{name}")
 
-    def run_one(name: str) -> tuple[str, int | None, bool]:
+    def run_one(name: str) -> tuple[str, int | None, bool, str | None]:
         check, measure = CHECKS[name]
         try:
-            path = f"{out_path.rstrip('/')}/{name}"
-            check(layers).write.mode("overwrite").parquet(path)
-            stored = spark.read.parquet(path)
-            if measure == "rows":
-                failures = stored.count()
-            else:
-                failures = stored.agg(F.coalesce(F.sum(measure), F.lit(0))).first()[0]
-            return name, int(failures), int(failures) == 0
-        except Exception:
+            found = store(check(only_faulty if name in ROW_CHECKS and only_faulty else layers), name)
+            failures = found.count() if measure == "rows" else found.agg(F.coalesce(F.sum(measure), F.lit(0))).first()[0]
+            return name, int(failures), int(failures) == 0, None
+        except Exception as error:
             logging.getLogger(__name__).exception("check %s failed to run", name)
-            return name, None, False
+            return name, None, False, f"{type(error).__name__}: {error}"
 
     with ThreadPoolExecutor(max_workers=max(1, parallel_checks)) as pool:
-        rows = list(pool.map(run_one, CHECKS))
-    return spark.createDataFrame(rows, "check_name STRING, failures BIGINT, passed BOOLEAN")
+        only_faulty = None
+        try:
+            faulty = faulty_rows(layers)
+            only_faulty = replace(layers, silver=dict(zip(faulty, pool.map(lambda t: store(faulty[t], f"faulty_{t}").drop("failed_checks"), faulty))))
+        except Exception:
+            # One table cannot be read: each check then reads the tables itself, so that only those that need this one fail.
+            logging.getLogger(__name__).exception("no common scan of the silver tables")
+        report = spark.createDataFrame(list(pool.map(run_one, CHECKS)), SUITE_LOG_DDL)
+    return store(report, "suite_log").drop("error")
 
 
 def create_layer_tables(spark: SparkSession, wh: Warehouse, replace: bool = False) -> None:

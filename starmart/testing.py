@@ -5,12 +5,15 @@ from __future__ import annotations
 import datetime as _dt
 import math
 
+import numpy as np
 import pandas as pd
 
 
 def _norm(v):
     if v is None:
         return None
+    if isinstance(v, (list, tuple, np.ndarray)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, float):
         if math.isnan(v):
             return None
@@ -43,7 +46,7 @@ def _rows(df: pd.DataFrame) -> list[tuple]:
         row = []
         for v in rec:
             try:
-                if v is not None and not isinstance(v, (str, bytes, list, tuple, dict)) and pd.isna(v):
+                if v is not None and not isinstance(v, (str, bytes, list, tuple, dict, np.ndarray)) and pd.isna(v):
                     v = None
             except (TypeError, ValueError):
                 pass

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import warehouse
+from starmart.plans.checks import CHECKS, Layers
 from starmart.plans.warehouse import Warehouse
 from starmart.schemas import BRONZE_DDL, EXTRACTS
 from starmart.sources import csv as csv_source
@@ -174,6 +175,20 @@ def test_quality_suite_reports_every_check(spark, scratch, tiny):
     assert report["check_customer_id_primary_key"].failures > 0
     assert report["check_declared_relationships"].passed
     assert os.path.isdir(f"{out}/check_star_connectivity")
+    # Row checks read only the faulty rows found before, and count the same as over the whole tables.
+    layers = warehouse.stored_layers(spark, wh)
+    for name in ("check_untrimmed_values", "check_sales_date_order", "check_sales_consistency", "check_birthdate_range"):
+        assert report[name].failures == CHECKS[name][0](layers).count()
+
+
+def test_quality_suite_keeps_the_error_of_a_failed_check(spark, scratch, tiny):
+    layers = Layers.from_extracts(spark, tiny)
+    layers.gold["dim_customers"] = layers.gold["dim_customers"].drop("customer_key")
+    out = f"{new_warehouse(scratch).root}/violations"
+    report = {r.check_name: r.failures for r in warehouse.run_quality_suite(spark, layers, out).collect()}
+    assert report["check_star_connectivity"] is None and report["check_sales_date_order"] > 0
+    errors = {r.check_name: r.error for r in spark.read.parquet(f"{out}/suite_log").collect()}
+    assert "customer_key" in errors["check_star_connectivity"] and errors["check_sales_date_order"] is None
 
 
 def test_fact_files_are_ordered_by_customer_then_product(spark, scratch, tiny):
