@@ -117,10 +117,12 @@ def sales_star(
     customer_rows: DataFrame,
     product_attrs: Sequence[str] = (),
     customer_attrs: Sequence[str] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Fact lines with attributes of the dimension rows they were matched to.
 
-    Returns the fact columns plus the requested dimension attributes. A line
+    Returns the fact columns plus the requested dimension attributes and the
+    columns of ``sales`` named in ``carry``. A line
     that matched no row takes the unknown member's attributes. Each
     combination of matches is one row, exactly as in the fact.
     """
@@ -156,6 +158,7 @@ def sales_star(
             F.when(c_hit, F.col(f"_c_{a}")).otherwise(F.lit(UNKNOWN_CUSTOMER.get(a))).alias(a)
             for a in customer_attrs
         ],
+        *carry,
     )
 
 

@@ -7,6 +7,8 @@ that feed alone, whatever order files and changes arrive in.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +28,9 @@ def ledger_entries(rows: DataFrame, time: str, feed: str) -> DataFrame:
     return rows.groupBy(*ORDER).agg(F.max(time).alias("decided_at")).withColumn("feed", F.lit(feed))
 
 
-def stage_lines(lines: DataFrame, time: str) -> DataFrame:
-    """Lines of a feed staged like the sales extract, stamped with ``time``."""
-    return staging.stage_sales(lines.select(*SALES_COLUMNS, F.col(time).alias("dwh_create_date")), EXTRACT_CLOCK.run_ts)
+def stage_lines(lines: DataFrame, time: str, carry: Sequence[str] = ()) -> DataFrame:
+    """Lines of a feed staged like the sales extract, stamped with ``time``; columns in ``carry`` stay as they are."""
+    return staging.stage_sales(lines.select(*SALES_COLUMNS, *carry, F.col(time).alias("dwh_create_date")), EXTRACT_CLOCK.run_ts)
 
 
 def remaining_lines(changes: DataFrame) -> DataFrame:

@@ -59,11 +59,14 @@ class Warehouse:
     build also splits each month into so many hash buckets of the order
     number, and a merge of re-sent orders rewrites only the (month, bucket)
     folders holding them; use it once months have grown to many files.
-    Merges follow the layout that the stored fact has.
+    Merges follow the layout that the stored fact has. With ``change_log``,
+    a folder, each merge into the fact records there which rows it removed and
+    added.
     """
 
     root: str
     order_buckets: int = 0
+    change_log: str | None = None
 
     def path(self, layer: str, table: str) -> str:
         return f"{self.root.rstrip('/')}/{layer}/{table}"
@@ -298,7 +301,8 @@ def refresh_dimensions(spark: SparkSession, wh: Warehouse, silver: dict[str, Dat
     )
     fresh = marts.fact_sales(incremental.rows_of_keys(sales, affected, ["sls_ord_num"]), products, customers)
     months = incremental.merge_into_month_table(
-        spark, wh.path("gold", "fact_sales"), fresh, FACT_KEYS, FACT_COLUMNS, wh.scratch, cluster_by=FACT_CLUSTER
+        spark, wh.path("gold", "fact_sales"), fresh, FACT_KEYS, FACT_COLUMNS, wh.scratch, cluster_by=FACT_CLUSTER,
+        change_log=wh.change_log,
     )
     for name, path in staged.items():
         storage.swap_table(spark, path, wh.path("gold", name), wh.scratch)
@@ -343,6 +347,17 @@ def delivered_lines(spark: SparkSession, wh: Warehouse) -> DataFrame:
     return state(spark, wh, "delivered_lines")
 
 
+WITHDRAWN_DDL = "file_name STRING, withdrawn_at TIMESTAMP_NTZ"
+
+
+def standing_lines(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """Delta lines without those of withdrawn files. Withdrawals outlast a full build, which applies all other files again."""
+    path = wh.path("state", "withdrawn_files")
+    if not storage.is_table(spark, path):
+        return lines
+    return lines.join(spark.read.schema(WITHDRAWN_DDL).parquet(path).select("file_name").distinct(), "file_name", "left_anti").select(*lines.columns)
+
+
 def applied_files(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """The delta files of which lines have been applied or rejected."""
     return delivered_lines(spark, wh).groupBy("file_name").agg(
@@ -358,7 +373,7 @@ def stored_mark(spark: SparkSession, wh: Warehouse) -> DataFrame:
 def current_sales(spark: SparkSession, wh: Warehouse, base: DataFrame) -> DataFrame:
     """The staged lines behind the stored fact: of each order what the feeds last said, or its lines in the base extract."""
     ledger = state(spark, wh, "order_ledger")
-    decided = order_feeds.decided_lines(ledger, delivered_lines(spark, wh), state(spark, wh, "line_changes"))
+    decided = order_feeds.decided_lines(ledger, standing_lines(spark, wh, delivered_lines(spark, wh)), state(spark, wh, "line_changes"))
     return incremental.rows_of_keys(base, ledger, order_feeds.ORDER, "left_anti").unionByName(decided)
 
 
@@ -374,12 +389,12 @@ def apply_feed(spark: SparkSession, wh: Warehouse, new: DataFrame, log: str, nam
     logs[log] = logs[log].unionByName(new)
     entries = order_feeds.ledger_entries(named, time, feed)
     ledger = incremental.rows_of_keys(state(spark, wh, "order_ledger"), named, order_feeds.ORDER).unionByName(entries)
-    lines = order_feeds.decided_lines(ledger, logs["delivered_lines"], logs["line_changes"])
+    lines = order_feeds.decided_lines(ledger, standing_lines(spark, wh, logs["delivered_lines"]), logs["line_changes"])
     observed = Observation("batch_stamps")
     months = incremental.merge_into_month_table(
         spark, wh.path("gold", "fact_sales"), marts.fact_sales(lines, *dimension_rows(spark, wh)), FACT_KEYS, FACT_COLUMNS, wh.scratch,
         removals=named.select(F.col("sls_ord_num").alias("order_number")), cluster_by=FACT_CLUSTER,
-        observe=(observed, [F.max("dwh_create_date").alias("mark")]),
+        observe=(observed, [F.max("dwh_create_date").alias("mark")]), change_log=wh.change_log,
     )
     entries.write.mode("append").parquet(wh.path("state", "order_ledger"))
     new.write.mode("append").parquet(wh.path("state", log))
@@ -419,7 +434,8 @@ def apply_delta_files(
     try:
         if not new.isEmpty():
             delta_files.enforce_reject_limit(new.select(*lines.columns), max_rejects)
-            months, stamp = apply_feed(spark, wh, new, "delivered_lines", new.where("accepted"), "delivered_at", order_feeds.DELTA_FILES)
+            named = standing_lines(spark, wh, new.where("accepted"))
+            months, stamp = apply_feed(spark, wh, new, "delivered_lines", named, "delivered_at", order_feeds.DELTA_FILES)
         elif not stored_mark(spark, wh).isEmpty():
             return []
         record_high_water_mark(spark, wh, stamp)
@@ -780,7 +796,7 @@ FROM star GROUP BY 1
 """
 
 
-def _incremental_sql(delta_filter: str) -> str:
+def incremental_sql(delta_filter: str) -> str:
     """Final fact after applying the accepted delta lines that pass ``delta_filter``."""
     return marts.STAR_CTES + ", " + deltas_sql.PARSED_LINES_BODY.strip() + f""",
 acc AS (SELECT * FROM parsed WHERE accepted AND ({delta_filter})),
@@ -797,19 +813,19 @@ result AS (
 """
 
 
-_FACT_SELECT = """
+FACT_SELECT = """
 SELECT order_number, product_key, customer_key, order_date, shipping_date, due_date, sales_amount, quantity, price,
        dwh_create_date
 FROM result
 """
 
-BUILD_WAREHOUSE_INCREMENTAL_SQL = _incremental_sql("true") + _FACT_SELECT
+BUILD_WAREHOUSE_INCREMENTAL_SQL = incremental_sql("true") + FACT_SELECT
 
 DAILY_WAREHOUSE_RUN_SQL = next_delivery_sql(BUILD_WAREHOUSE_INCREMENTAL_SQL)
 
-MERGE_SALES_BATCH_SQL = _incremental_sql(f"CAST(delivered_at AS DATE) = DATE '{SAMPLE_BATCH_DAY}'") + _FACT_SELECT
+MERGE_SALES_BATCH_SQL = incremental_sql(f"CAST(delivered_at AS DATE) = DATE '{SAMPLE_BATCH_DAY}'") + FACT_SELECT
 
-HIGH_WATER_MARK_SQL = _incremental_sql("true") + """
+HIGH_WATER_MARK_SQL = incremental_sql("true") + """
 SELECT max(dwh_create_date) AS mark, count(*) AS rows FROM result
 """
 

@@ -272,23 +272,41 @@ def replace_partitions(
     columns: Sequence[str],
     partition_cols: Sequence[str],
     cluster_by: Sequence[str] = (),
+    publish: tuple[str, str] | None = None,
 ) -> None:
     """``overwrite_partitions`` that can be taken up again: a note in the table tells what is being replaced, and by what.
 
     Should the job stop between two partitions, the staged rows and the note
-    stay, and ``finish_replacements`` completes the work.
+    stay, and ``finish_replacements`` completes the work. ``publish`` names a
+    staged folder that describes the replacement and the place it moves to,
+    once and only once, after the last partition.
     """
     spec = {
         "staged_path": staged_path, "touched": [[v.isoformat() if hasattr(v, "isoformat") else v for v in t] for t in touched],
-        "columns": list(columns), "partition_cols": list(partition_cols), "cluster_by": list(cluster_by),
+        "columns": list(columns), "partition_cols": list(partition_cols), "cluster_by": list(cluster_by), "publish": publish,
     }
     note = f"{table_path.rstrip('/')}/{NOTES}/{uuid.uuid4().hex}.json"
     _write_text(spark, note, json.dumps(spec))
     overwrite_partitions(spark, staged_path, table_path, touched, columns, partition_cols, cluster_by)
+    _publish(spark, publish)
     path, fs = _fs(spark, note)
     fs.delete(path, False)
 
 
+def move_staged(spark: SparkSession, staged: str, path: str) -> None:
+    """Move a staged folder to a new place; readers see all of it or nothing."""
+    source, fs = _fs(spark, staged)
+    target, _ = _fs(spark, path)
+    fs.mkdirs(target.getParent())
+    if not fs.rename(source, target):
+        raise OSError(f"cannot move {staged} to {path}")
+
+
+def _publish(spark: SparkSession, publish: Sequence[str] | None) -> None:
+    if publish and path_exists(spark, publish[0]):
+        move_staged(spark, *publish)
+
+
 def finish_replacements(spark: SparkSession, table_path: str) -> int:
     """Complete the replacements of partitions that an earlier job began; return their number.
 
@@ -305,7 +323,9 @@ def finish_replacements(spark: SparkSession, table_path: str) -> int:
         spec = json.loads(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
         stream.close()
         touched = [tuple(_dt.date.fromisoformat(v) if isinstance(v, str) else v for v in t) for t in spec.pop("touched")]
+        publish = spec.pop("publish", None)
         overwrite_partitions(spark, table_path=table_path, touched=touched, **spec)
+        _publish(spark, publish)
         _write_text(spark, f"{note}.done", "")
     if open_:
         spark.catalog.refreshByPath(table_path)
