@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import month_start
 from starmart.operators import sketches
 from starmart.plans import staging
+from starmart.plans.clock import EXTRACT_CLOCK
 from starmart.plans.marts import Star
 
 HORIZON_MONTHS = 3
@@ -25,13 +26,22 @@ MAD_TO_SIGMA = 1.4826
 MEAN_DEVIATION_TO_SIGMA = 1.2533  # the same for the mean absolute deviation
 
 
-def monthly_category_revenue(star: DataFrame) -> DataFrame:
-    """Revenue per (category, month) with a running month index."""
-    monthly = (
-        star.where(F.col("order_date").isNotNull())
+def monthly_category_revenue(star: DataFrame, as_of: str = EXTRACT_CLOCK.as_of) -> DataFrame:
+    """Revenue per (category, month) with a running month index.
+
+    Each category runs from its first month to the last month of all, with 0
+    for months without sales. Orders dated after ``as_of`` do not count.
+    """
+    sold = (
+        star.where(F.col("order_date") <= F.lit(as_of).cast("date"))
         .groupBy(F.coalesce("category", F.lit("n/a")).alias("category"), month_start("order_date").alias("month"))
         .agg(F.coalesce(F.sum("sales_amount"), F.lit(0)).cast("double").alias("revenue"))
     )
+    last = sold.select(F.max("month")).scalar()
+    calendar = sold.groupBy("category").agg(F.min("month").alias("first")).select(
+        "category", F.explode(F.sequence("first", last, F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    monthly = calendar.join(sold, ["category", "month"], "left").fillna(0.0, ["revenue"])
     return monthly.withColumn("t", F.months_between("month", F.lit("2000-01-01").cast("date")).cast("int"))
 
 

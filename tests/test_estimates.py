@@ -67,6 +67,13 @@ def test_sample_is_whole_orders_and_reproducible(spark, small):
     assert chosen != {r[0] for r in estimates.sample_orders_for_audit(raw, 0.01, 7).select("sls_ord_num").distinct().collect()}
 
 
+def test_months_without_sales_count_as_zero(spark):
+    rows = [("A", "2024-01-05", 10), ("A", "2024-03-09", 30), ("B", "2024-03-01", 5), ("B", "2024-04-30", None), (None, "2024-04-01", 1), ("A", "2049-01-01", 9), ("A", None, 9)]
+    star = spark.createDataFrame(rows, "category string, day string, sales_amount int").withColumn("order_date", F.col("day").cast("date"))
+    got = {(r.category, r.month.month): r.revenue for r in forecasting.monthly_category_revenue(star).collect()}
+    assert got == {("A", 1): 10, ("A", 2): 0, ("A", 3): 30, ("A", 4): 0, ("B", 3): 5, ("B", 4): 0, ("n/a", 4): 1}
+
+
 def test_forecast_matches_brute_force_fit(spark, small):
     history = forecasting.monthly_category_revenue(Star(spark, small).star(product_attrs=["category"]))
     train, test = forecasting.holdout_split(history)
