@@ -168,3 +168,21 @@ def test_a_merge_that_stopped_between_two_months_is_completed(spark, scratch, mo
     assert storage.finish_replacements(spark, path) == 0
     incremental.merge_into_month_table(spark, path, batch, ["order_number"], FACT_COLUMNS, scratch)
     assert multiset(spark.read.parquet(path)) == want
+
+
+def test_a_merge_finds_rows_without_batch_keys_where_they_are_read(spark):
+    rows = spark.createDataFrame([(f"O{i}", i) for i in range(2000)] + [(None, -1), (None, -2)], "k string, v int")
+    keys = incremental.batch_keys(spark.createDataFrame([("O7",), ("O7",), ("X",), (None,)], "k string"), ["k"])
+    without, candidates = incremental.split_by_keys(rows, keys, ["k"])
+    assert "hashpartitioning(k" not in without._jdf.queryExecution().toString()
+    found = {r.v for r in candidates.collect()}
+    assert found >= {7, -1, -2} and len(found) < 10
+    assert sorted(r.v for r in without.collect()) == sorted({*range(2000), -1, -2} - found)
+    assert incremental.split_by_keys(rows, keys.limit(0), ["k"])[0].count() == 2002
+
+
+def test_hash_keys_stay_the_same_through_clustering(spark):
+    rows = spark.range(50).select(F.upper(F.md5(F.col("id").cast("string"))).alias("key"), "id")
+    got = storage.clustered(rows, ["key"], hash_keys=["key"]).collect()
+    assert [r.key for r in got] == sorted(r.key for r in rows.collect())
+    assert sorted(map(tuple, got)) == sorted(map(tuple, rows.collect()))
