@@ -40,8 +40,8 @@ def refresh_months(spark: SparkSession, lines: DataFrame, path: str, scratch: st
         storage.staged_replace(spark, monthly_reach(lines), path, scratch, [MONTH_COLUMN])
         return
     storage.finish_replacements(spark, path)
-    staged = storage.stage_rows(monthly_reach(incremental.in_months(lines, months)), scratch, "reach")
-    storage.replace_partitions(spark, staged, path, [(m,) for m in months], SUMMARY, [MONTH_COLUMN])
+    staged = storage.stage_table(monthly_reach(incremental.in_months(lines, months)), scratch, "reach", [MONTH_COLUMN], [])
+    storage.replace_partitions(spark, staged, path, [(m,) for m in months], [MONTH_COLUMN])
     storage.remove_staging(spark, staged)
 
 

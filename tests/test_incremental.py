@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 import tempfile
 
@@ -186,3 +187,26 @@ def test_hash_keys_stay_the_same_through_clustering(spark):
     got = storage.clustered(rows, ["key"], hash_keys=["key"]).collect()
     assert [r.key for r in got] == sorted(r.key for r in rows.collect())
     assert sorted(map(tuple, got)) == sorted(map(tuple, rows.collect()))
+
+
+def test_a_merge_writes_changed_months_once(spark, scratch, monkeypatch):
+    path = stored(spark, scratch, [("A", D(2020, 1, 5), 1), ("B", D(2020, 1, 7), 2), ("C", D(2020, 3, 1), 3)])
+    written, write = [], storage._write
+    monkeypatch.setattr(storage, "_write", lambda df, to, *args, **kwargs: (written.append(to), write(df, to, *args, **kwargs)))
+    incremental.merge_into_month_table(spark, path, fact_rows(spark, [("A", D(2020, 2, 5), 9)]), ["order_number"], FACT_COLUMNS, scratch)
+    assert [to for to in written if to.startswith(path)] == [] and sum("/_staging/merge-" in to for to in written) == 1
+    assert multiset(spark.read.parquet(path)) == bag([("A", D(2020, 2, 5), 9), ("B", D(2020, 1, 7), 2), ("C", D(2020, 3, 1), 3)])
+
+
+def test_a_merge_that_an_older_version_left_half_done_is_completed(spark, scratch):
+    path = stored(spark, scratch, [("A", D(2020, 1, 5), 1), ("C", D(2020, 3, 1), 3)])
+    staged = storage.stage_rows(storage.with_month(fact_rows(spark, [("A", D(2020, 2, 5), 9)]), "order_date"), scratch, "merge")
+    note = {
+        "staged_path": staged, "touched": [["2020-01-01"], ["2020-02-01"]], "columns": FACT_COLUMNS, "partition_cols": ["order_month"],
+        "cluster_by": ["customer_key"], "publish": None, "arranged": True,
+    }
+    os.makedirs(f"{path}/{storage.NOTES}")
+    with open(f"{path}/{storage.NOTES}/old.json", "w") as out:
+        json.dump(note, out)
+    assert storage.finish_replacements(spark, path) == 1
+    assert multiset(spark.read.parquet(path)) == bag([("A", D(2020, 2, 5), 9), ("C", D(2020, 3, 1), 3)])
