@@ -67,3 +67,23 @@ def lookup_surrogate_key(fact: DataFrame, dim: DataFrame, on: tuple[str, str], k
     left, right = on
     side = dim.select(F.col(right).alias("_id"), F.col(key).alias(out or key))
     return fact.join(side, fact[left] == side["_id"], "left").drop("_id")
+
+
+# Rows of one busy key are dealt over so many groups.
+SPREAD = 64
+
+
+def spread_left_join(df: DataFrame, side: DataFrame, on: tuple[str, str], busy: Sequence[object], deal_by: Sequence[str]) -> DataFrame:
+    """Left equi-join that deals the rows of ``busy`` keys, and those without a key, over many tasks.
+
+    The few rows of ``side`` with a busy key are repeated for each group; the
+    columns in ``deal_by`` decide a row's group. The result does not depend on
+    which keys count as busy.
+    """
+    left, right = on
+    busy = list(busy)
+    group = F.pmod(F.xxhash64(*deal_by), F.lit(SPREAD)).cast("int")
+    dealt = df.withColumn("_group", F.when(F.col(left).isNull() | F.col(left).isin(busy), group).otherwise(F.lit(0)))
+    groups = F.when(F.col(right).isin(busy), F.sequence(F.lit(0), F.lit(SPREAD - 1))).otherwise(F.array(F.lit(0)))
+    repeated = side.withColumn("_side_group", F.explode(groups))
+    return dealt.join(repeated, (dealt[left] == repeated[right]) & (dealt["_group"] == repeated["_side_group"]), "left").drop("_group", "_side_group")

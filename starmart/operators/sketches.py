@@ -54,3 +54,10 @@ def heavy_hitters(df: DataFrame, key: str, min_share: float, count_col: str = "l
     total = keyed.select(F.count(F.lit(1))).scalar()
     counts = keyed.groupBy(key).agg(F.count(F.lit(1)).alias(count_col))
     return counts.where(F.col(count_col) >= total * F.lit(min_share))
+
+
+def likely_heavy_hitters(df: DataFrame, key: str, min_share: float, tracked: int = 10_000) -> list[object]:
+    """The keys that hold about ``min_share`` of the rows or more, from a small sketch of each partition; keys near the limit may be missed."""
+    top = F.expr(f"approx_top_k({key}, {int(1 / min_share)}, {tracked})")
+    found = df.agg(top.alias("top"), F.count(F.lit(1)).alias("rows")).first()
+    return [t["item"] for t in found["top"] or [] if t["item"] is not None and t["count"] >= min_share * found["rows"]]

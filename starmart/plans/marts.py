@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.codes import NOT_AVAILABLE
 from starmart.functions.keys import UNKNOWN_KEY, hash_key, join_key, versioned_hash_key
-from starmart.operators import dimensions, joins
+from starmart.operators import dimensions, joins, sketches
 from starmart.plans import staging
 from starmart.plans.clock import EXTRACT_CLOCK, Clock
 from starmart.schemas import FACT_COLUMNS
@@ -118,13 +118,15 @@ def sales_star(
     product_attrs: Sequence[str] = (),
     customer_attrs: Sequence[str] = (),
     carry: Sequence[str] = (),
+    busy: Sequence[int] = (),
 ) -> DataFrame:
     """Fact lines with attributes of the dimension rows they were matched to.
 
     Returns the fact columns plus the requested dimension attributes and the
     columns of ``sales`` named in ``carry``. A line
     that matched no row takes the unknown member's attributes. Each
-    combination of matches is one row, exactly as in the fact.
+    combination of matches is one row, exactly as in the fact. The lines of
+    customers in ``busy`` are spread over many tasks.
     """
     prod = product_rows.select(
         "product_number", "valid_from", "valid_to", F.col("product_key").alias("_pk"),
@@ -135,7 +137,10 @@ def sales_star(
         *[F.col(a).alias(f"_c_{a}") for a in customer_attrs],
     )
     # Customers outgrow a broadcast long before products do, so lines are shuffled for them first, while they are narrow.
-    with_customer = sales.join(cust, sales["sls_cust_id"] == cust["_cid"], "left")
+    if busy:
+        with_customer = joins.spread_left_join(sales, cust, ("sls_cust_id", "_cid"), busy, ["sls_ord_num", "sls_prd_key"])
+    else:
+        with_customer = sales.join(cust, sales["sls_cust_id"] == cust["_cid"], "left")
     star = joins.point_in_time_join(
         with_customer, prod, join_key("sls_prd_key"), join_key("product_number"), "sls_order_dt", "valid_from", "valid_to"
     )
@@ -163,9 +168,18 @@ def sales_star(
     )
 
 
-def fact_sales(sales: DataFrame, product_rows: DataFrame, customer_rows: DataFrame) -> DataFrame:
+# Customers with a larger share of all order lines, such as a house account, would keep one task busy.
+BUSY_SHARE = 0.005
+
+
+def busy_customers(sales: DataFrame) -> list[int]:
+    """The ids of customers with a large share of all order lines."""
+    return sketches.likely_heavy_hitters(sales, "sls_cust_id", BUSY_SHARE)
+
+
+def fact_sales(sales: DataFrame, product_rows: DataFrame, customer_rows: DataFrame, busy: Sequence[int] = ()) -> DataFrame:
     """Every staged order line keyed to its product version and customer."""
-    return sales_star(sales, product_rows, customer_rows).select(*FACT_COLUMNS)
+    return sales_star(sales, product_rows, customer_rows, busy=busy).select(*FACT_COLUMNS)
 
 
 def point_in_time_product_lookup(sales: DataFrame, products: DataFrame) -> DataFrame:
@@ -245,10 +259,10 @@ class Star:
         return dimensions.add_unknown_member(self.product_rows, UNKNOWN_PRODUCT)
 
     def fact(self) -> DataFrame:
-        return fact_sales(self.sales, self.product_rows, self.customer_rows)
+        return fact_sales(self.sales, self.product_rows, self.customer_rows, busy_customers(self.sales))
 
     def star(self, product_attrs: Sequence[str] = (), customer_attrs: Sequence[str] = ()) -> DataFrame:
-        return sales_star(self.sales, self.product_rows, self.customer_rows, product_attrs, customer_attrs)
+        return sales_star(self.sales, self.product_rows, self.customer_rows, product_attrs, customer_attrs, busy=busy_customers(self.sales))
 
 
 def run_dim_customers(spark: SparkSession, root: str) -> DataFrame:

@@ -238,7 +238,7 @@ def build_warehouse_full(spark: SparkSession, wh: Warehouse, silver: dict[str, D
     products = spark.read.parquet(staged["dim_products"]).where(F.col("product_key") != UNKNOWN_KEY)
     customers = spark.read.parquet(staged["dim_customers"]).where(F.col("customer_key") != UNKNOWN_KEY)
     fact = storage.with_partitions(
-        marts.fact_sales(silver["crm_sales_details"], products, customers), "order_date", "order_number", wh.order_buckets
+        marts.fact_sales(silver["crm_sales_details"], products, customers, marts.busy_customers(silver["crm_sales_details"])), "order_date", "order_number", wh.order_buckets
     )
     staged["fact_sales"] = storage.stage_table(
         fact, wh.scratch, "fact_sales", storage.partition_columns(wh.order_buckets), FACT_CLUSTER, hash_keys=["customer_key", "product_key"]

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import UNKNOWN_KEY
-from starmart.operators import quality, windows
+from starmart.operators import joins, quality, sketches, windows
 from starmart.plans import marts, staging
 
 D = dt.date
@@ -170,3 +170,20 @@ def test_untrimmed_and_profiles(spark):
     assert sorted(r.value for r in rows) == [" a", "d "]
     profile = quality.distinct_values(df.where(F.col("x") == "c\t"), ["y"]).collect()
     assert [(r.column_name, r.value) for r in profile] == [("y", None)]
+
+
+def test_lines_of_busy_customers_are_spread_over_tasks(spark):
+    lines = spark.createDataFrame([(f"O{i}", 1 if i % 2 else 2 + i % 200) for i in range(4000)] + [("N", None), ("N", None), ("X", 999)], "o string, c bigint")
+    customers = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), *((i, "e") for i in range(3, 210))], "id bigint, key string")
+    busy = sketches.likely_heavy_hitters(lines, "c", 0.1)
+    assert busy == [1]
+    spread = joins.spread_left_join(lines, customers.hint("shuffle_merge"), ("c", "id"), busy, ["o"])
+    plain = lines.join(customers, lines["c"] == customers["id"], "left")
+    assert sorted(map(str, spread.collect())) == sorted(map(str, plain.collect()))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        tasks = spread.where("c = 1").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert len(tasks) > 4 and max(t["count"] for t in tasks) < 2000
+    assert sketches.likely_heavy_hitters(lines.limit(0), "c", 0.1) == []
