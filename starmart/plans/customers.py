@@ -13,6 +13,8 @@ from starmart.functions.keys import UNKNOWN_KEY
 from starmart.operators.graph import connected_components
 from starmart.plans.clock import EXTRACT_CLOCK
 from starmart.plans.marts import Star
+from starmart.session import work_folder
+from starmart.sources import storage
 from starmart.sources.tables import read_extract
 
 
@@ -97,7 +99,10 @@ def run_customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
 
 def run_customer_segments(spark: SparkSession, root: str) -> DataFrame:
     star = Star.for_extracts(spark, root).star(customer_attrs=["country", "birthdate"])
-    return customer_segments(customer_features(star, EXTRACT_CLOCK.as_of))
+    folder = work_folder(spark, "customer_segments", root)
+    # Each step of the model reads the features; they are computed once.
+    features = storage.materialize_table(spark, customer_features(star, EXTRACT_CLOCK.as_of), f"{folder}/features", folder)
+    return customer_segments(features)
 
 
 # Equivalent SQL (DuckDB): reachability over id pairs that share a key.
