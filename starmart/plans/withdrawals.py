@@ -37,7 +37,7 @@ def withdraw_delivery(spark: SparkSession, wh: warehouse.Warehouse, base: DataFr
         order_feeds.ledger_entries(changes, "changed_at", order_feeds.LINE_CHANGES)
     )
     lines = order_feeds.decided_lines(entries, standing, changes).unionByName(
-        incremental.rows_of_keys(of_orders(base), entries, order_feeds.ORDER, "left_anti")
+        incremental.rows_of_keys(incremental.few_rows_of_keys(base, orders, order_feeds.ORDER), entries, order_feeds.ORDER, "left_anti")
     )
     months = incremental.merge_into_month_table(
         spark, wh.path("gold", "fact_sales"), marts.fact_sales(lines, *warehouse.dimension_rows(spark, wh)), warehouse.FACT_KEYS, FACT_COLUMNS,
