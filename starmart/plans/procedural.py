@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import parse_yyyymmdd
-from starmart.functions.keys import UNKNOWN_KEY
 from starmart.plans import marts, staging, warehouse
 from starmart.plans.clock import EXTRACT_CLOCK, Clock
 from starmart.schemas import EXTRACTS, FACT_COLUMNS
@@ -34,7 +33,7 @@ def has_impossible_date(columns: list[str]) -> Column:
 def build_procedural_warehouse(
     spark: SparkSession, wh: warehouse.Warehouse, extracts: dict[str, DataFrame], clock: Clock = EXTRACT_CLOCK
 ) -> DataFrame:
-    """Store the six silver tables and the rejected order lines; publish the star as views over them.
+    """Store the six silver tables, the rejected order lines and both dimensions; publish the star as views over them.
 
     The views are named ``procedural_dim_customers``, ``procedural_dim_products``
     and ``procedural_fact_sales``. Returns the fact lines with the gender and
@@ -48,33 +47,39 @@ def build_procedural_warehouse(
         storage.staged_replace(spark, models[table], wh.path("silver", table), wh.scratch)
 
     silver = {table: wh.read(spark, "silver", table) for table in EXTRACTS}
-    customers = marts.dim_customers(silver["crm_cust_info"], silver["erp_cust_az12"], silver["erp_loc_a101"])
-    products = marts.dim_products(silver["crm_prd_info"], silver["erp_px_cat_g1v2"])
-    warehouse.materialize_view(customers, "procedural_dim_customers")
-    warehouse.materialize_view(products, "procedural_dim_products")
-    star = marts.sales_star(
-        silver["crm_sales_details"], products.where(F.col("product_key") != UNKNOWN_KEY),
-        customers.where(F.col("customer_key") != UNKNOWN_KEY), ["valid_to"], ["gender"],
-    )
+    # Read back from storage, the dimensions show their real size, so small ones are joined without moving the order lines.
+    for name, rows in warehouse.dimension_models(silver).items():
+        storage.staged_replace(spark, rows, wh.path("gold", name), wh.scratch)
+        warehouse.materialize_view(wh.read(spark, "gold", name), f"procedural_{name}")
+    products, customers = warehouse.dimension_rows(spark, wh)
+    sales = silver["crm_sales_details"]
+    star = marts.sales_star(sales, products, customers, ["valid_to"], ["gender"], busy=marts.busy_customers(sales))
     return warehouse.materialize_view(star.select(*COMPARED, "gender", "valid_to"), "procedural_fact_sales")
 
 
 def migration_parity_report(procedural: DataFrame, current: DataFrame) -> DataFrame:
     """Orders whose lines differ between two builds, as multisets of rows.
 
-    Equal rows are counted together first, on both sides at once, so neither
-    a large order nor the lines without an order number gather in one task.
+    Each order is reduced to counts and two sums of row hashes, in which equal
+    rows of the two builds cancel out. The sums are formed before the shuffle,
+    so neither a large order nor the lines without an order number gather in
+    one task.
     """
     def side(fact: DataFrame, p: int, c: int) -> DataFrame:
         return fact.select(*COMPARED, F.lit(p).alias("p"), F.lit(c).alias("c"))
 
-    rows = side(procedural, 1, 0).unionByName(side(current, 0, 1)).groupBy(*COMPARED).agg(F.sum("p").alias("p"), F.sum("c").alias("c"))
-    orders = rows.groupBy("order_number").agg(
+    # Hashes skip NULLs, so the places of the NULLs are hashed too.
+    content = [*COMPARED, *[F.col(c).isNull() for c in COMPARED]]
+
+    def surplus(seed: int) -> Column:
+        return F.sum(F.pmod(F.xxhash64(F.lit(seed), *content), F.lit(2147483647)) * (F.col("p") - F.col("c")))
+
+    orders = side(procedural, 1, 0).unionByName(side(current, 0, 1)).groupBy("order_number").agg(
         F.sum("p").alias("procedural_lines"),
         F.sum("c").alias("current_lines"),
         F.coalesce(F.sum(F.col("sales_amount") * F.col("p")), F.lit(0)).alias("procedural_amount"),
         F.coalesce(F.sum(F.col("sales_amount") * F.col("c")), F.lit(0)).alias("current_amount"),
-        F.bool_or(F.col("p") != F.col("c")).alias("differs"),
+        ((F.sum(F.col("p") - F.col("c")) != 0) | (surplus(1) != 0) | (surplus(2) != 0)).alias("differs"),
     )
     return orders.where("differs").drop("differs")
 

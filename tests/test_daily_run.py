@@ -150,3 +150,15 @@ def test_impossible_dates(spark):
 def test_a_build_has_no_differences_from_itself(spark, tiny):
     fact = procedural.marts.Star.for_extracts(spark, tiny).fact()
     assert procedural.migration_parity_report(fact, fact).count() == 0
+
+
+def test_differing_orders_are_found_in_one_shuffle(spark):
+    ddl = "order_number string, product_key string, customer_key string, order_date date, shipping_date date, due_date date, sales_amount int, quantity int, price int"
+    line = lambda order, amount, quantity, price: (order, "P", "C", None, None, None, amount, quantity, price)
+    old = [line("same", 1, 1, 1), line("same", 1, 1, 1), line("copies", 2, 1, 2), line("copies", 2, 1, 2), line("copies", 3, 1, 3), line("nulls", 5, None, 4), line(None, 7, 1, 7)]
+    new = [line("same", 1, 1, 1), line("same", 1, 1, 1), line("copies", 2, 1, 2), line("copies", 3, 1, 3), line("copies", 3, 1, 3), line("nulls", 5, 4, None), line("new", None, 1, 1)]
+    report = procedural.migration_parity_report(spark.createDataFrame(old, ddl), spark.createDataFrame(new, ddl))
+    want = {("copies", 3, 3, 7, 8), ("nulls", 1, 1, 5, 5), (None, 1, 0, 7, 0), ("new", 0, 1, 0, 0)}
+    assert {tuple(r) for r in report.collect()} == want and report.count() == len(want)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.split("== Initial Plan ==")[-1].count("Exchange hashpartitioning") == 1
