@@ -144,7 +144,8 @@ def sales_star(
     star = joins.point_in_time_join(
         with_customer, prod, join_key("sls_prd_key"), join_key("product_number"), "sls_order_dt", "valid_from", "valid_to"
     )
-    p_hit, c_hit = F.col("_pk").isNotNull(), F.col("_ck").isNotNull()
+    # The customer's id, not the long key, tells a match, so reports without the key need not carry it through the joins.
+    p_hit, c_hit = F.col("_pk").isNotNull(), F.col("_cid").isNotNull()
     return star.select(
         F.col("sls_ord_num").alias("order_number"),
         F.coalesce(F.col("_pk"), F.lit(UNKNOWN_KEY)).alias("product_key"),

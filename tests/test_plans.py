@@ -28,6 +28,13 @@ def test_scan_reads_only_needed_columns(spark, tiny):
     assert "sls_prd_key" not in scan and "sls_cust_id" in scan
 
 
+def test_reports_without_the_customer_key_do_not_read_it(spark, tiny):
+    star = marts.Star.for_extracts(spark, tiny)
+    text = plan(star.star(customer_attrs=["country"]).select("order_number", "country"))
+    scan = [line for line in text.splitlines() if "FileScan parquet" in line and "customer_id" in line][0]
+    assert "country" in scan and "customer_key" not in scan
+
+
 def test_null_filter_reaches_the_scan(spark, tiny):
     text = plan(staging.run_stage_customers(spark, tiny))
     assert "PushedFilters: [IsNotNull(cst_id)]" in text
