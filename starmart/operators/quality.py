@@ -2,7 +2,7 @@
 
 A predicate that evaluates to NULL is never a violation. Checks that count
 per key use partial aggregation, and checks against a dimension compare
-with its distinct keys, so a repeated dimension key never multiplies rows.
+distinct keys with it, so a repeated dimension key never multiplies rows.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.keys import UNKNOWN_KEY
+from starmart.operators.incremental import flag_possible_keys
 
 
 def _any(conds: Sequence[Column]) -> Column:
@@ -128,30 +129,28 @@ def check_date_range(df: DataFrame, col: str, lo: str, hi: str) -> DataFrame:
     return df.where(is_outside(col, lo, hi)).select(col).distinct()
 
 
-def _distinct_keys(dim: DataFrame, key: str, alias: str, drop_unknown: bool) -> DataFrame:
-    keys = dim.select(F.col(key).alias(alias))
-    if drop_unknown:
-        keys = keys.where(F.col(alias) != UNKNOWN_KEY)
-    return keys.distinct()
-
-
 def check_star_connectivity(fact: DataFrame, dim_customers: DataFrame, dim_products: DataFrame) -> DataFrame:
     """Fact lines whose customer or product key matches no real dimension row.
 
-    The unknown members are left out of the dimensions, so lines pointing to
-    them are reported. Dimension keys are deduplicated before the joins.
+    Lines that point to the unknown members or have no key are reported. The
+    fact's distinct keys are compared with the dimensions first; only lines that
+    may have a key found missing are then joined with them.
     """
-    ck = _distinct_keys(dim_customers, "customer_key", "_ck", True)
-    pk = _distinct_keys(dim_products, "product_key", "_pk", True)
-    joined = fact.join(ck, fact["customer_key"] == ck["_ck"], "left").join(pk, F.col("product_key") == pk["_pk"], "left")
-    return (
-        joined.select(
-            "order_number", "product_key", "customer_key", "order_date",
-            F.col("_ck").isNull().alias("customer_missing"),
-            F.col("_pk").isNull().alias("product_missing"),
-        )
-        .where(F.col("customer_missing") | F.col("product_missing"))
-    )
+    lines = fact.select("order_number", "product_key", "customer_key", "order_date")
+    columns = [*lines.columns, "customer_missing", "product_missing"]
+    dims = {"customer": dim_customers, "product": dim_products}
+    known = {name: dim.select(F.col(f"{name}_key").alias(f"_{name}")).where(F.col(f"_{name}") != UNKNOWN_KEY) for name, dim in dims.items()}
+    for name, real in known.items():
+        key = F.col(f"{name}_key")
+        used = fact.where(key != UNKNOWN_KEY).select(key.alias(f"_b_{name}_key")).distinct()
+        strays = used.join(real, F.col(f"_b_{name}_key") == F.col(f"_{name}"), "left_anti")
+        lines = flag_possible_keys(lines, strays, [f"{name}_key"], f"_{name}_stray").withColumn(f"{name}_missing", key.isNull() | (key == UNKNOWN_KEY))
+    unsure = F.col("_customer_stray") | F.col("_product_stray")
+    missing = F.col("customer_missing") | F.col("product_missing")
+    checked = lines.where(unsure)
+    for name, real in known.items():
+        checked = checked.join(real.distinct(), F.col(f"{name}_key") == F.col(f"_{name}"), "left").withColumn(f"{name}_missing", F.col(f"_{name}").isNull())
+    return lines.where(~unsure & missing).select(*columns).unionByName(checked.where(missing).select(*columns))
 
 
 def check_unique(df: DataFrame, col: str) -> DataFrame:
@@ -168,9 +167,10 @@ def null_counts(df: DataFrame, model: str, cols: Sequence[str]) -> DataFrame:
 
 
 def check_relationship(child: DataFrame, col: str, parent: DataFrame, field: str) -> DataFrame:
-    """Non-NULL child keys equal to no parent key (parent keys deduplicated)."""
-    parents = parent.select(F.col(field).alias("_parent")).distinct()
-    return child.where(F.col(col).isNotNull()).join(parents, F.col(col) == parents["_parent"], "left_anti")
+    """Non-NULL child keys equal to no parent key, each with its number of ``rows``; rows are counted before the shuffle."""
+    used = child.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("rows"))
+    parents = parent.select(F.col(field).alias("_parent"))
+    return used.join(parents, F.col(col) == F.col("_parent"), "left_anti")
 
 
 def distinct_values(df: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -195,7 +195,7 @@ def check_declared_relationships(t: Layers) -> DataFrame:
     parts = [
         quality.check_relationship(t.gold[child], ccol, t.gold[parent], pcol).agg(
             F.lit(f"{child}.{ccol}").alias("child"), F.lit(f"{parent}.{pcol}").alias("parent"),
-            F.count(F.lit(1)).alias("orphans"),
+            F.coalesce(F.sum("rows"), F.lit(0)).alias("orphans"),
         )
         for child, ccol, parent, pcol in RELATIONSHIP_DECLARATIONS
     ]

@@ -164,6 +164,30 @@ def test_star_connectivity_does_not_multiply(spark):
     assert [(r.order_number, r.customer_missing, r.product_missing) for r in rows] == [("O1", True, False)]
 
 
+def test_star_connectivity_finds_strays_without_shuffling_the_fact(spark):
+    lines = [("O1", "PK", "CK"), ("O2", "PK", "gone"), ("O2", "PK", "gone"), ("O3", "gone", "CK"), ("O4", None, "gone"), ("O5", UNKNOWN_KEY, None)]
+    fact = spark.createDataFrame(lines, "order_number string, product_key string, customer_key string").withColumn("order_date", F.lit(None).cast("date"))
+    dim_c = spark.createDataFrame([("CK",), (None,), (UNKNOWN_KEY,)], "customer_key string")
+    dim_p = spark.createDataFrame([("PK",), ("PK",)], "product_key string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = quality.check_star_connectivity(fact, dim_c, dim_p)
+        plan = found._jdf.queryExecution().executedPlan().toString().splitlines()
+        rows = sorted((r.order_number, r.customer_missing, r.product_missing) for r in found.collect())
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert rows == [("O2", True, False), ("O2", True, False), ("O3", False, True), ("O4", True, True), ("O5", True, True)]
+    below = [plan[i + 1] for i, line in enumerate(plan) if "Exchange hashpartitioning(customer_key" in line]
+    assert below and all("Filter" in line or "Project" in line and "Filter" in plan[plan.index(line) + 1] for line in below), below
+
+
+def test_strays_of_a_relationship_are_counted_by_key(spark):
+    child = spark.createDataFrame([("a",), ("x",), ("x",), (None,)], "key string")
+    parent = spark.createDataFrame([("a",), ("a",), (None,)], "id string")
+    assert [tuple(r) for r in quality.check_relationship(child, "key", parent, "id").collect()] == [("x", 2)]
+
+
 def test_untrimmed_and_profiles(spark):
     df = spark.createDataFrame([(" a", "b"), ("c\t", None), ("d ", "e")], "x string, y string")
     rows = quality.check_untrimmed(df, "t", ["x", "y"]).collect()
